@@ -1,0 +1,47 @@
+"""The few folder operations that jobs need, on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def _matches(spark: SparkSession, pattern: str) -> list:
+    system, location = _locate(spark, pattern)
+    return [match.getPath() for match in system.globStatus(location) or ()]
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match the glob ``pattern``."""
+    return sorted(match.getName() for match in _matches(spark, pattern))
+
+
+def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the folders that hold a file matching the glob ``pattern``."""
+    return sorted(match.getParent().getName() for match in _matches(spark, pattern))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folders. Fails if the file exists."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")

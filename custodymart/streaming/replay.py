@@ -1,0 +1,46 @@
+"""Put stored tables through a feed, to backfill it or to check it against the batch jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from custodymart.session import scratch_folder
+from custodymart.sources import filesystem
+from custodymart.sources.tables import read_table
+from custodymart.streaming.feed import Feed, read_inbox
+
+
+class Replay:
+    """Hands every row of some source tables to a feed, unchanged, in a few deliveries.
+
+    Rows are dealt out regardless of their dates, so old ones arrive after new ones, and the feed is
+    stopped after each delivery and resumed from its checkpoint for the next.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, deliveries: int = 3):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._deliveries = deliveries
+        self._scratch = scratch_folder(spark)
+        self._tables: list[str] = []
+        self.feed_folder = f"{self._scratch}/feed"
+
+    def stream(self, table: str) -> DataFrame:
+        """The stream on which ``table`` will arrive."""
+        rows = read_table(self._spark, self._data_dir, table)
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(self._deliveries)))
+        dealt.write.partitionBy("delivery").parquet(f"{self._scratch}/waiting/{table}")
+        filesystem.make_folder(self._spark, f"{self._scratch}/inbox/{table}")
+        self._tables.append(table)
+        return read_inbox(self._spark, f"{self._scratch}/inbox/{table}/*", table)
+
+    def run(self, feed: Feed) -> DataFrame:
+        """Make all deliveries and return the feed's table."""
+        for delivery in range(self._deliveries):
+            for table in self._tables:
+                waiting = f"{self._scratch}/waiting/{table}/delivery={delivery}"
+                if filesystem.exists(self._spark, waiting):
+                    filesystem.move(self._spark, waiting, f"{self._scratch}/inbox/{table}/{delivery}")
+            feed.catch_up()
+        return feed.table()
