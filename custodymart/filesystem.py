@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
-    system, location = _locate(spark, pattern)
+def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    system, location = locate(spark, pattern)
     return [match.getPath() for match in system.globStatus(location) or ()]
 
 
@@ -31,17 +33,17 @@ def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folders. Fails if the file exists."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
+    """Create an empty file, and its folders, unless it exists."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"Could not move {path} to {new_path}")

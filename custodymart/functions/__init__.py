@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def is_true(test: Column) -> Column:
     """``test`` with null read as false."""
     return F.coalesce(test, F.lit(False))

@@ -22,6 +22,12 @@ def zip5(postal_code: ColumnOrName) -> Column:
     return F.regexp_substr(postal_code, F.lit(r"\A[0-9]{5}"))
 
 
+def padded_zip(postal_code: ColumnOrName) -> Column:
+    """A trimmed ZIP with the leading zeros restored that a spreadsheet dropped. Other text stays as it is."""
+    trimmed = F.trim(postal_code)
+    return F.when(trimmed.rlike(r"\A[0-9]{1,4}\z"), F.lpad(trimmed, 5, "0")).otherwise(trimmed)
+
+
 def full_address(street: ColumnOrName, city: ColumnOrName, state: ColumnOrName, postal_code: ColumnOrName) -> Column:
     """``street, city, state postal_code``; null if any piece is."""
     return F.concat(street, F.lit(", "), city, F.lit(", "), state, F.lit(" "), postal_code)

@@ -10,42 +10,45 @@ from custodymart.operators.relational import stack
 from custodymart.session import checkpointed
 
 BUCKET = ["block", "bucket"]
-DIRECT_COMPARISONS = 64
+DIRECT_PARTNERS = 128
 
 
-def near_pairs(probes: DataFrame, entries: DataFrame, max_distance: int, direct: int = DIRECT_COMPARISONS) -> DataFrame:
+def near_pairs(probes: DataFrame, entries: DataFrame, max_distance: int, direct: int = DIRECT_PARTNERS) -> DataFrame:
     """Every ``(block, probe, entry, distance)`` with Levenshtein distance at most ``max_distance``.
 
-    Both inputs have ``block`` and ``text``, and only texts of one block are compared. That is done
-    directly in a bucket of at most ``direct`` entries. A fuller bucket is split without losing a pair:
-    cut an entry into one more piece than there are edits, and some piece must appear unchanged in the
-    probe (Li et al., "Pass-Join", 2011). Texts that share a piece form a new bucket, and what remains of
-    them is still within the distance, so that bucket can be split in the same way.
+    Both inputs have ``block`` and ``text``, are read several times, and are compared only within a block.
+    That is done directly where one side has at most ``direct`` texts, which keeps the work linear. A fuller
+    bucket is split without losing a pair: cut an entry into one more piece than there are edits, and some
+    piece must appear unchanged in the probe (Li et al., "Pass-Join", 2011). Texts that share a piece form
+    a new bucket, and what remains of them is still within the distance, so it can be split in turn.
     """
-    probes = checkpointed(_unsplit(probes, "probe").distinct())
-    entries = _unsplit(entries, "entry")
-    pairs = []
-    while True:
-        entries = checkpointed(lookup_join(entries, probes.select(BUCKET).distinct(), BUCKET, "left_semi").distinct())
-        can_split = F.length("rest") > max_distance
-        sizes = entries.where(can_split).groupBy(BUCKET).agg((F.count("*") > direct).alias("crowded"))
-        crowded = checkpointed(sizes.where("crowded"))
-        entries = lookup_join(entries, crowded, BUCKET).withColumn("split", F.isnotnull("crowded") & can_split)
+    probes, entries = _unsplit(probes, "probe"), _unsplit(entries, "entry")
+    can_split = F.length("rest") > max_distance
+
+    def full_buckets(texts: DataFrame) -> DataFrame:
+        return texts.groupBy(BUCKET).count().where(F.col("count") > direct).drop("count")
+
+    def compare(with_entries: DataFrame) -> DataFrame:
+        pairs = lookup_join(with_entries.drop("rest"), probes.drop("rest"), BUCKET, "inner")
+        distance = F.levenshtein("probe", "entry", max_distance).alias("distance")
+        return pairs.select("block", "probe", "entry", distance).where(F.col("distance") >= 0)
 
-        compared = entries.where(~F.col("split")).select(*BUCKET, "entry")
-        pairs.append(lookup_join(probes, compared, BUCKET, "inner").select("block", "probe", "entry"))
+    found = []
+    while True:
+        crowded = checkpointed(full_buckets(probes).intersect(full_buckets(entries.where(can_split))))
         if crowded.isEmpty():
-            break
-        entries = _split(entries.where("split"), "entry", max_distance, edits=0)
+            return stack([*found, compare(entries)]).distinct()
+        entries = lookup_join(entries, crowded.withColumn("crowded", F.lit(True)), BUCKET)
+        splits = F.isnotnull("crowded") & can_split
+        found.append(compare(entries.where(~splits)))
+        entries = checkpointed(_split(entries.where(splits), "entry", max_distance, edits=0))
         probes = _split(lookup_join(probes, crowded, BUCKET, "left_semi"), "probe", max_distance, edits=max_distance)
         probes = checkpointed(lookup_join(probes, entries.select(BUCKET).distinct(), BUCKET, "left_semi").distinct())
 
-    measured = stack(pairs).withColumn("distance", F.levenshtein("probe", "entry", max_distance))
-    return measured.where(F.col("distance") >= 0).distinct()
-
 
 def _unsplit(texts: DataFrame, role: str) -> DataFrame:
-    return texts.select("block", F.xxhash64("block").alias("bucket"), F.col("text").alias(role), F.col("text").alias("rest"))
+    text = F.col("text")
+    return texts.select("block", F.xxhash64("block").alias("bucket"), text.alias(role), text.alias("rest"))
 
 
 def _split(texts: DataFrame, role: str, max_distance: int, edits: int) -> DataFrame:

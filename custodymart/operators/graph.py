@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement, pairwise
-
-import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodymart.operators import linear
 from custodymart.operators.joins import lookup_join
+from custodymart.operators.ordered import SUM, earlier, walk_table
+from custodymart.operators.relational import representative_row
 from custodymart.session import checkpointed
 
-STEPS_PER_CYCLE = 8
-MAX_CYCLES = 1_000
+# The block solver travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(linear)
+
+BLOCK_SIZE = 500_000
+MAX_PASSES = 2_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,62 +57,50 @@ def _is_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def path_weights(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def path_weights(
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-11, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Add ``value`` to ``nodes``, solving ``value[node] = 1 + sum(weight * value[neighbour])`` over ``edges``.
 
     The value is the total weight of all paths that start at the node. PageRank and the expected length
-    of a random walk are both of this form. Weights must not be negative, and paths must fade out.
+    of a random walk both have this form. Weights must not be negative, paths must fade out, and a pair of
+    nodes has at most one edge in each direction.
 
-    Each cycle applies the equation a few times and then extrapolates from how the values moved (reduced
-    rank extrapolation), which saves most of the passes over the edges. It stops once the equation holds
-    to the relative ``tolerance`` at every node.
+    Applying the equation with one shuffle per step would take over a hundred shuffles. Instead the graph
+    is cut into blocks of about ``block_size`` nodes and edges. In each pass a task settles the paths
+    within its block, and a join carries values between blocks (block Jacobi iteration), until no value
+    moves by more than the relative ``tolerance``.
     """
-    own_edges = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
-    edges = checkpointed(edges.select("node", "neighbour", "weight").unionByName(own_edges))
-    trail = [f"value_{step}" for step in range(STEPS_PER_CYCLE + 1)]
-    values = nodes.select("node", F.lit(1.0).alias(trail[0]))
-    least_error = float("inf")
-
-    for _ in range(MAX_CYCLES):
-        for step in range(1, len(trail)):
-            values = _propagate(edges, values, trail[:step], trail[step])
-        values = checkpointed(values)
-        last_move, products = _moves(values, trail)
-        if last_move <= tolerance:
-            return lookup_join(nodes, values.select("node", F.col(trail[-1]).alias("value")), ["node"])
-
-        # Plain steps always converge, so a blend is taken only if it clearly beats all earlier ones.
-        blend = _best_blend(products)
-        error = blend @ products @ blend
-        restart = F.col(trail[-1])
-        if error < least_error / 2:
-            least_error = max(error, products[-1, -1] * 1e-6)
-            restart = F.greatest(sum(float(share) * F.col(name) for share, name in zip(blend, trail[1:])), F.lit(1.0))
-        values = values.select("node", restart.alias(trail[0]))
-    raise ArithmeticError(f"Path weights did not settle in {MAX_CYCLES * STEPS_PER_CYCLE} passes")
-
-
-def _propagate(edges: DataFrame, values: DataFrame, known: list[str], new: str) -> DataFrame:
-    """Apply the equation once. A node's earlier values ride on its edge to itself, which saves a join."""
-    received = lookup_join(edges, values.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
-    kept = (F.expr(f"max({name}) FILTER (WHERE node = neighbour)").alias(name) for name in known)
-    return received.groupBy("node").agg(*kept, (1 + F.sum(F.col("weight") * F.col(known[-1]))).alias(new))
-
-
-def _moves(values: DataFrame, trail: list[str]) -> tuple[float, np.ndarray]:
-    """The largest relative move of the last step, and the dot products between the moves of all steps."""
-    moves = [f"(({after} - {before}) / {trail[-1]})" for before, after in pairwise(trail)]
-    pairs = list(combinations_with_replacement(range(len(moves)), 2))
-    largest, *sums = values.selectExpr(f"max(abs{moves[-1]})", *(f"sum({moves[i]} * {moves[j]})" for i, j in pairs)).first()
-    products = np.zeros((len(moves), len(moves)))
-    for (i, j), product in zip(pairs, sums):
-        products[i, j] = products[j, i] = product or 0.0
-    return largest or 0.0, products
-
-
-def _best_blend(products: np.ndarray) -> np.ndarray:
-    """The shares, summing to 1, under which the steps' moves most nearly cancel."""
-    size = np.sqrt(np.diag(products))
-    similarity = products / np.outer(size, size) + 1e-14 * np.eye(len(size))
-    shares = np.linalg.solve(similarity, 1 / size) / size
-    return shares / shares.sum()
+    edges = checkpointed(edges.select("node", "neighbour", "weight"))
+    blocks = _blocks(nodes.select("node"), edges, block_size)
+    edges = lookup_join(lookup_join(edges, blocks, ["node"]), blocks.toDF("neighbour", "other_block"), ["neighbour"])
+    edges = checkpointed(edges)
+    inner, crossing = edges.where("block = other_block"), edges.where("block != other_block")
+
+    def settle(bases: DataFrame) -> DataFrame:
+        per_block = bases.groupBy("block").cogroup(inner.drop("other_block").groupBy("block"))
+        schema = bases.withColumn("value", F.col("base")).schema
+        return checkpointed(per_block.applyInPandas(linear.solve_block, schema))
+
+    values = settle(blocks.withColumn("base", F.lit(1.0)))
+    unsettled = crossing
+    for _ in range(MAX_PASSES):
+        if unsettled.isEmpty():
+            return lookup_join(nodes, values.select("node", "value"), ["node"])
+        sent = lookup_join(crossing, values.select(F.col("node").alias("neighbour"), "value"), ["neighbour"])
+        inflow = sent.groupBy("node").agg((1 + F.sum(F.col("weight") * F.col("value"))).alias("base"))
+        before = values.select("node", "block", F.col("value").alias("before"))
+        values = settle(lookup_join(before, inflow, ["node"]).fillna({"base": 1.0}))
+        unsettled = values.where(F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value"))
+    raise ArithmeticError(f"Path weights did not settle in {MAX_PASSES} passes")
+
+
+def _blocks(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
+    """Each node's ``block``. A node stays with its heaviest neighbour if it can, so little weight crosses."""
+    entries = nodes.unionByName(edges.select("node"))
+    if entries.count() <= block_size:
+        return nodes.withColumn("block", F.lit(0).cast("long"))
+    heaviest = representative_row(edges, ["node"], ["weight", "neighbour"]).select("node", "neighbour")
+    clusters = connected_components(entries.groupBy("node").count(), heaviest.toDF("a", "b"))
+    packed = walk_table(clusters, ["component", "node"], {"filled": earlier(SUM, "count")})
+    return checkpointed(packed.select("node", F.floor(F.zeroifnull("filled") / block_size).alias("block")))

@@ -1,0 +1,55 @@
+"""Solve one block of a sparse linear system. This runs inside Spark tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+
+FIRST_DEPTH, MAX_DEPTH = 30, 2_000
+# 256 MB of doubles.
+MAX_BASIS_VALUES = 2**25
+MAX_RESTARTS = 2_000
+PRECISION = 1e-13
+
+
+def solve_block(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Add ``value`` to ``nodes``, such that ``value[node] = base[node] + sum(weight * value[neighbour])``."""
+    index = pd.Index(nodes["node"])
+    owners, neighbours = index.get_indexer(edges["node"]), index.get_indexer(edges["neighbour"])
+    weights, base = edges["weight"].to_numpy(float), nodes["base"].to_numpy(float)
+
+    def received(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, weights * values[neighbours], len(index))
+
+    # Rounding grows with the number of terms that a node adds up.
+    allowed = PRECISION * np.sqrt(1 + np.bincount(owners, minlength=len(index)))
+    values, depth, last_error = base, FIRST_DEPTH, np.inf
+    for _ in range(MAX_RESTARTS):
+        stepped = base + received(values)
+        residual = stepped - values
+        if np.all(np.abs(residual) <= allowed * stepped):
+            return nodes.assign(value=stepped)
+        error = np.linalg.norm(residual)
+        if error > last_error / 10:
+            # Progress stalls on chains and rings that are longer than the depth.
+            depth = min(2 * depth, MAX_DEPTH, MAX_BASIS_VALUES // len(index))
+        values, last_error = values + error * _correction(received, residual / error, depth), error
+    raise ArithmeticError("The equations of a block did not settle")
+
+
+def _correction(received: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, depth: int) -> np.ndarray:
+    """One cycle of GMRES: the blend of a unit residual's first ``depth`` images that removes most of it."""
+    basis, images = np.zeros((depth + 1, len(residual))), np.zeros((depth + 1, depth))
+    basis[0] = residual
+    for step in range(depth):
+        image = basis[step] - received(basis[step])
+        for row in range(step + 1):
+            images[row, step] = basis[row] @ image
+            image -= images[row, step] * basis[row]
+        images[step + 1, step] = np.linalg.norm(image)
+        if images[step + 1, step] < PRECISION:
+            break
+        basis[step + 1] = image / images[step + 1, step]
+    return np.linalg.lstsq(images, np.eye(1, depth + 1)[0], rcond=None)[0] @ basis[:-1]

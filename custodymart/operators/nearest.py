@@ -35,35 +35,41 @@ def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
     last_number = max(targets.count() - 1, 0)
     top_level = max(last_number.bit_length() - 1, 0) // FAN_OUT_BITS
 
-    top_boxes = F.sequence(F.lit(0).cast("long"), F.lit(last_number >> top_level * FAN_OUT_BITS))
-    candidates, link = points.withColumn("box", F.explode(top_boxes)), "box"
+    top_boxes = F.sequence(F.lit(0).cast("long"), F.lit(last_number >> (top_level * FAN_OUT_BITS)))
+    candidates = points.withColumn("best_known", F.lit(float("inf"))).withColumn("box", F.explode(top_boxes))
+    link = "box"
     for level in range(top_level, 0, -1):
         opened = lookup_join(candidates, _with_parent(_boxes(targets, level)), [link], "inner")
-        candidates, link = _promising(opened).select(*points.columns, F.col("box").alias("parent")), "parent"
+        candidates = _promising(opened).select(*points.columns, "best_known", F.col("box").alias("parent"))
+        link = "parent"
 
     reached = lookup_join(candidates, _with_parent(targets.withColumnRenamed("number", "box")), [link])
-    distance = great_circle_km(*map(F.col, ("lat", "lon", "target_lat", "target_lon")))
-    return first_per_key(reached, ["id"], [distance.alias("distance_km"), "nearest"]).select("id", "nearest", "distance_km")
+    finalists = reached.where(F.isnull("nearest") | _within_best_known(_to_member()))
+    distance = great_circle_km(*map(F.col, ("lat", "lon", "target_lat", "target_lon"))).alias("distance_km")
+    return first_per_key(finalists, ["id"], [distance, "nearest"]).select("id", "nearest", "distance_km")
 
 
 def _numbered_along_curve(targets: DataFrame) -> DataFrame:
+    """One target per distinct place, with its position in space and its ``number``, counted from 0."""
     places = targets.groupBy(F.col("lat").alias("target_lat"), F.col("lon").alias("target_lon"))
     places = places.agg(F.min("id").alias("nearest")).withColumn("curve", z_order("target_lat", "target_lon"))
     numbered = walk_table(places, ["curve", "nearest"], {"number": earlier(SUM, F.lit(1))})
-    return checkpointed(numbered.fillna({"number": 0}).drop("curve"))
+    position = {f"member_{axis}": value for axis, value in zip(AXES, unit_vector("target_lat", "target_lon"))}
+    return checkpointed(numbered.fillna({"number": 0}).withColumns(position).drop("curve"))
 
 
 def _boxes(targets: DataFrame, level: int) -> DataFrame:
-    """Each box's extent in space, and the position of one real target from the middle of its stretch."""
+    """Each box's extent in space, and the position of one member from the middle of its stretch."""
     bits = level * FAN_OUT_BITS
     # Flipping this bit makes the middle target the lowest; a box that is under half full gives its first.
-    middle_first = F.col("number").bitwiseXOR(1 << bits - 1)
+    middle_first = F.col("number").bitwiseXOR(1 << (bits - 1))
     measures = []
-    for axis, position in zip(AXES, unit_vector("target_lat", "target_lon")):
+    for axis in AXES:
+        position = f"member_{axis}"
         measures += [
             F.min(position).alias(f"low_{axis}"),
             F.max(position).alias(f"high_{axis}"),
-            F.min_by(position, middle_first).alias(f"member_{axis}"),
+            F.min_by(position, middle_first).alias(position),
         ]
     return targets.groupBy(F.shiftright("number", bits).alias("box")).agg(*measures)
 
@@ -74,11 +80,22 @@ def _with_parent(boxes: DataFrame) -> DataFrame:
 
 def _promising(opened: DataFrame) -> DataFrame:
     """Drop the boxes whose nearest edge is farther from the point than a target known to exist."""
-    to_member = _length([F.col(axis) - F.col(f"member_{axis}") for axis in AXES])
     to_edge = _length([F.col(axis) - F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") for axis in AXES])
-    best_known = F.min("to_member").over(Window.partitionBy("id"))
-    measured = opened.withColumns({"to_member": to_member, "to_edge": to_edge})
-    return measured.withColumn("best_known", best_known).where(F.col("to_edge") <= F.col("best_known") + ROUNDING_ALLOWANCE)
+    in_reach = _within_best_known(F.col("to_edge"))
+    return (
+        opened.withColumn("to_edge", to_edge)
+        .where(in_reach)
+        .withColumn("best_known", F.min(F.least("best_known", _to_member())).over(Window.partitionBy("id")))
+        .where(in_reach)
+    )
+
+
+def _within_best_known(distance: Column) -> Column:
+    return distance <= F.col("best_known") + ROUNDING_ALLOWANCE
+
+
+def _to_member() -> Column:
+    return _length([F.col(axis) - F.col(f"member_{axis}") for axis in AXES])
 
 
 def _length(vector: list[Column]) -> Column:

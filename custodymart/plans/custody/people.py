@@ -20,7 +20,8 @@ SKETCH_BITS = 14
 
 def offense_profile(stints: DataFrame, offense_codes: DataFrame) -> DataFrame:
     """People and stints per year and category of most serious conviction. A person can be in several."""
-    category = F.when(is_blank(CONVICTION), "No conviction recorded").otherwise(F.coalesce("offense_category", F.lit("Unmapped")))
+    listed = F.coalesce("offense_category", F.lit("Unmapped"))
+    category = F.when(is_blank(CONVICTION), "No conviction recorded").otherwise(listed)
     rows = with_offense_category(unflagged(stints, BOOK_IN, PERSON), offense_codes)
     counts = (
         rows.withColumns({"book_in_year": F.year(BOOK_IN), "category": category})

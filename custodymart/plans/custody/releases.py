@@ -19,7 +19,8 @@ OUTCOME = [*STATE_YEAR, "release_reason"]
 def releases_and_bonds(stints: DataFrame) -> DataFrame:
     """Per state, year of book-out and release reason: the stints, their share, and the bonds posted."""
     reason = F.coalesce(non_empty(F.lower(F.trim(RELEASE_REASON))), F.lit("unknown"))
-    ended = unflagged(stints, STINT, BOOK_OUT).withColumns({"book_out_year": F.year(BOOK_OUT), "release_reason": reason})
+    ended = unflagged(stints, STINT, BOOK_OUT)
+    ended = ended.withColumns({"book_out_year": F.year(BOOK_OUT), "release_reason": reason})
 
     counts = ended.groupBy(OUTCOME).agg(F.count_distinct(STINT).alias("stints"))
     counts = with_group_totals(counts, STATE_YEAR, F.sum("stints").alias("all_stints"))

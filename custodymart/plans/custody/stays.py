@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, PERSON, STAY, STINT
+from custodymart.functions import named
 from custodymart.functions.measures import filtered_distinct, total
-from custodymart.functions.times import elapsed, hours, period_start
+from custodymart.functions.times import SECONDS_PER, elapsed, hours, period_start
 from custodymart.operators.ordered import MAX, MIN, earlier, walk_groups
 from custodymart.operators.relational import require_present
 from custodymart.plans.stints import unflagged, widest_times
@@ -19,26 +20,27 @@ RETURN_WINDOWS_DAYS = (30, 180, 365)
 
 def stay_summaries(stints: DataFrame) -> DataFrame:
     """One row per stay. ``custody_hours`` counts overlapping stints once and gaps between them not at all."""
-    order = [BOOK_IN, BOOK_OUT, CODE, STINT]
-    rows = unflagged(stints, STAY, STINT, CODE, BOOK_IN).select(STAY, *order)
-    walked = walk_groups(rows, [STAY], order, {"held_until": earlier(MAX, BOOK_OUT)})
+    rows = unflagged(stints, STAY, STINT, CODE, BOOK_IN).withColumn("closed", F.isnotnull(BOOK_OUT))
+    # Kept apart from the struct aggregates below, the distinct counts are hashed instead of sorted.
+    counts = rows.groupBy(STAY).agg(
+        F.count_distinct(STINT).alias("stints"),
+        F.count_distinct(CODE).alias("facilities"),
+        (F.count_distinct(STINT) > filtered_distinct(STINT, "closed")).alias("has_open_stint"),
+    )
 
+    order = [BOOK_IN, BOOK_OUT, CODE]
+    walked = walk_groups(rows.select(STAY, *order), [STAY], order, {"held_until": earlier(MAX, BOOK_OUT)})
     new_seconds = elapsed(F.greatest(BOOK_IN, "held_until"), BOOK_OUT, "second")
+    custody_hours = total(F.when(new_seconds > 0, new_seconds)) / SECONDS_PER["hour"]
     arrival = F.struct(BOOK_IN, CODE)
-    return (
-        walked.withColumn("closed", F.isnotnull(BOOK_OUT))
-        .groupBy(STAY)
-        .agg(
-            F.count_distinct(STINT).alias("stints"),
-            F.count_distinct(CODE).alias("facilities"),
-            F.min(BOOK_IN).alias("first_book_in"),
-            F.max(BOOK_OUT).alias("last_book_out"),
-            F.min(arrival)[CODE].alias("first_facility"),
-            F.max(arrival)[CODE].alias("last_facility"),
-            (F.count_distinct(STINT) > filtered_distinct(STINT, "closed")).alias("has_open_stint"),
-            (total(F.when(new_seconds > 0, new_seconds)) / 3600).alias("custody_hours"),
-        )
-    )
+    ends = {
+        "first_book_in": F.min(BOOK_IN),
+        "last_book_out": F.max(BOOK_OUT),
+        "first_facility": F.min(arrival)[CODE],
+        "last_facility": F.max(arrival)[CODE],
+    }
+    spans = walked.groupBy(STAY).agg(*named(ends), custody_hours.alias("custody_hours"))
+    return counts.join(spans, STAY).select(STAY, "stints", "facilities", *ends, "has_open_stint", "custody_hours")
 
 
 def redetention(stints: DataFrame, windows_days: Sequence[int] = RETURN_WINDOWS_DAYS) -> DataFrame:

@@ -49,7 +49,8 @@ def office_directory(
     """
     pages, areas = read_tables(spark, data_dir, "listing_pages", "responsibility_areas")
     resolver = resolver or _gazetteer(spark, data_dir)
-    run = publish_directory(open_folder(spark, out_dir, SNAPSHOT), pages, areas, resolver, _last_published(spark, data_dir))
+    folder = open_folder(spark, out_dir, SNAPSHOT)
+    run = publish_directory(folder, pages, areas, resolver, first_cache=_last_published(spark, data_dir))
     return run.snapshot.select(
         *drop_columns(run.snapshot, containing="geometry_").columns,
         F.hex("geometry_aor").alias("geometry_aor_hex"),

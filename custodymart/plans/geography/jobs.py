@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodymart.plans.geography import matching, spatial
-from custodymart.plans.mart.lookups import with_office_id
+from custodymart.plans.geography import matching, research, spatial
+from custodymart.plans.ingest.loading import decode_dataset
+from custodymart.plans.mart.lookups import with_office_id, with_research_id
 from custodymart.sources.tables import read_table, read_tables
 
 
@@ -33,3 +34,18 @@ def xwalk_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest crosswalk entries for hold rooms that have none, from the town in each room's name."""
     stints, xwalk, offices = read_tables(spark, data_dir, "detention_stints", "holdroom_office_xwalk", "offices")
     return matching.office_suggestions(stints, xwalk, with_office_id(offices))
+
+
+def hold_room_research_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hold rooms that still lack a full address, with the use that makes each worth finding."""
+    stints, findings, xwalk, offices = read_tables(
+        spark, data_dir, "detention_stints", "holdroom_research", "holdroom_office_xwalk", "offices"
+    )
+    return research.backlog(stints, with_research_id(findings), xwalk, with_office_id(offices))
+
+
+def research_address_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the addresses in delivered research files by whether they agree with what is already accepted."""
+    accepted, landed = read_tables(spark, data_dir, "holdroom_research", "landed_files")
+    delivered = decode_dataset(landed, "holdroom_research", "csv").typed_rows("holdroom_research")
+    return research.candidate_addresses(accepted, delivered)

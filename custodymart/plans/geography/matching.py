@@ -21,7 +21,8 @@ def near_matches(offices: DataFrame, gazetteer: DataFrame, max_distance: int = 2
     """For each address that never got coordinates, the closest-spelt gazetteer entry with its postal code."""
 
     def with_comparable_text(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("text", comparable_address(ADDRESS)).withColumn("block", F.substring_index("text", " ", -1))
+        text = comparable_address(ADDRESS)
+        return rows.withColumns({"text": text, "block": F.substring_index(text, " ", -1)})
 
     located = F.bool_or(is_complete_pair(LATITUDE, LONGITUDE)).alias("located")
     unlocated = require_present(offices, ADDRESS).groupBy(ADDRESS).agg(located).where(~F.col("located"))
@@ -30,9 +31,11 @@ def near_matches(offices: DataFrame, gazetteer: DataFrame, max_distance: int = 2
     entries = with_comparable_text(require_present(gazetteer, ADDRESS, "latitude", "longitude"))
     entries = lookup_join(entries, unlocated.select("block").distinct(), ["block"], "left_semi")
     choice = ["matched_address", "latitude", "longitude"]
-    entries = checkpointed(first_per_key(entries.withColumnRenamed(ADDRESS, "matched_address"), ["block", "text"], choice))
+    entries = entries.withColumnRenamed(ADDRESS, "matched_address")
+    entries = checkpointed(first_per_key(entries, ["block", "text"], choice))
 
-    pairs = near_pairs(unlocated, entries, max_distance).withColumnsRenamed({"entry": "text", "distance": "edit_distance"})
+    pairs = near_pairs(unlocated, entries, max_distance)
+    pairs = pairs.withColumnsRenamed({"entry": "text", "distance": "edit_distance"})
     best = first_per_key(lookup_join(pairs, entries, ["block", "text"], "inner"), ["probe"], ["edit_distance", *choice])
     return lookup_join(unlocated, best.withColumnRenamed("probe", "text"), ["text"]).select(
         ADDRESS, "matched_address", "edit_distance", "latitude", "longitude"
@@ -56,10 +59,13 @@ def site_clusters(keyed_offices: DataFrame) -> DataFrame:
     )
 
 
-def office_suggestions(stints: DataFrame, xwalk: DataFrame, keyed_offices: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def office_suggestions(
+    stints: DataFrame, xwalk: DataFrame, keyed_offices: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """For hold rooms outside the crosswalk, the offices of their state whose town occurs in their name."""
     rooms = stints.where(policy.is_hold_room()).select(CODE, FACILITY_NAME, STATE).distinct()
-    rooms = unseen_rows(rooms, xwalk.withColumnRenamed(ROOM_CODE, CODE), [CODE]).withColumn("words", ascii_words(FACILITY_NAME))
+    rooms = unseen_rows(rooms, xwalk.withColumnRenamed(ROOM_CODE, CODE), [CODE])
+    rooms = rooms.withColumn("words", ascii_words(FACILITY_NAME))
     offices = keyed_offices.select(STATE, ascii_words("city").alias("town"), OFFICE_ID, "office_name")
 
     # Knowing how long the towns that start with a word are, a name need not be cut into all its phrases.

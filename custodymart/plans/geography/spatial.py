@@ -38,7 +38,8 @@ def area_check(offices: DataFrame, areas: DataFrame) -> DataFrame:
 
 def nearest_field_offices(offices: DataFrame) -> DataFrame:
     """For each sub-office address with plausible coordinates, the closest field office address."""
-    plausible = require_present(offices, ADDRESS).where(F.col(LATITUDE).between(-90, 90) & F.col(LONGITUDE).between(-180, 180))
+    on_the_globe = F.col(LATITUDE).between(-90, 90) & F.col(LONGITUDE).between(-180, 180)
+    plausible = require_present(offices, ADDRESS).where(on_the_globe)
 
     def sites(kind: Column) -> DataFrame:
         return first_per_key(plausible.where(kind), [ADDRESS], [LATITUDE, LONGITUDE]).toDF("id", "lat", "lon")

@@ -16,6 +16,7 @@ from custodymart.operators.relational import first_per_key, require_present
 from custodymart.plans.mart.lookups import office_per_room
 from custodymart.plans.stints import time_held
 from custodymart.policy import STANDARD, Policy
+from custodymart.session import checkpointed
 
 
 def hold_room_rows(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -73,7 +74,8 @@ def rollup(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def scorecard(stints: DataFrame, xwalk: DataFrame, keyed_offices: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Totals per overseeing field office, ranked by breaches. Rooms without one share an unranked null row."""
     overseer = F.when(F.col("sub_office"), F.col("field_office_name")).otherwise(F.col("office_name"))
-    overseers = office_per_room(xwalk, keyed_offices, overseer.alias("field_office"))
+    # Once stored, the lookup has a known size, so Spark can broadcast it and need not shuffle the stints.
+    overseers = checkpointed(office_per_room(xwalk, keyed_offices, overseer.alias("field_office")))
     totals = (
         lookup_join(hold_room_rows(stints, policy), overseers, [CODE])
         .groupBy("field_office")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodymart.plans.hold_rooms import breaches, durations, timelines
+from custodymart.plans.hold_rooms import breaches, durations, occupancy, timelines
 from custodymart.plans.mart.lookups import with_office_id
 from custodymart.plans.stints import read_stints
 from custodymart.sources.tables import read_tables
@@ -58,7 +58,12 @@ def hold_room_chained_holds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hold_room_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how crowded each room got, when, and for how many hours it was in use."""
-    return timelines.peak_occupancy(read_stints(spark, data_dir))
+    return occupancy.peak_occupancy(read_stints(spark, data_dir))
+
+
+def hold_room_children_with_adults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long children were booked into a hold room at the same time as adults."""
+    return occupancy.children_with_adults(read_stints(spark, data_dir))
 
 
 def hold_room_open_overdue(spark: SparkSession, data_dir: str) -> DataFrame:

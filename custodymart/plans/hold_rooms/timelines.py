@@ -1,4 +1,4 @@
-"""What shows only when stints are laid along a timeline: chained holds, crowding, unclosed records."""
+"""What shows only when a person's stints are laid along a timeline: chained holds and unclosed records."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, PERSON, STINT
 from custodymart.functions import is_true
 from custodymart.functions.times import duration_at_least, elapsed, hours, wall_clock
 from custodymart.operators.joins import lookup_join
-from custodymart.operators.ordered import MAX, NEAREST, SUM, earlier, later, walk_groups
+from custodymart.operators.ordered import MAX, NEAREST, earlier, later, walk_groups
 from custodymart.operators.relational import require_present, stack
 from custodymart.plans.stints import is_completed, merged_stints, time_held, unflagged
 from custodymart.policy import STANDARD, Policy
@@ -44,23 +44,6 @@ def chained_holds(stints: DataFrame, max_gap_hours: int = 2, policy: Policy = ST
     return chains.where(F.col("stints") > 1).withColumn("hidden_breach", hidden)
 
 
-def peak_occupancy(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The most stints that each room held at once, when that first happened, and its hours in use."""
-    held = merged_stints(stints.where(policy.is_hold_room())).where(F.col(BOOK_OUT) > F.col(BOOK_IN))
-    moves = held.select(CODE, F.stack(F.lit(2), BOOK_IN, F.lit(1), BOOK_OUT, F.lit(-1)).alias("time", "change"))
-    changes = checkpointed(moves.groupBy(CODE, "time").agg(F.sum("change").alias("change")))
-    looks = {"present_before": earlier(SUM, "change"), "previous_time": earlier(MAX, "time")}
-    timeline = walk_groups(changes, [CODE], ["time"], looks, collapse=None)
-
-    present = F.zeroifnull("present_before") + F.col("change")
-    occupied_seconds = F.when(F.col("present_before") > 0, elapsed("previous_time", "time", "second"))
-    return timeline.groupBy(CODE).agg(
-        F.max(present).alias("peak_occupancy"),
-        F.min_by("time", F.struct(-present, "time")).alias("first_peak_at"),
-        (F.sum(occupied_seconds) / 3600).alias("occupied_hours"),
-    )
-
-
 def open_overdue(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Hold-room stints that are still open past the longer limit, with the person's next other book-in.
 
@@ -69,7 +52,8 @@ def open_overdue(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     as_of = wall_clock(policy.as_of)
     held = merged_stints(stints.where(policy.is_hold_room()), F.min(PERSON).alias(PERSON))
     overdue = held.where(F.isnull(BOOK_OUT) & duration_at_least(BOOK_IN, as_of, policy.waiver_limit_hours))
-    overdue = checkpointed(overdue.select(CODE, STINT, PERSON, BOOK_IN, elapsed(BOOK_IN, as_of, "hour").alias("hours_open")))
+    hours_open = elapsed(BOOK_IN, as_of, "hour").alias("hours_open")
+    overdue = checkpointed(overdue.select(CODE, STINT, PERSON, BOOK_IN, hours_open))
     bookings = unflagged(stints, PERSON, STINT, BOOK_IN)
     return lookup_join(overdue, _next_other_book_in(overdue, bookings), [PERSON, BOOK_IN, STINT])
 
@@ -95,4 +79,5 @@ def _next_other_book_in(asking: DataFrame, bookings: DataFrame) -> DataFrame:
         {"run_end": later(NEAREST, F.when(is_moment, other_book_in))},
         collapse=lambda rows: rows.groupBy(PERSON, BOOK_IN, "asker").agg(sole_stint),
     )
-    return walked.where(~is_moment).select(PERSON, BOOK_IN, STINT, F.coalesce(other_book_in, "run_end").alias("next_book_in"))
+    answer = F.coalesce(other_book_in, "run_end").alias("next_book_in")
+    return walked.where(~is_moment).select(PERSON, BOOK_IN, STINT, answer)

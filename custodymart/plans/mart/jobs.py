@@ -14,7 +14,7 @@ from custodymart.operators.relational import tagged_union
 from custodymart.plans.mart import derived, lookups
 from custodymart.plans.mart.build import DERIVED_TABLES, Mart, query_tables, sources_in
 from custodymart.plans.stints import read_stints
-from custodymart.session import output_folder
+from custodymart.session import checkpointed, output_folder
 from custodymart.sources.store import table_overwrite
 from custodymart.sources.tables import read_table, read_tables
 
@@ -78,8 +78,8 @@ def dim_hold_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stints, research, xwalk, offices = read_tables(
         spark, data_dir, "detention_stints", "holdroom_research", "holdroom_office_xwalk", "offices"
     )
-    profiles = derived.hold_room_profiles(stints, lookups.with_research_id(research), xwalk, lookups.with_office_id(offices))
-    return _stored_report(profiles, out_dir, "dim_hold_rooms")
+    research, offices = lookups.with_research_id(research), lookups.with_office_id(offices)
+    return _stored_report(derived.hold_room_profiles(stints, research, xwalk, offices), out_dir, "dim_hold_rooms")
 
 
 def keyed_research(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def mart_sql(spark: SparkSession, data_dir: str, statement: str = STATE_SUMMARY)
     stints, population = read_tables(spark, data_dir, "detention_stints", "facility_population")
     tables = {
         "fact_stints": derived.stint_facts(stints),
-        "dim_detention_facilities": derived.facility_profiles(stints, population),
+        "dim_detention_facilities": checkpointed(derived.facility_profiles(stints, population)),
     }
     return query_tables(spark, tables, statement)
 

@@ -18,6 +18,7 @@ from custodymart.operators.relational import representative_row, with_first_colu
 from custodymart.policy import STANDARD, Policy
 
 RESEARCH_ID = "research_id"
+LOCATION_SOURCE = "source_of_holdroom_location_information"
 
 # The published labels for where a hold room's address came from.
 LOCATED_BY_OFFICE = "DPP ICE office web scrape"
@@ -77,7 +78,7 @@ def with_location(rooms: DataFrame, keyed_research: DataFrame, xwalk: DataFrame,
     return lookup_join(lookup_join(rooms, offices, [CODE]), research, [CODE]).select(
         *rooms.columns,
         *(F.coalesce(f"office.{name}", f"research.{name}").alias(name) for name in ADDRESS_FIELDS),
-        provenance_label(OFFICE_ID, RESEARCH_ID).alias("source_of_holdroom_location_information"),
+        provenance_label(OFFICE_ID, RESEARCH_ID).alias(LOCATION_SOURCE),
         OFFICE_ID,
         RESEARCH_ID,
     )
@@ -95,7 +96,8 @@ def crosswalk_health(xwalk: DataFrame, keyed_offices: DataFrame, stints: DataFra
     entries = xwalk.groupBy(ROOM_CODE, OFFICE_ID).agg(F.count("*").alias("copies"))
     uses = {"office_rows": keyed_offices.select(OFFICE_ID), "stint_rows": stints.select(F.col(CODE).alias(ROOM_CODE))}
     for name, keys in uses.items():
-        counts = keys.join(xwalk, keys.columns, "left_semi").groupBy(keys.columns).agg(F.count("*").alias(name))
+        listed = lookup_join(keys, xwalk, keys.columns, "left_semi")
+        counts = listed.groupBy(keys.columns).agg(F.count("*").alias(name))
         entries = lookup_join(entries, counts, keys.columns).fillna({name: 0})
 
     entries = with_group_totals(entries, [ROOM_CODE], F.count_if(F.col("office_rows") > 0).alias("known_offices"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BIRTH_YEAR, BOOK_IN, BOOK_OUT, CODE, CRIMINALITY, STINT
-from custodymart.functions.times import duration_at_least, period_split
+from custodymart.functions.times import duration_at_least, period_split, wall_clock
 from custodymart.operators.joins import lookup_join
 from custodymart.operators.relational import require_present
 from custodymart.plans.models.regression import SCORES, Regression, report_auc, report_quality
@@ -50,8 +50,8 @@ class StintModel:
     def backtest(self, labelled: DataFrame, cutoff: datetime, version: Version) -> DataFrame:
         """Fit on the stints booked out before ``cutoff``, and predict those booked in from then on."""
         labelled = checkpointed(labelled)
-        self.fit(require_present(labelled, "label").where(period_split(BOOK_OUT, cutoff)[0]), version)
-        return self.predict(labelled.where(period_split(BOOK_IN, cutoff)[1]), version)
+        self.fit(require_present(labelled, "label").where(F.col(BOOK_OUT) < wall_clock(cutoff)), version)
+        return self.predict(labelled.where(F.col(BOOK_IN) >= wall_clock(cutoff)), version)
 
     def _with_track_record(self, rows: DataFrame, records: DataFrame, stints: Column, label_sum: Column) -> DataFrame:
         overall = records.agg((F.zeroifnull(F.sum("label_sum")) + 0.5) / (F.zeroifnull(F.sum("stints")) + 1)).scalar()
@@ -64,8 +64,12 @@ class StintModel:
         )
 
 
-BREACH_RISK = StintModel(Regression("binomial", ["track_record"], {"hour": range(2, 24, 2), "weekday": range(1, 7), "era": (1, 2)}))
-STINT_LENGTH = StintModel(Regression("gaussian", ["track_record"], {"criminality": (1, 2, 3), "final_order": (1,), "child": (1,)}))
+BREACH_RISK = StintModel(
+    Regression("binomial", ["track_record"], {"hour": range(2, 24, 2), "weekday": range(1, 7), "era": (1, 2)})
+)
+STINT_LENGTH = StintModel(
+    Regression("gaussian", ["track_record"], {"criminality": (1, 2, 3), "final_order": (1,), "child": (1,)})
+)
 
 
 def known_at_book_in(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -76,12 +80,13 @@ def known_at_book_in(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         F.min(policy.has_final_order().cast("int")).alias("final_order"),
         F.min(BIRTH_YEAR).alias(BIRTH_YEAR),
     )
-    first, second = (period_split(BOOK_IN, start)[1].cast("int") for start in (policy.reporting_split, policy.waiver_start))
+    _, since_split = period_split(BOOK_IN, policy.reporting_split)
+    _, since_waiver = period_split(BOOK_IN, policy.waiver_start)
     return merged.withColumns(
         {
             "hour": F.floor(F.hour(BOOK_IN) / 2) * 2,
             "weekday": F.weekday(BOOK_IN),
-            "era": first + second,
+            "era": since_split.cast("int") + since_waiver.cast("int"),
             "child": policy.is_child().cast("int"),
         }
     )
@@ -90,9 +95,10 @@ def known_at_book_in(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def breach_risks(stints: DataFrame, cutoff: datetime, version: Version, policy: Policy = STANDARD) -> DataFrame:
     """The chance that each hold-room stint begun from ``cutoff`` on lasts at least the original limit."""
     long_hold = F.when(is_completed(), duration_at_least(BOOK_IN, BOOK_OUT, policy.limit_hours))
-    labelled = known_at_book_in(stints.where(policy.is_hold_room()), policy).withColumn("label", long_hold.cast("double"))
-    predicted = BREACH_RISK.backtest(labelled, cutoff, version)
-    scores = version.write(SCORES, predicted.select(CODE, STINT, long_hold.alias("long_hold"), F.col("prediction").alias("risk")))
+    holds = known_at_book_in(stints.where(policy.is_hold_room()), policy)
+    predicted = BREACH_RISK.backtest(holds.withColumn("label", long_hold.cast("double")), cutoff, version)
+    risks = predicted.select(CODE, STINT, long_hold.alias("long_hold"), F.col("prediction").alias("risk"))
+    scores = version.write(SCORES, risks)
     report_auc(version, scores, "long_hold", "risk")
     return scores
 
@@ -105,8 +111,8 @@ def stint_lengths(stints: DataFrame, cutoff: datetime, version: Version, policy:
     days = F.when(is_completed(), time_held("day"))
     labelled = known_at_book_in(stints.where(~policy.is_hold_room()), policy).withColumn("label", F.log1p(days))
     predicted = STINT_LENGTH.backtest(labelled, cutoff, version)
-    predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    scores = version.write(SCORES, predicted.select(CODE, STINT, days.alias("actual_days"), predicted_days.alias("predicted_days")))
+    predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
+    scores = version.write(SCORES, predicted.select(CODE, STINT, days.alias("actual_days"), predicted_days))
     error = F.abs(F.log1p("predicted_days") - F.log1p("actual_days"))
     report_quality(version, scores.agg(F.count(error).alias("held_out_rows"), F.avg(error).alias("mean_log_error")))
     return scores

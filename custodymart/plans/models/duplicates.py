@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, DUPLICATE_FLAG, PERSON, PUBLISHED, STAY, STINT
@@ -28,7 +28,7 @@ def with_likeness(stints: DataFrame) -> DataFrame:
     """Add the model's inputs to every raw row. No flag is looked at."""
     rows = stints.select(STINT, STAY, PERSON, CODE, BOOK_IN, BOOK_OUT, PUBLISHED, DUPLICATE_FLAG)
 
-    def varies(*columns: str):
+    def varies(*columns: str) -> Column:
         return F.min(F.xxhash64(*columns)) != F.max(F.xxhash64(*columns))
 
     likeness = F.when(varies(STINT), RENUMBERED).when(varies(BOOK_OUT, PUBLISHED), REVISED).otherwise(REPEATED)
@@ -36,7 +36,7 @@ def with_likeness(stints: DataFrame) -> DataFrame:
     described = rows
     for name, keys in SAME_BOOKING.items():
         repeated = require_present(rows, *keys).groupBy(*keys).agg(kin.alias(name)).where(F.col(name)["copies"] > 1)
-        described = lookup_join(described, repeated, keys)
+        described = lookup_join(described, checkpointed(repeated), keys)
     return described.withColumn("kin", F.coalesce(*SAME_BOOKING)).select(*rows.columns, "kin.*")
 
 

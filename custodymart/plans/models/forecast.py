@@ -34,7 +34,8 @@ def forecast(population: DataFrame, start: date, days: int = 14) -> DataFrame:
         return F.least((F.col(level) - F.col("usual")) / (F.col("usual") + 1), F.lit(1.0))
 
     # Larger facilities weigh more, since their relative departures are less noisy.
-    slope = F.try_divide(*(F.sum(F.col("usual") * departure("recent") * departure(level)) for level in ("actual", "recent")))
+    weighted = F.col("usual") * departure("recent")
+    slope = F.try_divide(F.sum(weighted * departure("actual")), F.sum(weighted * departure("recent")))
     past = outlooks.where((F.col("periods_back") > 0) & F.isnotnull("actual"))
     fading = past.groupBy("day").agg(F.greatest(F.least(slope, F.lit(1.0)), F.lit(0.0)).alias("remaining"))
 

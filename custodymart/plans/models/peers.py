@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import CODE
+from custodymart.functions import named
 from custodymart.functions.measures import indicator_share
 from custodymart.plans.stints import is_completed, time_held, unflagged
 from custodymart.policy import STANDARD, Policy
@@ -28,7 +29,7 @@ def peer_groups(stints: DataFrame, groups: int = 5, policy: Policy = STANDARD) -
         unflagged(stints, CODE)
         .where(is_completed())
         .groupBy(CODE)
-        .agg(F.count("*").alias("rows"), *(trait.alias(name) for name, trait in traits.items()))
+        .agg(F.count("*").alias("rows"), *named(traits))
         .where(F.col("rows") >= MIN_ROWS)
         .drop("rows")
     )

@@ -66,7 +66,8 @@ class Regression:
     def _prior(self, training: DataFrame) -> DataFrame:
         """One faint, neutral observation per coefficient, so that a value never seen still has an estimate."""
         size = len(self._terms())
-        only_own_term = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda term: (term == F.col("id")).cast("double"))
+        terms = F.sequence(F.lit(1), F.lit(size))
+        only_own_term = F.transform(terms, lambda term: (term == F.col("id")).cast("double"))
         return training.sparkSession.range(0, size + 1, numPartitions=1).select(
             only_own_term.alias("features"), F.lit(0.5).alias("label"), F.lit(0.1).alias("weight")
         )

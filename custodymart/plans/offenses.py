@@ -12,6 +12,8 @@ from custodymart.operators.joins import lookup_join
 
 def with_offense_category(rows: DataFrame, offense_codes: DataFrame) -> DataFrame:
     """Add the cleaned ``offense_code`` and its ``offense_category``, the smallest if several are listed."""
-    categories = offense_codes.groupBy(offense_code("code").alias("offense_code")).agg(F.min("category").alias("offense_category"))
+    listed = offense_codes.groupBy(offense_code("code").alias("offense_code"))
+    categories = listed.agg(F.min("category").alias("offense_category"))
+    coded = rows.withColumn("offense_code", offense_code(CONVICTION))
     # Cleaned codes have four digits, so the broadcast holds at most 10,000 rows.
-    return lookup_join(rows.withColumn("offense_code", offense_code(CONVICTION)), F.broadcast(categories), ["offense_code"])
+    return lookup_join(coded, F.broadcast(categories), ["offense_code"])

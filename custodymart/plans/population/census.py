@@ -84,7 +84,7 @@ def _end_within_records(policy: Policy) -> Column:
 
 def _midnight_changes(stints: DataFrame, end: Column) -> DataFrame:
     """``(code, date, change)`` for the stints that span a midnight. A null ``end`` never leaves."""
-    spans = merged_stints(stints).select(CODE, first_midnight(BOOK_IN).alias("arrives"), first_midnight(end).alias("gone"))
+    spans = merged_stints(stints).withColumns({"arrives": first_midnight(BOOK_IN), "gone": first_midnight(end)})
     spans = spans.where(F.isnull("gone") | (F.col("gone") > F.col("arrives")))
     changes = spans.select(CODE, F.stack(F.lit(2), "arrives", F.lit(1), "gone", F.lit(-1)).alias("date", "change"))
     return require_present(changes, "date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, DUPLICATE_FLAG, FACILITY_NAME, PERSON, STATE, STAY, STINT
-from custodymart.functions import nulls_last
+from custodymart.functions import named, nulls_last
 from custodymart.functions.measures import total
 from custodymart.functions.times import elapsed
 from custodymart.operators.joins import with_group_totals
@@ -102,4 +102,5 @@ def stay_mismatches(stays: DataFrame, stints: DataFrame) -> DataFrame:
         .when(~spans["stay_end"].eqNullSafe(spans["stints_end"]), "end_differs")
     )
     both = tagged_union({False: stays, True: stints}, "is_stint").groupBy(STAY)
-    return require_present(both.agg(problem.alias("problem"), *(span.alias(name) for name, span in spans.items())), "problem")
+    compared = both.agg(problem.alias("problem"), *named(spans))
+    return require_present(compared, "problem")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.plans.ingest.loading import stay_rows
-from custodymart.plans.quality import consistency, sampling, validation
+from custodymart.plans.quality import consistency, releases, sampling, validation
 from custodymart.plans.stints import read_stints
 from custodymart.sources.files import decode_files, files_of
 from custodymart.sources.store import open_folder
@@ -26,6 +26,16 @@ def stint_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.release_profile(read_stints(spark, data_dir))
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months it took for each month's stints to be published."""
+    return releases.reporting_delays(read_stints(spark, data_dir))
+
+
+def hold_room_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the hold-room breaches that each release added, revised or corrected away."""
+    return releases.breach_restatements(read_stints(spark, data_dir))
+
+
 def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per facility what the duplicate flag catches and misses, and its effect on mean time held."""
     return consistency.duplicate_effects(read_stints(spark, data_dir))

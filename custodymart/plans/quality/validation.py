@@ -17,7 +17,7 @@ from custodymart.columns import (
     PUBLISHED,
     STINT,
 )
-from custodymart.functions import is_finite
+from custodymart.functions import is_finite, named
 from custodymart.functions.measures import total
 from custodymart.functions.text import is_blank
 from custodymart.functions.times import calendar_age
@@ -52,7 +52,7 @@ def failure_counts(passed: DataFrame, quarantined: DataFrame, rules: dict[str, C
     counts = {name: F.count_if(F.array_contains("failed_rules", name)) for name in rules}
     all_rows = F.col("any") + passed.agg(F.count("*")).scalar()
     return (
-        quarantined.agg(*(count.alias(name) for name, count in counts.items()), F.count("*").alias("any"))
+        quarantined.agg(*named(counts), F.count("*").alias("any"))
         .withColumn("all_rows", all_rows)
         .unpivot("all_rows", None, "rule", "failed_rows")
         .select("rule", "failed_rows", F.try_divide("failed_rows", "all_rows").alias("failed_share"))

@@ -29,8 +29,11 @@ def store_series(folder: VersionedFolder, stints: DataFrame, policy: Policy = ST
     return folder.newest_partitions(SERIES, series.schema)
 
 
-def refresh_series(folder: VersionedFolder, stints: DataFrame, release: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def refresh_series(
+    folder: VersionedFolder, stints: DataFrame, release: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
     """Recount the months that ``release`` touches from all ``stints``, since distinct counts do not add up."""
     # One row per calendar month.
     months = F.broadcast(touched_months(release, policy))
-    return store_series(folder, stints.withColumn(MONTH, period_start(BOOK_IN, "month")).join(months, MONTH, "left_semi"), policy)
+    affected = stints.withColumn(MONTH, period_start(BOOK_IN, "month")).join(months, MONTH, "left_semi")
+    return store_series(folder, affected, policy)

@@ -36,7 +36,8 @@ def check_corrections(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(date.isNull(), "the date is not a real YYYY-MM-DD")
         .when(~is_true(F.col(HEAD_COUNT).rlike(r"\A[0-9]{1,18}\z")), "the count is not 1 to 18 digits")
     )
-    valid = records.where(reason.isNull()).withColumns({REPORT_DATE: date, HEAD_COUNT: F.col(HEAD_COUNT).try_cast("long")})
+    count = F.col(HEAD_COUNT).try_cast("long")
+    valid = records.where(reason.isNull()).withColumns({REPORT_DATE: date, HEAD_COUNT: count})
     return valid, require_present(records.withColumn("reason", reason), "reason")
 
 

@@ -10,32 +10,35 @@ from custodymart.operators.ordered import MIN, NEAREST, SUM, earlier, later, wal
 from custodymart.operators.relational import representative_row
 from custodymart.plans.mart.derived import FACT_COLUMNS
 from custodymart.plans.stints import unflagged
+from custodymart.session import checkpointed
 from custodymart.sources.store import VersionedFolder
 
 CURRENT_STINTS = "current_stints"
 CURRENT_COLUMNS = (*FACT_COLUMNS, PUBLISHED)
 
+# Of a stint's rows the greatest by these wins. Every column takes part, so arrival order never decides.
+PRECEDENCE = (PUBLISHED, BOOK_OUT, *(name for name in FACT_COLUMNS if name not in (STINT, BOOK_OUT)))
+
 # The values whose change opens a new version, in the order that settles conflicts within a release.
 TRACKED = (BOOK_OUT, BOOK_IN, CODE, RELEASE_REASON)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One whole row per stint: the last published. All columns break ties, so arrival order never does."""
-    leading = (PUBLISHED, BOOK_OUT)
-    precedence = [*leading, *(name for name in FACT_COLUMNS if name not in (STINT, *leading))]
-    return representative_row(rows, [STINT], precedence).select(*CURRENT_COLUMNS)
-
-
 def upsert_stints(folder: VersionedFolder, release: DataFrame) -> DataFrame:
     """Merge raw stint rows into the stored current stints, creating the table if need be, and return it.
 
-    Releases can be merged in any order and any number of times.
+    Releases can be merged in any order and any number of times. One that brings nothing new writes nothing.
     """
-    rows = unflagged(release, STINT).select(*CURRENT_COLUMNS)
+    merged = representative_row(unflagged(release, STINT), [STINT], PRECEDENCE).select(*CURRENT_COLUMNS)
     if folder.published():
-        rows = folder.current().read(CURRENT_STINTS).unionByName(rows)
+        stored, incoming = folder.current().read(CURRENT_STINTS), checkpointed(merged)
+        rivals = stored.join(incoming, STINT, "left_semi").select(STINT, F.struct(*PRECEDENCE).alias("rival"))
+        wins = F.isnull("rival") | (F.struct(*PRECEDENCE) > F.col("rival"))
+        changes = checkpointed(incoming.join(rivals, STINT, "left").where(wins).drop("rival"))
+        if changes.isEmpty():
+            return stored
+        merged = stored.join(changes, STINT, "left_anti").unionByName(changes)
     with folder.publishing() as version:
-        return version.write(CURRENT_STINTS, latest_versions(rows))
+        return version.write(CURRENT_STINTS, merged)
 
 
 def version_history(stints: DataFrame) -> DataFrame:

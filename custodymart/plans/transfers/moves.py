@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, CODE, STAY
@@ -13,20 +13,17 @@ from custodymart.plans.stints import unflagged
 from custodymart.session import checkpointed
 
 
-def visits(stints: DataFrame) -> DataFrame:
+def visits(stints: DataFrame, two_back: bool = False) -> DataFrame:
     """One row per arrival at a facility. Being booked again in the same place is no new visit.
 
-    ``came_from`` is the facility of the stay's visit before, and ``before_that`` the one before it.
+    ``came_from`` is the facility of the stay's visit before. ``two_back`` adds the one ``before_that``.
     """
-    arrives: Column = ~F.col(CODE).eqNullSafe(F.col("came_from"))
-    walked = walk_groups(
-        unflagged(stints, STAY, BOOK_IN, CODE).select(STAY, BOOK_IN, CODE),
-        [STAY],
-        [BOOK_IN, CODE],
-        {"came_from": earlier(NEAREST, CODE)},
-        {"before_that": earlier(NEAREST, F.when(arrives, F.col("came_from")))},
-    )
-    return walked.where(arrives)
+    arrives = ~F.col(CODE).eqNullSafe(F.col("came_from"))
+    steps = [{"came_from": earlier(NEAREST, CODE)}]
+    if two_back:
+        steps.append({"before_that": earlier(NEAREST, F.when(arrives, F.col("came_from")))})
+    bookings = unflagged(stints, STAY, BOOK_IN, CODE).select(STAY, BOOK_IN, CODE)
+    return walk_groups(bookings, [STAY], [BOOK_IN, CODE], *steps).where(arrives)
 
 
 def flows(stints: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def frequent_routes(stints: DataFrame, one_in: int = 1_000) -> DataFrame:
 
     Counting shrinks the rows before the shuffle, so a sketch would save little, and the counts are exact.
     """
-    routes = require_present(visits(stints), "before_that").select("before_that", "came_from", CODE)
+    routes = require_present(visits(stints, two_back=True), "before_that").select("before_that", "came_from", CODE)
     routes = routes.toDF("first_code", "second_code", "third_code")
     counts = checkpointed(routes.groupBy(routes.columns).agg(F.count("*").alias("approx_occurrences")))
     return counts.where(F.col("approx_occurrences") * one_in >= counts.agg(F.sum("approx_occurrences")).scalar())

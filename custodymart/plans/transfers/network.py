@@ -26,10 +26,15 @@ class TransferNetwork:
     @classmethod
     def of(cls, stints: DataFrame) -> TransferNetwork:
         # A stay's first visit is an arrival without a sender.
-        arrivals = checkpointed(visits(stints).groupBy("came_from", CODE).count().toDF("sender", "receiver", "transfers"))
+        arrivals = visits(stints).groupBy("came_from", CODE).count()
+        arrivals = checkpointed(arrivals.toDF("sender", "receiver", "transfers"))
         links = require_present(arrivals, "sender")
-        tallies = {"visits": (arrivals, "receiver"), "transfers_in": (links, "receiver"), "transfers_out": (links, "sender")}
-        counts = stack(rows.select(end, "transfers").toDF("node", name) for name, (rows, end) in tallies.items())
+        tallies = {
+            "visits": arrivals.select("receiver", "transfers"),
+            "transfers_in": links.select("receiver", "transfers"),
+            "transfers_out": links.select("sender", "transfers"),
+        }
+        counts = stack(rows.toDF("node", name) for name, rows in tallies.items())
         return cls(checkpointed(counts.groupBy("node").agg(*(total(name).alias(name) for name in tallies))), links)
 
     def hub_scores(self, damping: float = 0.85) -> DataFrame:

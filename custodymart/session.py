@@ -11,11 +11,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from custodymart import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"custodymart-{uuid.uuid4().hex}"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,15 +45,20 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="custodymart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="custodymart-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/custodymart-{uuid.uuid4().hex}"
+    """A new, unused path inside this run's part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that were not saved cannot be read after."""
+    system, own_folder = filesystem.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    system.delete(own_folder, True)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -58,9 +67,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table can be read by column and tells the optimizer its
+    true size. Inherited size estimates multiply with every join of an iteration.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from custodymart.functions.times import from_day_serial, parse_timestamp
+from custodymart.functions.times import ISO_DATE, ISO_TIME, from_day_serial, parse_timestamp
 
 # What people and their tools type where a value is missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "nan")
@@ -18,13 +18,20 @@ def without_missing_tokens(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def typed(text: Column, kind: str, day_serials: Column | bool = False) -> Column:
-    """Convert ``text`` to the Spark type ``kind``. Where ``day_serials`` holds, a number can be a time."""
+def typed(text: Column, kind: str, in_workbook: Column | bool = False) -> Column:
+    """Convert ``text`` to the Spark type ``kind``.
+
+    A workbook stores a time as a number of days. Text there was typed by hand and must be written in full.
+    """
     number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     if kind == "double":
         return number
     if kind in ("int", "bigint"):
-        return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(kind)).when(F.rint(number) == number, number.try_cast(kind))
+        # Plain digits do not go by way of a double, which would round a long number.
+        plain_digits = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(kind))
+        return plain_digits.when(F.rint(number) == number, number.try_cast(kind))
     if kind in ("timestamp_ntz", "date"):
-        return F.coalesce(F.when(F.lit(day_serials), from_day_serial(number)), parse_timestamp(text)).cast(kind)
+        in_full = parse_timestamp(text, [ISO_DATE if kind == "date" else ISO_TIME])
+        time = F.when(F.lit(in_workbook), F.coalesce(from_day_serial(number), in_full))
+        return time.otherwise(parse_timestamp(text)).cast(kind)
     return text.try_cast(kind)

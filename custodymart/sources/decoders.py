@@ -123,7 +123,9 @@ def _cell_value(cell: ElementTree.Element, shared: list[str], space: str) -> str
 READERS = {"csv": csv_records, "feather": feather_records, "xlsx": workbook_records}
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], declared: Mapping[str, Mapping[str, str]]) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], declared: Mapping[str, Mapping[str, str]]
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into their rows and one receipt each.
 
     A file's rows are held back, in Arrow form, until it has been read to its end, so one that breaks

@@ -25,7 +25,6 @@ from custodymart.sources.schemas import SCHEMAS
 # The decoders travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
 
-RECEIPT_COLUMNS = ("file_id", "dataset", "file_name", "file_format", "landed_at", "status", "row_count", "header", "error")
 RECEIPTS = "receipts"
 UNDECLARED = "undeclared"
 
@@ -45,11 +44,12 @@ class DecodedFiles:
 
     def receipts(self) -> DataFrame:
         """One row per file: ``loaded`` with header and row count, or ``missing`` or ``failed`` with an error."""
-        return self._rows_for(RECEIPTS).select(*RECEIPT_COLUMNS)
+        return self._rows_for(RECEIPTS).drop("row_no", "cells", "other_cells", "target")
 
     def text_rows(self, dataset: str) -> DataFrame:
         """``file_id``, ``row_no`` and the dataset's declared columns as text, exactly as written."""
-        cells = (F.col("cells")[index].cast("string").alias(name) for index, name in enumerate(SCHEMAS[dataset].columns))
+        names = SCHEMAS[dataset].columns
+        cells = (F.col("cells")[index].cast("string").alias(name) for index, name in enumerate(names))
         return self._rows_for(dataset).select("file_id", "row_no", *cells)
 
     def typed_rows(self, dataset: str, other_columns: Iterable[str] = ()) -> DataFrame:
@@ -74,7 +74,8 @@ def decode_files(files: DataFrame) -> DecodedFiles:
         partial(decoders.decode_batches, declared=declared),
         from_arrow_schema(decoders.DECODED, prefer_timestamp_ntz=True),
     )
-    return DecodedFiles(decoded.withColumn("target", F.when(F.isnotnull("status"), RECEIPTS).otherwise(table_of_dataset())))
+    target = F.when(F.isnotnull("status"), RECEIPTS).otherwise(table_of_dataset())
+    return DecodedFiles(decoded.withColumn("target", target))
 
 
 def table_of_dataset() -> Column:
@@ -105,4 +106,4 @@ def _typed_cell(cell: Column, kind: str) -> Column:
     text, file_format = cell.cast("string"), F.col("file_format")
     # Feather has real nulls, so "NA" there is just text.
     text = F.when(file_format == "feather", text).otherwise(without_missing_tokens(text))
-    return typed(text, kind, day_serials=file_format == "xlsx")
+    return typed(text, kind, in_workbook=file_format == "xlsx")

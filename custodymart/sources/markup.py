@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -24,121 +25,100 @@ MARKUP = re.compile(
     ))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
+TAG_NAME = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
-# From the HTML standard: elements that are never left open, ...
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
+# From the HTML standard: the elements that have no content, ...
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # ... the blocks whose start ends an open paragraph, ...
 BLOCKS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()
 )
 # ... and, for list items and paragraphs, the elements that shield an open one from being ended so.
-SHIELDS = {"li": frozenset({"ul", "ol", "menu", "table"}), "p": frozenset({"button", "table", "td", "th"})}
+SHIELDS = {"li": ("ul", "ol", "menu", "table"), "p": ("button", "table", "td", "th")}
+
+# An element, as the indexes of the first text inside it and of the first text after it.
+Span = list[int]
+Classes = frozenset[str]
 
 
 class RecordFinder:
-    """Reads, from each element of class ``card``, the text of the first descendant matching each selector."""
+    """Reads, from each ``card`` element, the text of the first descendant that matches each selector."""
 
     def __init__(self, card: str, selectors: Sequence[str]):
-        self.card = _classes(card)
-        self.paths = [[_classes(step) for step in selector.split()] for selector in selectors]
-        # Pages of one site repeat a few dozen tags, so each is taken apart only once.
-        self.describe = lru_cache(maxsize=4096)(self._describe)
+        self._card = _classes(card)
+        self._paths = [[_classes(step) for step in selector.split()] for selector in selectors]
+        self._wanted = {self._card}.union(*self._paths)
+        # The pages of a site repeat a few dozen tags, so each is taken apart only once.
+        self._read_tag = lru_cache(maxsize=4096)(self._parse_tag)
 
-    def _describe(self, tag: str) -> tuple[str | None, bool, list[str], bool, list[tuple[int, int]]]:
-        """A tag's name, whether it closes, what it ends by implication, whether it is a card, and its matches."""
+    def records(self, page: str) -> list[tuple[str | None, ...]]:
+        """One tuple of field texts per card, in page order. An empty selector reads the card itself."""
+        pieces = MARKUP.split(page)
+        texts, spans = pieces[::2], self._spans(pieces[1::2])
+
+        def first_text(outer: Span, path: list[Classes]) -> str | None:
+            start, end = outer
+            if not path:
+                return "".join(map(html.unescape, texts[start:end]))
+            matches = spans[path[0]]
+            for index in range(bisect_left(matches, [start + 1]), bisect_left(matches, [end])):
+                if (text := first_text(matches[index], path[1:])) is not None:
+                    return text
+            return None
+
+        return [tuple([first_text(card, path) for path in self._paths]) for card in spans[self._card]]
+
+    def _spans(self, tags: list[str]) -> dict[Classes, list[Span]]:
+        """The elements that have each wanted set of classes, in page order."""
+        spans: dict[Classes, list[Span]] = {classes: [] for classes in self._wanted}
+        open_names = ["#document"]
+        open_spans: list[Span] = []
+        for position, (ends, starts, matches) in enumerate(map(self._read_tag, tags), 1):
+            for name, shields in ends:
+                if open_names[-1] == name or _can_end(name, open_names, shields):
+                    while open_names.pop() != name:
+                        open_spans.pop()[1] = position
+                    open_spans.pop()[1] = position
+            if starts:
+                span = [position, position]
+                if starts not in VOID:
+                    span[1] = len(tags) + 1
+                    open_names.append(starts)
+                    open_spans.append(span)
+                for classes in matches:
+                    spans[classes].append(span)
+        return spans
+
+    def _parse_tag(self, tag: str) -> tuple[list[tuple[str, tuple]], str | None, list[Classes]]:
+        """The open elements that a tag ends, the one that it starts, and the wanted classes which that has."""
         named = TAG_NAME.match(tag)
         if not named:
-            return None, False, [], False, []
+            return [], None, []
         name = named[2].lower()
         if named[1]:
-            return name, True, [], False, []
-        ends = [open_name for open_name, applies in (("li", name == "li"), ("p", name in BLOCKS)) if applies]
-        attributes = () if name in ("script", "style") else ATTRIBUTE.findall(tag, named.end())
-        written = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
-        classes = set(re.split(r"[ \t\n\f\r]+", html.unescape(written)))
-        matches = [
-            (field, step)
-            for field, path in enumerate(self.paths)
-            for step in reversed(range(len(path)))
-            if path[step] <= classes
-        ]
-        return name, False, ends, self.card <= classes, matches
+            return [(name, ())], None, []
+        ends = [(other, SHIELDS[other]) for other, applies in (("li", name == "li"), ("p", name in BLOCKS)) if applies]
+        values = ("".join(value) for key, *value in ATTRIBUTE.findall(tag, named.end()) if key.lower() == "class")
+        classes = set(re.split(r"[ \t\n\f\r]+", html.unescape(next(values, ""))))
+        return ends, name, [wanted for wanted in self._wanted if wanted <= classes]
 
-    def records(self, page: str) -> list[tuple[str | None, ...]]:
-        """One tuple of field texts per card, in page order. An empty selector reads the card itself."""
-        pieces = MARKUP.split(page)
-        texts = pieces[::2]
-        # An element is the range [first, last) of the texts inside it; last is set when it closes.
-        names: list[str] = []
-        elements: list[list[int]] = []
-        cards: list[tuple[list[int], dict]] = []
-        open_cards: list[tuple[list[int], dict]] = []
-
-        def close(name: str, position: int, shields: frozenset[str] = frozenset()) -> None:
-            depth = len(names) - 1
-            while names[depth] != name:
-                if names[depth] in shields:
-                    return
-                depth -= 1
-            for element in elements[depth:]:
-                element[1] = position
-            del names[depth:], elements[depth:]
-
-        for position, (name, closes, ends, is_card, matches) in enumerate(map(self.describe, pieces[1::2]), 1):
-            if name is None:
-                continue
-            if closes:
-                if names and names[-1] == name:
-                    names.pop()
-                    elements.pop()[1] = position
-                elif name in names:
-                    close(name, position)
-                continue
-            for open_name in ends:
-                if open_name in names:
-                    close(open_name, position, SHIELDS[open_name])
-            element = [position, position]
-            if name not in EMPTY:
-                element[1] = len(texts)
-                names.append(name)
-                elements.append(element)
-            if matches:
-                open_cards = [card for card in open_cards if card[0][1] > position]
-                for _, found in open_cards:
-                    self._note_matches(found, matches, element)
-            if is_card:
-                cards.append((element, {}))
-                open_cards.append(cards[-1])
-
-        def text_of(element: list[int] | None) -> str | None:
-            return element and "".join(map(html.unescape, texts[element[0] : element[1]]))
-
-        return [
-            tuple([text_of(found.get((field, len(path) - 1)) if path else card) for field, path in enumerate(self.paths)])
-            for card, found in cards
-        ]
-
-    def _note_matches(self, found: dict, matches: list[tuple[int, int]], element: list[int]) -> None:
-        """Keep, per selector, the first element for its last step and the outermost open one for each other."""
-        position = element[0]
-        for field, step in matches:
-            if step and found.get((field, step - 1), (0, 0))[1] <= position:
-                continue
-            known = found.get((field, step))
-            if known is None or (step + 1 < len(self.paths[field]) and known[1] <= position):
-                found[field, step] = element
-
-
-def _classes(selector: str) -> frozenset[str]:
+
+def _can_end(name: str, open_names: list[str], shields: tuple[str, ...]) -> bool:
+    """Whether such an element is open, with none of ``shields`` open inside it."""
+    return name in open_names and next(other for other in reversed(open_names) if other in (name, *shields)) == name
+
+
+def _classes(selector: str) -> Classes:
     if not re.fullmatch(r"(\.[\w-]+)+", selector):
         raise ValueError(f"Only class selectors are supported, not {selector!r}")
     return frozenset(selector[1:].split("."))
 
 
-def extract_batches(batches: Iterator[pa.RecordBatch], card: str, fields: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+def extract_batches(
+    batches: Iterator[pa.RecordBatch], card: str, fields: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
     """Replace the ``html`` column of each batch with a ``records`` column."""
     finder = RecordFinder(card, list(fields.values()))
     kind = pa.list_(pa.struct([(name, pa.string()) for name in fields]))

@@ -20,12 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from custodymart import filesystem
 from custodymart.operators.relational import empty_table, stack
 from custodymart.session import in_parallel, output_folder
-from custodymart.sources import filesystem
 
 PUBLISHED_MARKER = "_PUBLISHED"
-WRITTEN_MARKER = "_WRITTEN"
+WRITTEN_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)

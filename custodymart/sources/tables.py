@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodymart.sources import filesystem
+from custodymart import filesystem
 from custodymart.sources.cells import typed, without_missing_tokens
 from custodymart.sources.files import decode_files, folder_of_files
 from custodymart.sources.schemas import SCHEMAS, SchemaError
@@ -43,11 +43,9 @@ def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     header fails the read instead of shifting values into the wrong columns.
     """
     fields = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    texts = {column.lower(): without_missing_tokens(fields[f"`{column}`"]) for column in fields.columns}
     kinds = SCHEMAS[name].columns
-    return fields.select(
-        typed(without_missing_tokens(fields[f"`{column}`"]), kinds.get(column.lower(), "string")).alias(column.lower())
-        for column in fields.columns
-    )
+    return fields.select([typed(text, kinds.get(column, "string")).alias(column) for column, text in texts.items()])
 
 
 def _whole_file_scan(spark: SparkSession, path: str, name: str, file_format: str) -> DataFrame:

@@ -40,7 +40,9 @@ def fact_feed(stints: DataFrame, folder: str) -> Feed:
     return Feed(first_arrivals(stint_facts(stints)), folder)
 
 
-def breach_alert_feed(stints: DataFrame, xwalk: DataFrame, research: DataFrame, folder: str, policy: Policy = STANDARD) -> Feed:
+def breach_alert_feed(
+    stints: DataFrame, xwalk: DataFrame, research: DataFrame, folder: str, policy: Policy = STANDARD
+) -> Feed:
     """One alert per breaching stint, room and pair of times, with the room's office and researched town."""
     offices = xwalk.groupBy(F.col(ROOM_CODE).alias(CODE)).agg(F.max(OFFICE_ID).alias(OFFICE_ID))
     towns = research.groupBy(F.col(ROOM_CODE).alias(CODE)).agg(F.max("address_city").alias("research_city"))
@@ -107,7 +109,7 @@ def arrest_booking_feed(
     def slot(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / math.ceil(window_hours / 24))
 
-    arrests = require_present(arrests, PERSON, ARRESTED_AT).select(ARREST, PERSON, ARRESTED_AT)
+    arrests = require_present(arrests, PERSON, ARRESTED_AT).select(ARREST, PERSON, ARRESTED_AT).distinct()
     arrests = arrests.withColumn("slot", F.explode(F.array(slot(ARRESTED_AT), slot(ARRESTED_AT) + 1)))
     bookings = unflagged(stints, STINT, PERSON, BOOK_IN).where(policy.is_hold_room())
     bookings = bookings.select(PERSON, STINT, CODE, BOOK_IN).distinct().withColumn("slot", slot(BOOK_IN))

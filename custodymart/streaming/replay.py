@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodymart import filesystem
 from custodymart.session import scratch_folder
-from custodymart.sources import filesystem
 from custodymart.sources.tables import read_table
 from custodymart.streaming.feed import Feed, read_inbox
 
