@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import ADDRESS, LATITUDE, LONGITUDE
 from custodymart.functions.geo import is_complete_pair
 from custodymart.operators.joins import lookup_join
-from custodymart.operators.relational import tagged_union
+from custodymart.operators.relational import empty_table, tagged_union
 from custodymart.session import checkpointed
+from custodymart.sources.schemas import SCHEMAS
 
 # Takes distinct, non-null address_full values. Returns address_full, latitude and longitude, with any
 # number of rows per address.
@@ -47,29 +48,33 @@ def function_resolver(locate: Callable[[str], tuple[float, float] | None], tasks
     return resolve
 
 
-def places_by_address(rows: DataFrame, latitude: str = LATITUDE, longitude: str = LONGITUDE) -> DataFrame:
-    """One row per address, with its lowest complete pair of coordinates, or two nulls if it has none."""
-    pair = F.struct(F.col(latitude).alias(LATITUDE), F.col(longitude).alias(LONGITUDE))
-    lowest: Column = F.min(F.when(is_complete_pair(latitude, longitude), pair))
-    return rows.groupBy(ADDRESS).agg(lowest.alias("pair")).select(ADDRESS, "pair.*")
+def look_up(addresses: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per distinct address: whether it is ``known`` at all, and its lowest complete pair there.
+
+    Both sides repeat addresses, so they are stacked and grouped in one shuffle. Null matches null.
+    """
+    asked = F.col("asked")
+    pair = F.when(is_complete_pair(LATITUDE, LONGITUDE), F.struct(LATITUDE, LONGITUDE))
+    return (
+        tagged_union({True: addresses.select(ADDRESS), False: known.select(ADDRESS, LATITUDE, LONGITUDE)}, "asked")
+        .groupBy(ADDRESS)
+        .agg(F.bool_or(asked).alias("asked"), F.bool_or(~asked).alias("known"), F.min(pair).alias("pair"))
+        .where(asked)
+        .select(ADDRESS, "known", "pair.*")
+    )
 
 
 def resolve_addresses(addresses: DataFrame, resolver: Resolver) -> DataFrame:
     """Add coordinates to distinct addresses. Those that the resolver does not know get nulls."""
     answers = resolver(addresses.select(ADDRESS).where(F.isnotnull(ADDRESS)))
-    return lookup_join(addresses, places_by_address(answers, "latitude", "longitude"), [ADDRESS])
+    return look_up(addresses, answers.withColumnsRenamed({"latitude": LATITUDE, "longitude": LONGITUDE})).drop("known")
 
 
 def geocode_incrementally(listed: DataFrame, previous: DataFrame | None, resolver: Resolver) -> DataFrame:
     """One row per distinct listed address, with coordinates and their ``origin``, ``cached`` or ``new``."""
-    addresses = listed.select(ADDRESS).distinct()
-    if previous is None:
-        places = {"new": resolve_addresses(checkpointed(addresses), resolver)}
-    else:
-        cache = places_by_address(previous).withColumn("cached", F.lit(True))
-        addresses = checkpointed(lookup_join(addresses, cache, [ADDRESS], null_matches=True))
-        unseen = addresses.where(F.isnull("cached")).select(ADDRESS)
-        places = {"new": resolve_addresses(unseen, resolver), "cached": addresses.where("cached")}
+    cache = empty_table(listed.sparkSession, SCHEMAS["offices"].ddl) if previous is None else previous
+    addresses = checkpointed(look_up(listed, cache))
+    places = {"new": resolve_addresses(addresses.where(~F.col("known")), resolver), "cached": addresses.where("known")}
     return tagged_union(places, "origin").select(ADDRESS, "origin", LATITUDE, LONGITUDE)
 
 

@@ -26,12 +26,12 @@ def listing_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the distinct field offices from the stored listing pages."""
-    return listings.field_office_cards(read_table(spark, data_dir, "listing_pages"))
+    return listings.field_office_list(read_table(spark, data_dir, "listing_pages"))
 
 
 def sub_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every sub-office card from the stored listing pages."""
-    return listings.sub_office_cards(read_table(spark, data_dir, "listing_pages"))
+    return listings.sub_office_list(read_table(spark, data_dir, "listing_pages"))
 
 
 def incremental_geocode(spark: SparkSession, data_dir: str, resolver: Resolver | None = None) -> DataFrame:
@@ -75,13 +75,13 @@ def office_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def office_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offices that opened, closed or moved since the directory was last published."""
     pages, offices = read_tables(spark, data_dir, "listing_pages", "offices")
-    return changes.office_changes(listings.listed_offices(pages), offices)
+    return changes.office_changes(listings.respelt(listings.office_cards(pages)), offices)
 
 
 def hold_room_locations_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which hold-room addresses would change if the mart took the offices listed now."""
     pages, offices, xwalk = read_tables(spark, data_dir, "listing_pages", "offices", "holdroom_office_xwalk")
-    return changes.room_location_changes(listings.listed_offices(pages), offices, xwalk)
+    return changes.room_location_changes(listings.respelt(listings.office_cards(pages)), offices, xwalk)
 
 
 def _gazetteer(spark: SparkSession, data_dir: str) -> Resolver:

@@ -9,7 +9,7 @@ from custodymart.columns import ADDRESS
 from custodymart.functions.addresses import full_address, street_address, zip5
 from custodymart.functions.text import agency_suffix, labelled_section, page_count, replace_first
 from custodymart.operators.joins import lookup_join
-from custodymart.operators.relational import tagged_union
+from custodymart.operators.relational import stack
 from custodymart.sources.pages import WHOLE_CARD, extract_records, records_per_page
 
 # The layout of the listing pages: class selectors, and the labels around an office's area.
@@ -23,75 +23,73 @@ ADDRESS_FIELDS = {
     "state": ".administrative-area",
     "zip_4": ".postal-code",
 }
-FIELD_OFFICE_FIELDS = {
+OFFICE_FIELDS = {
+    "title": ".views-field.views-field-title",
+    "first_field": ".field-content",
+    "location": ".views-field.views-field-field-field-office-location",
+    "parent": ".views-field.views-field-field-field-office-name",
     "body": ".views-field.views-field-body .field-content",
-    "office_name": ".views-field.views-field-title",
-    "office_name_short": ".field-content",
-}
-SUB_OFFICE_FIELDS = {
-    "body": ".views-field.views-field-body .field-content",
-    "office_name": ".views-field.views-field-field-field-office-location",
-    "field_office_name": ".views-field.views-field-field-field-office-name",
 }
 FIELD_OFFICE_AREA_LABELS = ("Area of Responsibility:", "Email:")
 SUB_OFFICE_AREA_LABELS = ("Area Coverage:", "Appointment Times:")
 
 # The agency that runs every sub-office, and whose field offices have an area of responsibility.
 ENFORCEMENT_AGENCY = "ERO"
+# A field office name as the listing sometimes spells it, and as the directory does.
+RESPELLING = ("St Paul", "St. Paul")
 
-LISTED_COLUMNS = (
-    "office_name",
-    "office_name_short",
-    "agency",
-    "field_office_name",
-    "sub_office",
-    "address",
-    "city",
-    "state",
-    "zip",
-    "zip_4",
-    ADDRESS,
-    "area",
-)
-
+ADDRESS_COLUMNS = ("address", "city", "state", "zip_4", "zip")
 PAGES_PER_TASK = 10_000
 
 
-def field_office_cards(pages: DataFrame) -> DataFrame:
-    """The distinct field offices. St. Paul's spelling is unified only after repeats are removed."""
-    cards = extract_records(pages.where(F.col("listing") == "field"), CARD, FIELD_OFFICE_FIELDS | ADDRESS_FIELDS)
-    offices = cards.select(
-        labelled_section("body", *FIELD_OFFICE_AREA_LABELS).alias("area"),
-        "office_name",
-        "office_name_short",
-        agency_suffix("office_name_short").alias("agency"),
-        *_address_columns(),
-    )
-    return offices.distinct().withColumn("office_name", replace_first("office_name", "St Paul", "St. Paul"))
-
-
-def sub_office_cards(pages: DataFrame) -> DataFrame:
-    """One row per sub-office card, repeats included."""
-    cards = extract_records(pages.where(F.col("listing") == "sub"), CARD, SUB_OFFICE_FIELDS | ADDRESS_FIELDS)
-    return cards.select(
-        labelled_section("body", *SUB_OFFICE_AREA_LABELS).alias("area"),
-        "office_name",
-        F.lit(ENFORCEMENT_AGENCY).alias("agency"),
-        "field_office_name",
-        *_address_columns(),
+def office_cards(pages: DataFrame) -> DataFrame:
+    """One cleaned row per card of both listings, repeats included, from one pass over the pages."""
+    is_sub = F.col("listing") == "sub"
+
+    def by_listing(field: Column | None, sub: Column | str | None) -> Column:
+        return F.when(is_sub, sub).otherwise(field)
+
+    areas = (labelled_section("body", *labels) for labels in (FIELD_OFFICE_AREA_LABELS, SUB_OFFICE_AREA_LABELS))
+    return _cards_with_address(pages, OFFICE_FIELDS).select(
+        by_listing(field=F.col("title"), sub=F.col("location")).alias("office_name"),
+        by_listing(field=F.col("first_field"), sub=None).alias("office_name_short"),
+        by_listing(field=agency_suffix("first_field"), sub=ENFORCEMENT_AGENCY).alias("agency"),
+        by_listing(field=None, sub=F.col("parent")).alias("field_office_name"),
+        is_sub.alias("sub_office"),
+        "address",
+        "city",
+        "state",
+        "zip",
+        "zip_4",
+        ADDRESS,
+        by_listing(*areas).alias("area"),
     )
 
 
-def listed_offices(pages: DataFrame) -> DataFrame:
-    """Field offices and sub-offices in one table, with the full address that geocoding goes by."""
-    offices = tagged_union({False: field_office_cards(pages), True: sub_office_cards(pages)}, "sub_office")
-    return _with_full_address(offices).select(*LISTED_COLUMNS)
+def respelt(cards: DataFrame) -> DataFrame:
+    """Give field offices their directory spelling."""
+    name = F.when(F.col("sub_office"), F.col("office_name")).otherwise(replace_first("office_name", *RESPELLING))
+    return cards.withColumn("office_name", name)
+
+
+def listed_offices(cards: DataFrame) -> DataFrame:
+    """Every sub-office card, and each field office once. Repeats are removed before names are respelt."""
+    return respelt(stack([cards.where(~F.col("sub_office")).distinct(), cards.where("sub_office")]))
+
+
+def field_office_list(pages: DataFrame) -> DataFrame:
+    offices = respelt(office_cards(pages.where(F.col("listing") == "field")).distinct())
+    return offices.select("area", "office_name", "office_name_short", "agency", *ADDRESS_COLUMNS)
+
+
+def sub_office_list(pages: DataFrame) -> DataFrame:
+    offices = office_cards(pages.where(F.col("listing") == "sub"))
+    return offices.select("area", "office_name", "agency", "field_office_name", *ADDRESS_COLUMNS)
 
 
 def listed_addresses(pages: DataFrame) -> DataFrame:
-    """The full address of every card, from one pass over both listings. ``pages`` may be a stream."""
-    cards = extract_records(pages.where(F.col("listing").isin("field", "sub")), CARD, ADDRESS_FIELDS)
-    return _with_full_address(cards.select(*_address_columns())).select(ADDRESS)
+    """The full address of every card. ``pages`` may be a stream."""
+    return _cards_with_address(pages, {}).select(ADDRESS)
 
 
 def card_audit(pages: DataFrame) -> DataFrame:
@@ -139,9 +137,10 @@ def fetch_plan(pages: DataFrame) -> DataFrame:
     return lookup_join(page_urls(listing_sizes(pages)), stored.distinct(), ["page_url"]).fillna({"fetched": False})
 
 
-def _address_columns() -> list[Column | str]:
-    return [street_address("line1", "line2").alias("address"), "city", "state", "zip_4", zip5("zip_4").alias("zip")]
-
-
-def _with_full_address(offices: DataFrame) -> DataFrame:
-    return offices.withColumn(ADDRESS, full_address("address", "city", "state", "zip_4"))
+def _cards_with_address(pages: DataFrame, other_fields: dict[str, str]) -> DataFrame:
+    pages = pages.where(F.col("listing").isin("field", "sub"))
+    return (
+        extract_records(pages, CARD, ADDRESS_FIELDS | other_fields, keep=["listing"])
+        .withColumns({"address": street_address("line1", "line2"), "zip": zip5("zip_4")})
+        .withColumn(ADDRESS, full_address("address", "city", "state", "zip_4"))
+    )

@@ -13,7 +13,7 @@ from custodymart.functions.geo import point_geometry
 from custodymart.functions.text import replace_first
 from custodymart.operators.joins import lookup_join
 from custodymart.plans.directory.geocoding import Resolver, attach_coordinates, geocode_incrementally
-from custodymart.plans.directory.listings import ENFORCEMENT_AGENCY, listed_offices
+from custodymart.plans.directory.listings import ENFORCEMENT_AGENCY, listed_offices, office_cards
 from custodymart.session import checkpointed
 from custodymart.sources.export import EXPORT_FORMATS, flat_export
 from custodymart.sources.store import VersionedFolder
@@ -79,9 +79,9 @@ def publish_directory(
     The folder's latest snapshot is the coordinate cache. Until there is one, ``first_cache`` is.
     """
     previous = latest_snapshot(folder)
-    listed = checkpointed(listed_offices(pages))
-    places = checkpointed(geocode_incrementally(listed, first_cache if previous is None else previous, resolver))
-    directory = attach_area(attach_coordinates(listed, places), areas)
+    cards = checkpointed(office_cards(pages))
+    places = checkpointed(geocode_incrementally(cards, first_cache if previous is None else previous, resolver))
+    directory = attach_area(attach_coordinates(listed_offices(cards), places), areas)
     with folder.publishing() as version:
         snapshot = version.write(SNAPSHOT, directory.withColumn("geometry_office", point_geometry(LONGITUDE, LATITUDE)))
         flat_export(snapshot, version, formats)

@@ -45,6 +45,7 @@ DERIVED_TABLES = {
 }
 
 TABLES = (*LOADED_TABLES, *DERIVED_TABLES)
+REQUIRED_TABLES = frozenset().union(*DERIVED_TABLES.values())
 
 
 class MartBuildError(RuntimeError):
@@ -157,8 +158,15 @@ class Mart:
         the sources are unchanged, it keeps the tables that were finished; otherwise it starts afresh.
         """
         build = self.begin(build_id)
-        build.load(sources)
-        build.derive(*DERIVED_TABLES)
+
+        def load_and_derive() -> None:
+            build.load({name: sources[name] for name in sources.keys() & REQUIRED_TABLES})
+            build.derive(*DERIVED_TABLES)
+
+        def load_the_rest() -> None:
+            build.load({name: sources[name] for name in sources.keys() - REQUIRED_TABLES})
+
+        in_parallel(self.spark, lambda part: part(), [load_and_derive, load_the_rest])
         build.publish()
         self._replace_views(build.tables)
         return self._audit(build.tables)

@@ -12,7 +12,7 @@ from custodymart.columns import PUBLISHED
 from custodymart.functions.times import wall_clock
 from custodymart.operators.relational import tagged_union
 from custodymart.plans.mart import derived, lookups
-from custodymart.plans.mart.build import DERIVED_TABLES, Mart, query_tables, sources_in
+from custodymart.plans.mart.build import DERIVED_TABLES, REQUIRED_TABLES, Mart, query_tables, sources_in
 from custodymart.plans.stints import read_stints
 from custodymart.session import checkpointed, output_folder
 from custodymart.sources.store import table_overwrite
@@ -48,8 +48,7 @@ def build_mart_restart(
     abandoned once the fact table is written, and then restarted with nothing cleaned up.
     """
     folder, build_id = output_folder(spark, out_dir), uuid.uuid4().hex
-    needed = {source for sources in DERIVED_TABLES.values() for source in sources}
-    sources = {name: source for name, source in sources_in(spark, data_dir).items() if name in needed}
+    sources = {name: source for name, source in sources_in(spark, data_dir).items() if name in REQUIRED_TABLES}
     early_stints = read_stints(spark, data_dir).where(F.col(PUBLISHED) < wall_clock(first_cutoff))
     Mart(spark, folder).rebuild(sources | {"raw_detention_stints": lambda: early_stints})
 

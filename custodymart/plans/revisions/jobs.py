@@ -9,11 +9,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custodymart.columns import CODE, HEAD_COUNT, PUBLISHED, REPORT_DATE
 from custodymart.functions.times import period_split
-from custodymart.operators.joins import lookup_join
 from custodymart.plans.revisions import monthly, population, stints
 from custodymart.plans.stints import read_stints
 from custodymart.sources.store import open_folder, table_overwrite
@@ -45,9 +43,7 @@ def hold_room_monthly_refresh(
     folder = open_folder(spark, out_dir, monthly.SERIES)
     monthly.store_series(folder, first_load)
     monthly.refresh_series(folder, all_rows, release)
-    series = monthly.refresh_series(folder, all_rows, release)
-    touched = monthly.touched_months(release).withColumn("refreshed", F.lit(True))
-    return lookup_join(series, touched, [monthly.MONTH]).fillna({"refreshed": False})
+    return monthly.refresh_series(folder, all_rows, release)
 
 
 def population_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +12,26 @@ from custodymart.functions.times import period_start
 from custodymart.operators.relational import require_present
 from custodymart.plans.hold_rooms.breaches import hold_room_rows, monthly_series
 from custodymart.policy import STANDARD, Policy
-from custodymart.sources.store import VersionedFolder
+from custodymart.sources.store import MonthlyTable, VersionedFolder
 
 SERIES = "hold_room_monthly"
 MONTH = "book_in_month"
 
 
-def touched_months(release: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The months in which a release has a hold-room book-in."""
-    return require_present(hold_room_rows(release, policy), BOOK_IN).select(MONTH).distinct()
-
-
 def store_series(folder: VersionedFolder, stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Replace the months that ``stints`` cover, leave the others' files alone, and return the whole series."""
-    series = monthly_series(stints, policy)
-    with folder.publishing() as version:
-        version.write(SERIES, series.hint("rebalance", MONTH), partition_by=[MONTH])
-    return folder.newest_partitions(SERIES, series.schema)
+    """Store the months that ``stints`` cover, leave the others' files alone, and return the whole series."""
+    return MonthlyTable(folder, SERIES, MONTH).replace_months(monthly_series(stints, policy))
 
 
 def refresh_series(
     folder: VersionedFolder, stints: DataFrame, release: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Recount the months that ``release`` touches from all ``stints``, since distinct counts do not add up."""
-    # One row per calendar month.
-    months = F.broadcast(touched_months(release, policy))
-    affected = stints.withColumn(MONTH, period_start(BOOK_IN, "month")).join(months, MONTH, "left_semi")
-    return store_series(folder, affected, policy)
+    """Recount the months in which ``release`` has a hold-room book-in, and mark them as ``refreshed``.
+
+    Distinct counts do not add up, so those months are counted from all ``stints``, the release included.
+    """
+    months = MonthlyTable(folder, SERIES, MONTH).months_in(require_present(hold_room_rows(release, policy), BOOK_IN))
+    # The plain bound adds nothing to the test of the month, except that it lets the scan skip old files.
+    recent = stints.where(F.col(BOOK_IN) >= F.lit(min(months, default=date.max)))
+    series = store_series(folder, recent.where(period_start(BOOK_IN, "month").isin(months)), policy)
+    return series.withColumn("refreshed", F.col(MONTH).isin(months))

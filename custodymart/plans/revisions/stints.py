@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, PUBLISHED, RELEASE_REASON, STINT
+from custodymart.functions.times import period_start
 from custodymart.operators.ordered import MIN, NEAREST, SUM, earlier, later, walk_groups
 from custodymart.operators.relational import representative_row
 from custodymart.plans.mart.derived import FACT_COLUMNS
 from custodymart.plans.stints import unflagged
 from custodymart.session import checkpointed
-from custodymart.sources.store import VersionedFolder
+from custodymart.sources.store import MonthlyTable, VersionedFolder
 
 CURRENT_STINTS = "current_stints"
-CURRENT_COLUMNS = (*FACT_COLUMNS, PUBLISHED)
+RELEASE_MONTH = "release_month"
 
 # Of a stint's rows the greatest by these wins. Every column takes part, so arrival order never decides.
 PRECEDENCE = (PUBLISHED, BOOK_OUT, *(name for name in FACT_COLUMNS if name not in (STINT, BOOK_OUT)))
@@ -26,19 +27,24 @@ TRACKED = (BOOK_OUT, BOOK_IN, CODE, RELEASE_REASON)
 def upsert_stints(folder: VersionedFolder, release: DataFrame) -> DataFrame:
     """Merge raw stint rows into the stored current stints, creating the table if need be, and return it.
 
-    Releases can be merged in any order and any number of times. One that brings nothing new writes nothing.
+    Releases can be merged in any order and any number of times. Rows are filed by month of publication,
+    and only the months that gain or lose a row are rewritten, so settled history is left alone.
     """
-    merged = representative_row(unflagged(release, STINT), [STINT], PRECEDENCE).select(*CURRENT_COLUMNS)
-    if folder.published():
-        stored, incoming = folder.current().read(CURRENT_STINTS), checkpointed(merged)
-        rivals = stored.join(incoming, STINT, "left_semi").select(STINT, F.struct(*PRECEDENCE).alias("rival"))
-        wins = F.isnull("rival") | (F.struct(*PRECEDENCE) > F.col("rival"))
-        changes = checkpointed(incoming.join(rivals, STINT, "left").where(wins).drop("rival"))
-        if changes.isEmpty():
-            return stored
-        merged = stored.join(changes, STINT, "left_anti").unionByName(changes)
-    with folder.publishing() as version:
-        return version.write(CURRENT_STINTS, merged)
+    table = MonthlyTable(folder, CURRENT_STINTS, RELEASE_MONTH)
+    incoming = representative_row(unflagged(release, STINT, PUBLISHED), [STINT], PRECEDENCE)
+    incoming = incoming.select(*FACT_COLUMNS, PUBLISHED, period_start(PUBLISHED, "month").alias(RELEASE_MONTH))
+    if not folder.published():
+        return table.replace_months(incoming).drop(RELEASE_MONTH)
+
+    stored = table.read(incoming.schema)
+    rivals = stored.select(STINT, F.struct(*PRECEDENCE).alias("rival"), F.col(RELEASE_MONTH).alias("rival_month"))
+    wins = F.isnull("rival") | (F.struct(*PRECEDENCE) > F.col("rival"))
+    changes = checkpointed(incoming.join(rivals, STINT, "left").where(wins).drop("rival"))
+    gained_and_lost = F.explode(F.array_compact(F.array(RELEASE_MONTH, "rival_month")))
+    if months := table.months_in(changes.select(gained_and_lost.alias(RELEASE_MONTH))):
+        kept = stored.where(F.col(RELEASE_MONTH).isin(months)).join(changes, STINT, "left_anti")
+        stored = table.replace_months(kept.unionByName(changes.drop("rival_month")), months)
+    return stored.drop(RELEASE_MONTH)
 
 
 def version_history(stints: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from custodymart.functions.times import ISO_DATE, ISO_TIME, from_day_serial, par
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "nan")
 
 # Spark's own cast would also accept text such as "12d".
-NUMBER = r"\A\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|nan|-?inf)\s*\z"
+NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+NOT_FINITE = ("nan", "NaN", "inf", "Infinity", "-inf", "-Infinity")
 
 
 def without_missing_tokens(text: Column) -> Column:
@@ -21,11 +22,12 @@ def without_missing_tokens(text: Column) -> Column:
 def typed(text: Column, kind: str, in_workbook: Column | bool = False) -> Column:
     """Convert ``text`` to the Spark type ``kind``.
 
-    A workbook stores a time as a number of days. Text there was typed by hand and must be written in full.
+    A workbook stores a time as a number of days. Text there was typed by hand, so it must be a time
+    written in full or an ordinary number.
     """
     number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     if kind == "double":
-        return number
+        return F.when(text.isin(*NOT_FINITE) & ~F.lit(in_workbook), text.try_cast(kind)).otherwise(number)
     if kind in ("int", "bigint"):
         # Plain digits do not go by way of a double, which would round a long number.
         plain_digits = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(kind))

@@ -89,8 +89,8 @@ def workbook_records(content: bytes) -> Records:
             number = int(row.get("r", number + 1))
             values: list = []
             for cell in row.findall(space + "c"):
-                if reference := cell.get("r"):
-                    values += [None] * (column_index(reference.rstrip(string.digits)) - len(values))
+                if label := cell.get("r"):
+                    values += [None] * (column_index(label.rstrip(string.digits)) - len(values))
                 values.append(_cell_value(cell, shared, space))
             if any(value is not None for value in values) or row.findtext(f"{space}c/{space}v"):
                 yield number, values

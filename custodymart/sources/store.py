@@ -13,9 +13,10 @@ marker file, which makes all of them current at once::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,10 +47,10 @@ class Version:
         yield folder
         filesystem.touch(self.spark, f"{folder}/{WRITTEN_MARKER}")
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
         with self.new_table(table) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+            rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -120,14 +121,39 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         return empty_table(self.spark, schema)
 
-    def newest_partitions(self, table: str, schema: StructType) -> DataFrame:
-        """Read a partitioned table, taking each partition from the newest version that wrote it."""
-        layers, seen = [empty_table(self.spark, schema)], set()
-        for version in reversed(self.published()):
-            folder = version.folder_of(table)
-            if partitions := set(filesystem.names_matching(self.spark, f"{folder}/*=*")) - seen:
-                paths = (f"{folder}/{partition}" for partition in sorted(partitions))
-                layers.append(self.spark.read.schema(schema).option("basePath", folder).parquet(*paths))
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table that is partitioned by the date column ``month`` and changed a few months at a time.
+
+    A version holds only the months that it replaced. Readers take each month from the newest that has it.
+    """
+
+    folder: VersionedFolder
+    table: str
+    month: str
+
+    def months_in(self, rows: DataFrame) -> list[date]:
+        """The distinct months of ``rows``, of which the calendar allows only so many."""
+        return sorted(month for (month,) in rows.select(self.month).distinct().collect())
+
+    def replace_months(self, rows: DataFrame, months: Iterable[date] = ()) -> DataFrame:
+        """Replace the months that ``rows`` have, empty any other of ``months``, and return the whole table."""
+        with self.folder.publishing() as version, version.new_table(self.table) as path:
+            rows.hint("rebalance", self.month).write.partitionBy(self.month).parquet(path)
+            for month in months:
+                filesystem.make_folder(version.spark, f"{path}/{self.month}={month}")
+        return self.read(rows.schema)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows; none if nothing has been stored."""
+        spark = self.folder.spark
+        layers, seen = [empty_table(spark, schema)], set()
+        for version in reversed(self.folder.published()):
+            path = version.folder_of(self.table)
+            if partitions := set(filesystem.names_matching(spark, f"{path}/{self.month}=*")) - seen:
+                reader = spark.read.schema(schema).option("basePath", path)
+                layers.append(reader.parquet(*(f"{path}/{partition}" for partition in sorted(partitions))))
                 seen |= partitions
         return stack(layers)
 

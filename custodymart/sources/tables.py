@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodymart import filesystem
+from custodymart.session import in_parallel
 from custodymart.sources.cells import typed, without_missing_tokens
 from custodymart.sources.files import decode_files, folder_of_files
 from custodymart.sources.schemas import SCHEMAS, SchemaError
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
 def parquet_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -42,7 +43,9 @@ def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     Quoted commas, newlines and doubled quotes are honoured and nothing is trimmed. A file with another
     header fails the read instead of shifting values into the wrong columns.
     """
-    fields = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    # Spark can share one file among many tasks only if no record spans lines, so find out first.
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    fields = spark.read.csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"', enforceSchema=False)
     texts = {column.lower(): without_missing_tokens(fields[f"`{column}`"]) for column in fields.columns}
     kinds = SCHEMAS[name].columns
     return fields.select([typed(text, kinds.get(column, "string")).alias(column) for column, text in texts.items()])

@@ -32,6 +32,7 @@ from custodymart.plans.hold_rooms.breaches import breaching_rows, with_limit_and
 from custodymart.plans.mart.derived import stint_facts
 from custodymart.plans.stints import unflagged
 from custodymart.policy import STANDARD, Policy
+from custodymart.session import checkpointed
 from custodymart.streaming.feed import Feed, first_arrivals
 
 
@@ -140,6 +141,6 @@ def new_address_feed(pages: DataFrame, published: DataFrame, resolver: Resolver,
     """The listed addresses that the ``published`` directory lacks, each looked up once, when first seen."""
 
     def geocoded(addresses: DataFrame) -> DataFrame:
-        return resolve_addresses(unseen_rows(addresses, published, [ADDRESS]), resolver)
+        return resolve_addresses(checkpointed(unseen_rows(addresses, published, [ADDRESS])), resolver)
 
     return Feed(first_arrivals(require_present(listed_addresses(pages), ADDRESS)), folder, per_batch=geocoded)

@@ -18,21 +18,21 @@ RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships
 
 
 class RawCell(str):
-    """The XML of a cell after its reference, such as ``t="e"><v>#N/A</v>``."""
+    """The XML of a cell after its label, such as ``t="e"><v>#N/A</v>``."""
 
 
 def workbook(*rows: list, sheet_ending: str = "</sheetData></worksheet>") -> bytes:
     """An XLSX file whose first tab holds ``rows``. A decoy second tab is stored as ``sheet1.xml``."""
     shared: list[str] = []
 
-    def cell(reference: str, value: object) -> str:
+    def cell(label: str, value: object) -> str:
         if isinstance(value, RawCell):
-            return f'<c r="{reference}" {value}</c>'
+            return f'<c r="{label}" {value}</c>'
         if isinstance(value, str):
             shared.append(value)
-            return f'<c r="{reference}" t="s"><v>{len(shared) - 1}</v></c>'
+            return f'<c r="{label}" t="s"><v>{len(shared) - 1}</v></c>'
         kind = "b" if isinstance(value, bool) else "n"
-        return "" if value is None else f'<c r="{reference}" t="{kind}"><v>{value + 0}</v></c>'
+        return "" if value is None else f'<c r="{label}" t="{kind}"><v>{value + 0}</v></c>'
 
     sheet = f'<worksheet xmlns="{MAIN}"><sheetData>'
     for number, row in enumerate(rows, 1):

@@ -15,7 +15,7 @@ from custodymart.sources.store import open_folder
 from custodymart.sources.tables import read_table
 from tests.support.compare import assert_same_rows, source_rows
 from tests.support.files import RawCell, feather_file, landed, read_whole, workbook
-from tests.support.spark import stint, write_tables
+from tests.support.spark import settings, stint, write_tables
 
 RICH_TEXT = RawCell('t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r></is>')
 STAYS = workbook(
@@ -109,6 +109,16 @@ def test_a_source_table_reads_the_same_from_every_format(spark, tmp_path):
         assert_same_rows(population, expected)
 
 
+def test_one_large_csv_file_is_shared_among_tasks_unless_records_span_lines(spark, tmp_path):
+    for name, description, splittable in (("flat", '"a, ""b"""', True), ("wrapped", '"a\nb"', False)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "offense_codes.csv").write_text("code,description\r\n" + f"0101,{description}\r\n" * 5_000)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+            codes = read_table(spark, str(tmp_path / name), "offense_codes")
+            assert (codes.rdd.getNumPartitions() > 1) == splittable
+            assert_same_rows(codes, [("0101", description[1:-1].replace('""', '"'))] * 5_000)
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT 'five' AS n_detained").write.parquet(str(tmp_path / "facility_population.parquet"))
     with pytest.raises(SchemaError, match="detention_facility_code is missing; n_detained is string, not bigint"):

@@ -18,6 +18,18 @@ def test_releases_merge_in_any_order_and_a_repeat_writes_nothing(spark, rough_di
     assert len(folder.published()) == 2
 
 
+def test_a_merge_leaves_settled_months_alone_and_can_empty_one(spark, tmp_path):
+    def version(stint_id, hours, month):
+        return stint(stint_id, "2025-01-05", hours, published_at=datetime(2025, month, 1))
+
+    folder = VersionedFolder(spark, str(tmp_path))
+    before = stints.upsert_stints(folder, table(spark, "detention_stints", version("a", 5, 2), version("b", None, 3)))
+    after = stints.upsert_stints(folder, table(spark, "detention_stints", version("b", 9, 4)))
+    assert_same_rows(after.selectExpr("stint_id", "month(published_at)"), [("a", 2), ("b", 4)])
+    [kept] = set(before.inputFiles()) & set(after.inputFiles())
+    assert "2025-02-01" in kept
+
+
 def test_a_refresh_rewrites_only_the_months_that_a_release_touches(spark, tmp_path):
     old = [stint("a", "2025-01-05", 13), stint("b", "2025-02-05", None)]
     release = [stint("b", "2025-02-05", 20), stint("c", "2025-01-05", 20, code="JAIL")]
@@ -26,7 +38,7 @@ def test_a_refresh_rewrites_only_the_months_that_a_release_touches(spark, tmp_pa
     after = monthly.refresh_series(
         folder, table(spark, "detention_stints", *old, *release), table(spark, "detention_stints", *release)
     )
-    assert_same_rows(after, [("AHOLD", date(2025, 1, 1), 1, 1, 1), ("AHOLD", date(2025, 2, 1), 1, 1, 1)])
+    assert_same_rows(after, [("AHOLD", date(2025, 1, 1), 1, 1, 1, False), ("AHOLD", date(2025, 2, 1), 1, 1, 1, True)])
     [kept] = set(before.inputFiles()) & set(after.inputFiles())
     assert "2025-01-01" in kept
 
