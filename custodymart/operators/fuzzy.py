@@ -29,7 +29,9 @@ def near_pairs(probes: DataFrame, entries: DataFrame, max_distance: int, direct:
         return texts.groupBy(BUCKET).count().where(F.col("count") > direct).drop("count")
 
     def compare(with_entries: DataFrame) -> DataFrame:
-        pairs = lookup_join(with_entries.drop("rest"), probes.drop("rest"), BUCKET, "inner")
+        pairs = lookup_join(with_entries, probes.withColumnRenamed("rest", "probe_rest"), BUCKET, "inner")
+        # Beyond its limit, levenshtein gives -1. The remainders are shorter, so they are tried first.
+        pairs = pairs.where(F.levenshtein("probe_rest", "rest", max_distance) >= 0)
         distance = F.levenshtein("probe", "entry", max_distance).alias("distance")
         return pairs.select("block", "probe", "entry", distance).where(F.col("distance") >= 0)
 

@@ -45,7 +45,7 @@ def office_directory(
 ) -> DataFrame:
     """Build and publish the directory: a snapshot with geometry, and flat Parquet, CSV and JSON copies.
 
-    The returned rows show the area geometry as hex and the office point by its reference system.
+    The returned rows show the area geometry as hex and the office point by its EPSG number.
     """
     pages, areas = read_tables(spark, data_dir, "listing_pages", "responsibility_areas")
     resolver = resolver or _gazetteer(spark, data_dir)

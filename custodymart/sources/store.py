@@ -13,7 +13,7 @@ marker file, which makes all of them current at once::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +27,7 @@ from custodymart.session import in_parallel, output_folder
 
 PUBLISHED_MARKER = "_PUBLISHED"
 WRITTEN_MARKER = "_SUCCESS"
+COMPACTED_SUFFIX = "_so_far"
 
 
 @dataclass(frozen=True)
@@ -113,14 +114,28 @@ class VersionedFolder:
 
         With a ``schema``, a table that no version has yet is empty instead of an error.
         """
-        versions = (version for version in self.published() if before is None or version.number < before)
-        folders = [folder for version in versions if (folder := version.folder_of(table))]
+        folders = []
+        for version in reversed(self.published()):
+            if before is not None and version.number >= before:
+                continue
+            if so_far := version.folder_of(table + COMPACTED_SUFFIX):
+                folders.append(so_far)
+                break
+            if added := version.folder_of(table):
+                folders.append(added)
         if folders:
             return self.spark.read.load(folders, "parquet", schema)
         if schema is None:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         return empty_table(self.spark, schema)
 
+    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store all rows appended so far, reduced by ``merge``, in one place where later reads can start."""
+        version = self.current()
+        if version.folder_of(table + COMPACTED_SUFFIX) is None:
+            rows = self.read_appended(table, before=version.number + 1)
+            version.write(table + COMPACTED_SUFFIX, merge(rows) if merge else rows)
+
 
 @dataclass(frozen=True)
 class MonthlyTable:

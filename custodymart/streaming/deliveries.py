@@ -12,9 +12,8 @@ from custodymart.plans.ingest.loading import write_datasets
 from custodymart.session import checkpointed
 from custodymart.sources.files import decode_files
 from custodymart.sources.store import Version
-from custodymart.streaming.feed import Feed
+from custodymart.streaming.feed import CHANGES, Feed
 
-LEDGER = "ledger"
 DELIVERY = ["dataset", "file_format", "digest"]
 OUTCOME = ["status", "row_count", "error"]
 LEDGER_SCHEMA = (
@@ -42,11 +41,11 @@ class DeliveryFeed(Feed):
         fresh = decoded.receipts().join(files.select("file_id", "digest"), "file_id")
         outcomes = stack([known, fresh.select(*DELIVERY, *OUTCOME, F.col("file_id").alias("decoded_file"))])
         repeat = ~F.col("file_id").eqNullSafe(F.col("decoded_file"))
-        version.write(LEDGER, lookup_join(files, outcomes, DELIVERY).withColumn("repeat", repeat).drop("decoded_file"))
+        version.write(CHANGES, lookup_join(files, outcomes, DELIVERY).withColumn("repeat", repeat).drop("decoded_file"))
 
     def ledger(self, before: int | None = None) -> DataFrame:
         """Every file seen, with its status, row count or error message, and whether it was a repeat."""
-        return self.log.read_appended(LEDGER, LEDGER_SCHEMA, before)
+        return self.log.read_appended(CHANGES, LEDGER_SCHEMA, before)
 
     def rows(self, dataset: str) -> DataFrame:
         """All rows stored for a dataset so far."""

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custodymart.operators.relational import empty_table
-from custodymart.session import checkpointed
+from custodymart.session import checkpointed, is_local, settings
 from custodymart.sources.schemas import SCHEMAS
 from custodymart.sources.store import Version, VersionedFolder
 
@@ -41,19 +41,32 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stamped.groupBy(stream.columns).agg(seen_in_one_batch).where("is_new").drop("is_new")
 
 
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Like :func:`first_arrivals`, for the ``append`` output mode that a join of two streams needs."""
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).distinct()
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream, and the folder that logs its changes.
 
-    ``per_batch`` turns a batch of the stream into the changes to store, and ``fold`` turns all stored
-    changes into the current table. Each batch is published as the version with its batch number, so it
-    writes only what it changed. One that is repeated after a failure takes the same number and counts once.
+    Each batch is published as the version with its batch number, so it writes only what it changed. One
+    that is repeated after a failure takes the same number and counts once. Three steps are optional:
+    ``per_batch`` turns a batch into the changes to store, ``merge`` reduces the changes of many batches to
+    one row per key, and ``report`` turns those rows into the table that readers see.
     """
 
     stream: DataFrame
     folder: str
     per_batch: Callable[[DataFrame], DataFrame] | None = None
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    report: Callable[[DataFrame], DataFrame] | None = None
     output_mode: str = "update"
 
     @property
@@ -64,7 +77,8 @@ class Feed:
         """Start, or resume where the last run stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        with _state_defaults(self.stream.sparkSession):
+        spark = self.stream.sparkSession
+        with settings(spark, _stream_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -78,7 +92,12 @@ class Feed:
         else:
             changes = empty_table(self.stream.sparkSession, self.stream.schema)
             changes = self.per_batch(changes) if self.per_batch else changes
-        return self.fold(changes) if self.fold else changes
+        merged = self.merge(changes) if self.merge else changes
+        return self.report(merged) if self.report else merged
+
+    def compact(self) -> None:
+        """Merge the batches so far, to keep reading cheap. It is safe while the feed runs."""
+        self.log.compact(CHANGES, self.merge)
 
     def store(self, batch: DataFrame, version: Version) -> None:
         # State is saved as a side effect of computing a batch, so that must happen once and in full.
@@ -89,16 +108,10 @@ class Feed:
             self.store(batch, version)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a query copies them at its start."""
-    # Stateful stages are not coalesced at run time, so their default is one store per core.
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query should start with, beyond the session's own settings. Its checkpoint then fixes them."""
+    chosen = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        # Stateful stages are not coalesced at run time, and one machine gains nothing from more stores than cores.
+        chosen["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return chosen

@@ -33,7 +33,7 @@ from custodymart.plans.mart.derived import stint_facts
 from custodymart.plans.stints import unflagged
 from custodymart.policy import STANDARD, Policy
 from custodymart.session import checkpointed
-from custodymart.streaming.feed import Feed, first_arrivals
+from custodymart.streaming.feed import Feed, distinct_arrivals, first_arrivals
 
 
 def fact_feed(stints: DataFrame, folder: str) -> Feed:
@@ -74,7 +74,7 @@ def book_in_feed(stints: DataFrame, folder: str, policy: Policy = STANDARD) -> F
     def counts(all_rises: DataFrame) -> DataFrame:
         return all_rises.groupBy(day).agg(*(F.sum(name).alias(name) for name in ("book_ins", "child_book_ins")))
 
-    return Feed(first_arrivals(sightings), folder, per_batch=rises, fold=counts)
+    return Feed(first_arrivals(sightings), folder, per_batch=rises, merge=counts)
 
 
 def open_stint_feed(stints: DataFrame, folder: str) -> Feed:
@@ -83,19 +83,15 @@ def open_stint_feed(stints: DataFrame, folder: str) -> Feed:
     def current(versions: DataFrame) -> DataFrame:
         return representative_row(versions, [STINT], [PUBLISHED, BOOK_OUT, BOOK_IN, CODE])
 
-    def per_facility(changes: DataFrame) -> DataFrame:
+    def per_facility(current_rows: DataFrame) -> DataFrame:
         is_open = F.isnull(BOOK_OUT)
-        return (
-            current(changes)
-            .groupBy(CODE)
-            .agg(
-                F.count_if(is_open).alias("open_stints"),
-                F.count_if(~is_open).alias("closed_stints"),
-                F.min(F.when(is_open, F.col(BOOK_IN))).alias("oldest_open_book_in"),
-            )
+        return current_rows.groupBy(CODE).agg(
+            F.count_if(is_open).alias("open_stints"),
+            F.count_if(~is_open).alias("closed_stints"),
+            F.min(F.when(is_open, F.col(BOOK_IN))).alias("oldest_open_book_in"),
         )
 
-    return Feed(current(unflagged(stints, STINT)), folder, fold=per_facility)
+    return Feed(current(unflagged(stints, STINT)), folder, merge=current, report=per_facility)
 
 
 def arrest_booking_feed(
@@ -110,10 +106,10 @@ def arrest_booking_feed(
     def slot(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / math.ceil(window_hours / 24))
 
-    arrests = require_present(arrests, PERSON, ARRESTED_AT).select(ARREST, PERSON, ARRESTED_AT).distinct()
+    arrests = distinct_arrivals(require_present(arrests, PERSON, ARRESTED_AT).select(ARREST, PERSON, ARRESTED_AT))
     arrests = arrests.withColumn("slot", F.explode(F.array(slot(ARRESTED_AT), slot(ARRESTED_AT) + 1)))
     bookings = unflagged(stints, STINT, PERSON, BOOK_IN).where(policy.is_hold_room())
-    bookings = bookings.select(PERSON, STINT, CODE, BOOK_IN).distinct().withColumn("slot", slot(BOOK_IN))
+    bookings = distinct_arrivals(bookings.select(PERSON, STINT, CODE, BOOK_IN)).withColumn("slot", slot(BOOK_IN))
     pairs = (
         arrests.join(bookings, [PERSON, "slot"])
         .where((F.col(BOOK_IN) - F.col(ARRESTED_AT)).between(hours(0), hours(window_hours)))
@@ -134,7 +130,7 @@ def population_window_feed(population: DataFrame, folder: str, weeks: int = 4) -
         .toDF(*window, *figures)
     )
     # Every update of a window adds reports, so the one with the most is the latest.
-    return Feed(windows, folder, fold=lambda updates: representative_row(updates, window, figures))
+    return Feed(windows, folder, merge=lambda updates: representative_row(updates, window, figures))
 
 
 def new_address_feed(pages: DataFrame, published: DataFrame, resolver: Resolver, folder: str) -> Feed:

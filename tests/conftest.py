@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from custodymart.operators.ordered import HOT_GROUP_SETTING
-from custodymart.session import build_session
+from custodymart.session import build_session, settings
 from tests.support.rough import write_rough_tables
-from tests.support.spark import settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 

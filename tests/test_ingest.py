@@ -10,12 +10,13 @@ import pytest
 from custodymart.plans.geography.jobs import research_address_review
 from custodymart.plans.ingest import jobs
 from custodymart.plans.quality.jobs import stay_reconciliation
+from custodymart.session import settings
 from custodymart.sources.schemas import SCHEMAS, SchemaError
 from custodymart.sources.store import open_folder
 from custodymart.sources.tables import read_table
 from tests.support.compare import assert_same_rows, source_rows
 from tests.support.files import RawCell, feather_file, landed, read_whole, workbook
-from tests.support.spark import settings, stint, write_tables
+from tests.support.spark import stint, write_tables
 
 RICH_TEXT = RawCell('t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r></is>')
 STAYS = workbook(

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,10 @@ from custodymart import cli
 from custodymart.plans.mart import derived, jobs, lookups
 from custodymart.plans.mart.build import DERIVED_TABLES, TABLES, Mart, MartBuildError, sources_in
 from custodymart.policy import STANDARD
+from custodymart.sources.cells import MISSING_TOKENS
 from tests.support.compare import assert_matches_sql, assert_same_rows, source_rows
-from tests.support.files import read_whole
-from tests.support.spark import stint, table
+from tests.support.files import read_whole, workbook
+from tests.support.spark import stint, table, write_tables
 
 
 def test_limits_are_inclusive_and_book_out_chooses_the_rule(spark):
@@ -95,6 +97,28 @@ def test_the_mart_holds_all_twelve_tables(spark, tiny_dir, mart_dir):
     assert len(TABLES) == 12
 
 
+def test_the_mart_is_the_same_when_its_sources_are_workbooks(spark, tiny_dir, tmp_path):
+    def cell(value):
+        if isinstance(value, date):
+            return (datetime.fromisoformat(value.isoformat()) - datetime(1899, 12, 30)) / timedelta(days=1)
+        return value
+
+    # A workbook cannot tell these values from an empty cell.
+    def as_stored(row):
+        return {name: None if str(value) in (*MISSING_TOKENS, "inf") else value for name, value in row.items()}
+
+    names = ("detention_stints", "facility_population", "holdroom_research", "holdroom_office_xwalk", "offices")
+    sources = {name: [as_stored(row) for row in source_rows(tiny_dir, name)] for name in names}
+    for name, rows in sources.items():
+        content = workbook([column.title() for column in rows[0]], *(list(map(cell, row.values())) for row in rows))
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+
+    jobs.build_mart(spark, str(tmp_path))
+    as_parquet = write_tables(tmp_path / "parquet", **sources)
+    for name in DERIVED_TABLES:
+        assert_matches_sql(spark.table(name), name, as_parquet)
+
+
 def test_a_build_without_stints_fails_and_leaves_the_mart_alone(spark, tiny_dir, mart_dir, tmp_path):
     # Made up for this test: an error page saved in place of the extract.
     (tmp_path / "detention_stints.parquet").write_text("<html>Not found</html>")

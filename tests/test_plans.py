@@ -11,8 +11,9 @@ from custodymart.plans.hold_rooms import durations
 from custodymart.plans.mart import derived, lookups
 from custodymart.plans.quality.sampling import review_sample
 from custodymart.plans.stints import read_stints
+from custodymart.session import settings
 from custodymart.sources.tables import read_tables
-from tests.support.spark import plan_of, settings
+from tests.support.spark import plan_of
 
 
 @pytest.fixture

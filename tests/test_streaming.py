@@ -1,7 +1,7 @@
 """Restarts and redeliveries. The feeds' results are also compared with their ``.sql`` files."""
 
 from collections import Counter
-from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +56,19 @@ def test_a_crashed_batch_counts_exactly_once(spark, tmp_path, deliver, monkeypat
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path, deliver):
+    feed = records.open_stint_feed(read_inbox(spark, f"{tmp_path}/inbox/*", "detention_stints"), f"{tmp_path}/feed")
+    deliver("first", detention_stints=[stint("a", "2025-01-01", 5), stint("b", "2025-01-02", None)])
+    feed.catch_up()
+    deliver("older", detention_stints=[stint("a", "2025-01-01", None, published_at=datetime(2025, 2, 1))])
+    feed.catch_up()
+    feed.compact()
+    deliver("third", detention_stints=[stint("c", "2025-01-03", None)])
+    feed.catch_up()
+    assert_same_rows(feed.table(), [("AHOLD", 2, 1, datetime(2025, 1, 2))])
+    assert not [file for file in feed.table().inputFiles() if feed.log.published()[0].path in file]
+
+
 def test_a_pair_is_stored_once_whichever_side_comes_first_or_again(spark, tmp_path, deliver):
     booking = stint("a", "2025-01-03", None)
     arrest = {"arrest_id": 1, "unique_identifier": "person a"}
@@ -81,7 +94,7 @@ def test_a_file_delivered_twice_is_stored_once(spark, tmp_path, deliver, monkeyp
     second = [research(1, twice), research(2, damaged), research(3, b"reason\nnew\n"), landed(4, "notes", "csv", twice)]
     deliver("second", landed_files=second)
     crash_once(monkeypatch, feed, after_publishing=True)
-    replace(feed).catch_up()
+    feed.catch_up()
 
     assert_same_rows(feed.table(), [("holdroom_research", 7, 1, 2, 2, 2, 3), ("notes", 1, 0, 0, 1, 0, 2)])
     assert_same_rows(feed.rows("holdroom_research").select("file_id", "reason"), [(5, "same"), (5, "same"), (3, "new")])
