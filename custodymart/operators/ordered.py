@@ -107,7 +107,7 @@ def walk_groups(
 
 def walk_table(rows: DataFrame, order: Sequence[str], *steps: Step) -> DataFrame:
     """Walk a whole table as one group. No two rows may tie in ``order``."""
-    return _walk_slices(rows, [], order, steps)
+    return _walk_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, steps).drop("_table")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -72,7 +72,7 @@ def _next_other_book_in(asking: DataFrame, bookings: DataFrame) -> DataFrame:
     next_is_other = ~is_true(F.col(f"next.{STINT}") == F.col(STINT))
     other_book_in = F.when(next_is_other, F.col(f"next.{BOOK_IN}"))
     walked = walk_groups(
-        stack([asking, bookings.select(PERSON, BOOK_IN, STINT)]),
+        checkpointed(stack([asking, bookings.select(PERSON, BOOK_IN, STINT)])),
         [PERSON],
         [BOOK_IN, "asker"],
         {"next": later(NEAREST, F.when(is_moment, F.struct(BOOK_IN, STINT)))},

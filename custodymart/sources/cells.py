@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.functions.times import ISO_DATE, ISO_TIME, from_day_serial, parse_timestamp
@@ -15,25 +17,33 @@ NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 NOT_FINITE = ("nan", "NaN", "inf", "Infinity", "-inf", "-Infinity")
 
 
-def without_missing_tokens(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
-
-
-def typed(text: Column, kind: str, in_workbook: Column | bool = False) -> Column:
-    """Convert ``text`` to the Spark type ``kind``.
+def with_types(texts: DataFrame, kinds: Mapping[str, str], file_format: Column) -> DataFrame:
+    """Convert each text column named in ``kinds`` to its Spark type, by the rules of the row's file format.
 
-    A workbook stores a time as a number of days. Text there was typed by hand, so it must be a time
-    written in full or an ordinary number.
+    Feather has real nulls, so "NA" there is just text. A workbook stores a time as a number of days; text
+    in one was typed by hand, and must be a time written in full or an ordinary number.
     """
-    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    text = {name: F.col(f"`{name}`") for name in kinds}
+    has_nulls = file_format == "feather"
+    present = {name: F.when(has_nulls | ~text[name].isin(*MISSING_TOKENS), text[name]) for name in kinds}
+    converted = {name: kind for name, kind in kinds.items() if kind != "string"}
+    numbers = {f"_{name}_number": F.when(text[name].rlike(NUMBER), text[name].try_cast("double")) for name in converted}
+    values = {
+        name: _convert(text[name], F.col(number), kind, in_workbook=file_format == "xlsx")
+        for (name, kind), number in zip(converted.items(), numbers)
+    }
+    # In one step, each text would be parsed several times, by a method too long for the JVM to compile.
+    return texts.withColumns(present).withColumns(numbers).withColumns(values).drop(*numbers)
+
+
+def _convert(text: Column, number: Column, kind: str, in_workbook: Column) -> Column:
     if kind == "double":
-        return F.when(text.isin(*NOT_FINITE) & ~F.lit(in_workbook), text.try_cast(kind)).otherwise(number)
+        return F.when(text.isin(*NOT_FINITE) & ~in_workbook, text.try_cast(kind)).otherwise(number)
     if kind in ("int", "bigint"):
-        # Plain digits do not go by way of a double, which would round a long number.
-        plain_digits = F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(kind))
-        return plain_digits.when(F.rint(number) == number, number.try_cast(kind))
+        # Plain digits are tried first, since a double cannot hold every long number.
+        return F.when(F.rint(number) == number, F.coalesce(text.try_cast(kind), number.try_cast(kind)))
     if kind in ("timestamp_ntz", "date"):
         in_full = parse_timestamp(text, [ISO_DATE if kind == "date" else ISO_TIME])
-        time = F.when(F.lit(in_workbook), F.coalesce(from_day_serial(number), in_full))
+        time = F.when(in_workbook, F.coalesce(from_day_serial(number), in_full))
         return time.otherwise(parse_timestamp(text)).cast(kind)
     return text.try_cast(kind)

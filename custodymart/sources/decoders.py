@@ -159,8 +159,6 @@ def _decode_file(file: dict, columns: Mapping[str, str]) -> list[pa.RecordBatch]
         header = ["" if name is None else str(name) for name in next(records, (0, []))[1]]
         rows = _aligned_rows(file, header, records, columns)
         batches = [_to_batch(chunk) for chunk in iter(lambda: list(islice(rows, ROWS_PER_BATCH)), [])]
-    except MemoryError:
-        raise
     except Exception as error:
         # Damaged bytes surface as many unrelated errors from the zip, XML, text and Arrow readers.
         return [receipt("failed", error=f"{type(error).__name__}: {error}")]

@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from custodymart.functions import named
 from custodymart.operators.relational import spread
 from custodymart.session import scratch_folder
 from custodymart.sources import decoders
-from custodymart.sources.cells import typed, without_missing_tokens
+from custodymart.sources.cells import with_types
 from custodymart.sources.schemas import SCHEMAS
 
 # The decoders travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
 
+ORIGIN = ("file_id", "row_no")
 RECEIPTS = "receipts"
 UNDECLARED = "undeclared"
 
@@ -50,18 +52,21 @@ class DecodedFiles:
         """``file_id``, ``row_no`` and the dataset's declared columns as text, exactly as written."""
         names = SCHEMAS[dataset].columns
         cells = (F.col("cells")[index].cast("string").alias(name) for index, name in enumerate(names))
-        return self._rows_for(dataset).select("file_id", "row_no", *cells)
-
-    def typed_rows(self, dataset: str, other_columns: Iterable[str] = ()) -> DataFrame:
-        """``file_id``, ``row_no``, the declared columns with their types, and ``other_columns`` as text."""
-        columns = SCHEMAS[dataset].columns.items()
-        declared = (_typed_cell(F.col("cells")[index], kind).alias(name) for index, (name, kind) in enumerate(columns))
-        others = (_typed_cell(F.col("other_cells")[name], "string").alias(name) for name in other_columns)
-        return self._rows_for(dataset).select("file_id", "row_no", *declared, *others)
+        return self._rows_for(dataset).select(*ORIGIN, *cells)
+
+    def typed_rows(self, dataset: str, other_columns: Iterable[str] = (), origin: Iterable[str] = ORIGIN) -> DataFrame:
+        """The ``origin`` columns, the declared columns with their types, and ``other_columns`` as text."""
+        declared = SCHEMAS[dataset].columns
+        cells = {name: F.col("cells")[index] for index, name in enumerate(declared)}
+        cells |= {name: F.col("other_cells")[name] for name in other_columns}
+        kinds = {name: declared.get(name, "string") for name in cells if declared.get(name) != "binary"}
+        texts = {name: cell.cast("string") if name in kinds else cell for name, cell in cells.items()}
+        rows = self._rows_for(dataset).select(*origin, F.col("file_format").alias("_format"), *named(texts))
+        return with_types(rows, kinds, F.col("_format")).drop("_format")
 
     def undeclared_rows(self) -> DataFrame:
         """The rows of datasets that have no schema yet, as maps from column name to the cell's bytes."""
-        return self._rows_for(UNDECLARED).select("dataset", "file_id", "row_no", F.col("other_cells").alias("cells"))
+        return self._rows_for(UNDECLARED).select("dataset", *ORIGIN, F.col("other_cells").alias("cells"))
 
     def _rows_for(self, target: str) -> DataFrame:
         return self.decoded.where(F.col("target") == target)
@@ -98,12 +103,3 @@ def folder_of_files(spark: SparkSession, path: str, dataset: str, file_format: s
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )
-
-
-def _typed_cell(cell: Column, kind: str) -> Column:
-    if kind == "binary":
-        return cell
-    text, file_format = cell.cast("string"), F.col("file_format")
-    # Feather has real nulls, so "NA" there is just text.
-    text = F.when(file_format == "feather", text).otherwise(without_missing_tokens(text))
-    return typed(text, kind, in_workbook=file_format == "xlsx")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custodymart import filesystem
 from custodymart.session import in_parallel
-from custodymart.sources.cells import typed, without_missing_tokens
+from custodymart.sources.cells import with_types
 from custodymart.sources.files import decode_files, folder_of_files
 from custodymart.sources.schemas import SCHEMAS, SchemaError
 
@@ -46,9 +46,8 @@ def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     # Spark can share one file among many tasks only if no record spans lines, so find out first.
     open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
     fields = spark.read.csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"', enforceSchema=False)
-    texts = {column.lower(): without_missing_tokens(fields[f"`{column}`"]) for column in fields.columns}
-    kinds = SCHEMAS[name].columns
-    return fields.select([typed(text, kinds.get(column, "string")).alias(column) for column, text in texts.items()])
+    kinds = {column: SCHEMAS[name].columns.get(column, "string") for column in map(str.lower, fields.columns)}
+    return with_types(fields.toDF(*kinds), kinds, F.lit("csv"))
 
 
 def _whole_file_scan(spark: SparkSession, path: str, name: str, file_format: str) -> DataFrame:
@@ -62,7 +61,7 @@ def _whole_file_scan(spark: SparkSession, path: str, name: str, file_format: str
     if len(found) > MAX_COLUMNS:
         raise SchemaError(f"{path}: the files do not share a header")
     declared = SCHEMAS[name].columns.keys()
-    return decoded.typed_rows(name, sorted(found - declared - {""})).drop("file_id", "row_no", *(declared - found))
+    return decoded.typed_rows(name, sorted(found - declared - {""}), origin=()).drop(*(declared - found))
 
 
 workbook_scan = partial(_whole_file_scan, file_format="xlsx")

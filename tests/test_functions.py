@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custodymart.functions import addresses, geo, keys, measures, text, times
-from custodymart.sources.cells import typed
+from custodymart.sources.cells import with_types
 
 
 @pytest.fixture
@@ -134,11 +134,21 @@ def test_great_circle(check):
     check(geo.great_circle_km, cases, "double")
 
 
-def test_cells_that_do_not_fit_their_type_become_null(check):
-    whole = {"1990": 1990, "1990.0": 1990, "1.99E3": 1990, "1990.5": None, "9" * 12: None, "12d": None, "inf": None}
-    check(lambda cell: typed(cell, "int"), whole)
-    check(lambda cell: typed(cell, "bigint"), {"9" * 18: int("9" * 18)})
-    check(lambda cell: typed(cell, "double"), {"1500.50": 1500.5, "1f": None, "$5": None})
-    serials = {"45658.5": datetime(2025, 1, 1, 12), "45658.99999999": datetime(2025, 1, 2), "1e300": None}
-    check(lambda cell: typed(cell, "timestamp_ntz", in_workbook=True), serials)
-    check(lambda cell: typed(cell, "date"), {"45658": None, "2025-01-01": date(2025, 1, 1)})
+@pytest.mark.parametrize(
+    ("kind", "file_format", "cases"),
+    [
+        ("int", "csv", {"1990": 1990, "1990.0": 1990, "1.99E3": 1990}),
+        ("int", "csv", dict.fromkeys(["1990.5", "9" * 12, "12d", "inf"])),
+        ("bigint", "csv", {"9" * 18: int("9" * 18)}),
+        ("double", "csv", {"1500.50": 1500.5, "-Infinity": -math.inf, "1f": None, "$5": None}),
+        ("double", "xlsx", {"1.5E+3": 1500.0, "Infinity": None}),
+        ("timestamp_ntz", "xlsx", {"45658.5": datetime(2025, 1, 1, 12), "45658.99999999": datetime(2025, 1, 2)}),
+        ("timestamp_ntz", "xlsx", dict.fromkeys(["1e300", "2025-01-01"])),
+        ("date", "csv", {"45658": None, "2025-01-01": date(2025, 1, 1)}),
+        ("string", "csv", {"NA": None, " NA": " NA"}),
+        ("string", "feather", {"NA": "NA"}),
+    ],
+)
+def test_cells_that_do_not_fit_their_type_become_null(spark, kind, file_format, cases):
+    cells = spark.createDataFrame([(written, written) for written in cases], "written string, value string")
+    assert dict(with_types(cells, {"value": kind}, F.lit(file_format)).collect()) == cases

@@ -1,16 +1,19 @@
 """All files that these tests build, the damaged ones included, are made up."""
 
+import random
 from codecs import BOM_UTF8
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from math import nan
 
+import pyarrow as pa
 import pytest
 
 from custodymart.plans.geography.jobs import research_address_review
 from custodymart.plans.ingest import jobs
 from custodymart.plans.quality.jobs import stay_reconciliation
 from custodymart.session import settings
+from custodymart.sources.decoders import decode_batches
 from custodymart.sources.schemas import SCHEMAS, SchemaError
 from custodymart.sources.store import open_folder
 from custodymart.sources.tables import read_table
@@ -94,6 +97,21 @@ def test_manifest_reports_every_file_and_stores_only_whole_ones(spark, tmp_path)
     assert all(bool(file.error) == (file.status != "loaded") for file in stored.read("file_receipts").collect())
 
 
+@pytest.mark.parametrize("file_format", ["xlsx", "csv", "feather"])
+def test_random_damage_always_ends_in_a_receipt_that_matches_the_rows(file_format):
+    content = {"xlsx": STAYS, "csv": RESEARCH, "feather": SNAPSHOT}[file_format]
+    draw, files = random.Random(0), []
+    for file_id in range(300):
+        at = draw.randrange(len(content))
+        damaged = content[:at] + draw.choice([b"", draw.randbytes(4) + content[at + 4 :]])
+        files.append(landed(file_id, "any", file_format, damaged))
+    batches = decode_batches(iter([pa.RecordBatch.from_pylist(files)]), declared={})
+    decoded = pa.Table.from_batches(batches).to_pylist()
+    counted = {row["file_id"]: row["row_count"] or 0 for row in decoded if row["status"]}
+    assert len(counted) == len(files)
+    assert Counter(row["file_id"] for row in decoded if not row["status"]) == Counter(counted)
+
+
 def test_a_source_table_reads_the_same_from_every_format(spark, tmp_path):
     header = ["Detention_Facility_Code", "population_date", "n_detained", "Note"]
     expected = [("A", date(2025, 1, 1), 5, 'a "b",\nc '), (None, None, None, "x")]
