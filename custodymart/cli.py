@@ -5,39 +5,47 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.catalog import all_jobs
 from custodymart.plans.mart.build import Mart
 from custodymart.session import build_session, clear_scratch
 
+# The folders that some jobs take, as parameter name: option and help text.
+FOLDER_OPTIONS = {
+    "out_dir": ("--out", "where the job keeps its tables (default: a scratch folder)"),
+    "files_dir": ("--files", "load the files in this folder instead of the landed_files table"),
+    "inbox_dir": ("--inbox", "stream the files that arrive here instead of replaying the source tables"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    jobs = all_jobs()
     if options.command == "list":
-        for name, job in jobs.items():
+        for name, job in all_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
-        return
-    if options.command == "run":
-        if options.job not in jobs:
-            parser.error(f"there is no job {options.job!r}; see the list command")
-        if options.out and "out_dir" not in inspect.signature(jobs[options.job]).parameters:
-            parser.error(f"{options.job} keeps no tables in an output folder; use --save to keep its result")
+    elif options.command == "sql":
+        _deliver(lambda spark: Mart(spark, options.mart).sql(options.statement), options)
+    else:
+        job = all_jobs().get(options.job) or parser.error(f"there is no job {options.job!r}; see the list command")
+        folders = {name: folder for name in FOLDER_OPTIONS if (folder := getattr(options, name))}
+        for name in folders.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{options.job} does not take {FOLDER_OPTIONS[name][0]}")
+        _deliver(lambda spark: job(spark, options.data, **folders), options)
 
+
+def _deliver(compute: Callable[[SparkSession], DataFrame], options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("custodymart").setLevel(logging.INFO)
     spark = build_session()
     try:
-        if options.command == "sql":
-            result = Mart(spark, options.mart).sql(options.statement)
-        else:
-            result = jobs[options.job](spark, options.data, **({"out_dir": options.out} if options.out else {}))
         if options.save:
-            result.write.parquet(options.save)
+            compute(spark).write.parquet(options.save)
         else:
-            result.show(options.show, truncate=False)
+            compute(spark).show(options.show, truncate=False)
     finally:
         clear_scratch(spark)
 
@@ -53,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, metavar="FOLDER", help="the folder of source tables")
-    run.add_argument("--out", metavar="FOLDER", help="where the job keeps its tables (default: a scratch folder)")
+    for name, (option, meaning) in FOLDER_OPTIONS.items():
+        run.add_argument(option, dest=name, metavar="FOLDER", help=meaning)
     sql = commands.add_parser("sql", parents=[result], help="query a published mart")
     sql.add_argument("statement")
     sql.add_argument("--mart", required=True, metavar="FOLDER", help="the --out folder of build_mart")

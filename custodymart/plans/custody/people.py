@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, CONVICTION, PERSON, STATE, STINT
-from custodymart.functions.measures import filtered_distinct
 from custodymart.functions.text import is_blank
 from custodymart.functions.times import period_start
 from custodymart.operators.relational import require_present
+from custodymart.operators.subtotals import distinct_cube
 from custodymart.plans.offenses import with_offense_category
 from custodymart.plans.stints import unflagged
 from custodymart.policy import STANDARD, Policy
@@ -38,15 +38,16 @@ def demographics(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
     ``grouping_level`` adds 4, 2 and 1 for those columns, in that order, where they are totalled over.
     """
-    dimensions = ("citizenship_country", "gender", "age_band")
-    rows = unflagged(stints).withColumns({"age_band": policy.age_band(), "in_hold_room": policy.is_hold_room()})
-    counts = rows.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.count_distinct(PERSON).alias("people"),
-        F.count_distinct(STINT).alias("stints"),
-        filtered_distinct(PERSON, "in_hold_room").alias("hold_room_people"),
+    every_row = F.lit(True)
+    return distinct_cube(
+        unflagged(stints).withColumn("age_band", policy.age_band()),
+        ["citizenship_country", "gender", "age_band"],
+        {
+            "people": (PERSON, every_row),
+            "stints": (STINT, every_row),
+            "hold_room_people": (PERSON, policy.is_hold_room()),
+        },
     )
-    return counts.select("grouping_level", *dimensions, "people", "stints", "hold_room_people")
 
 
 def monthly_people_sketches(stints: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from custodymart.columns import BOOK_IN, BOOK_OUT, CODE, PERSON, STINT
 from custodymart.functions import is_true
 from custodymart.functions.times import duration_at_least, elapsed, hours, wall_clock
 from custodymart.operators.joins import lookup_join
-from custodymart.operators.ordered import MAX, NEAREST, earlier, later, walk_groups
+from custodymart.operators.ordered import MAX, MIN, NEAREST, earlier, later, walk_groups
 from custodymart.operators.relational import require_present, stack
 from custodymart.plans.stints import is_completed, merged_stints, time_held, unflagged
 from custodymart.policy import STANDARD, Policy
@@ -29,10 +29,12 @@ def chained_holds(stints: DataFrame, max_gap_hours: int = 2, policy: Policy = ST
         rows.select(PERSON, *order),
         [PERSON],
         order,
-        {"held_until": earlier(MAX, BOOK_OUT)},
+        {"held_until": earlier(MAX, BOOK_OUT), "next_book_in": later(MIN, BOOK_IN)},
         {"earlier_start": earlier(MAX, own_start)},
     )
-    chains = walked.groupBy(PERSON, F.coalesce(own_start, "earlier_start").alias("chain_start")).agg(
+    # Most holds stand alone. Dropping them here spares the costly distinct counts.
+    linked = walked.where(continues | (F.col("next_book_in") - F.col(BOOK_OUT) <= hours(max_gap_hours)))
+    chains = linked.groupBy(PERSON, F.coalesce(own_start, "earlier_start").alias("chain_start")).agg(
         F.max(BOOK_OUT).alias("chain_end"),
         F.count_distinct(STINT).alias("stints"),
         F.count_distinct(CODE).alias("rooms"),

@@ -14,23 +14,29 @@ from custodymart.operators.relational import tagged_union
 from custodymart.plans.mart import derived, lookups
 from custodymart.plans.mart.build import DERIVED_TABLES, REQUIRED_TABLES, Mart, query_tables, sources_in
 from custodymart.plans.stints import read_stints
-from custodymart.session import checkpointed, output_folder
+from custodymart.session import output_folder
 from custodymart.sources.store import table_overwrite
 from custodymart.sources.tables import read_table, read_tables
 
 STATE_SUMMARY = """
-    SELECT state,
-           count(*) AS stint_rows,
-           count(DISTINCT unique_identifier) AS people,
-           count_if(detention_facility_code ILIKE '%HOLD') AS hold_room_rows,
-           count(large.code) AS large_facility_rows
-    FROM fact_stints
-    LEFT JOIN (
-        SELECT DISTINCT detention_facility_code AS code
+    WITH per_facility AS (
+        SELECT state, detention_facility_code AS code, count(*) AS facts FROM fact_stints GROUP BY ALL
+    ), large AS (
+        SELECT DISTINCT detention_facility_code AS code, true AS is_large
         FROM dim_detention_facilities
-        WHERE max_daily_population >= 100 AND detention_facility_code IS NOT NULL
-    ) AS large ON detention_facility_code <=> large.code
-    GROUP BY state
+        WHERE max_daily_population >= 100
+    ), per_state AS (
+        SELECT state, count(DISTINCT unique_identifier) AS people FROM fact_stints GROUP BY ALL
+    )
+    SELECT per_state.state,
+           sum(facts) AS stint_rows,
+           people,
+           sum(if(code ILIKE '%HOLD', facts, 0)) AS hold_room_rows,
+           sum(if(is_large, facts, 0)) AS large_facility_rows
+    FROM per_facility
+    LEFT JOIN large USING (code)
+    JOIN per_state ON per_state.state <=> per_facility.state
+    GROUP BY ALL
 """
 
 
@@ -118,7 +124,7 @@ def mart_sql(spark: SparkSession, data_dir: str, statement: str = STATE_SUMMARY)
     stints, population = read_tables(spark, data_dir, "detention_stints", "facility_population")
     tables = {
         "fact_stints": derived.stint_facts(stints),
-        "dim_detention_facilities": checkpointed(derived.facility_profiles(stints, population)),
+        "dim_detention_facilities": derived.facility_profiles(stints, population),
     }
     return query_tables(spark, tables, statement)
 

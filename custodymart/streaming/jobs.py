@@ -1,6 +1,7 @@
-"""Entry points that replay the tables in ``data_dir`` through a feed and return the table that it stored.
+"""Entry points that run a feed until it has caught up, and return the table that it has stored.
 
-To follow a live folder instead, give the same feed a stream from ``read_inbox`` and start it.
+With ``inbox_dir`` and ``out_dir``, a job takes in the files that have arrived since its last run. Without
+them it replays the tables in ``data_dir`` from the start. Lookups always come from ``data_dir``.
 """
 
 from __future__ import annotations
@@ -8,59 +9,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.plans.directory.geocoding import gazetteer_resolver
+from custodymart.session import output_folder
 from custodymart.sources.tables import read_tables
 from custodymart.streaming import records
+from custodymart.streaming.arrivals import Inbox, Replay
 from custodymart.streaming.deliveries import DeliveryFeed
-from custodymart.streaming.replay import Replay
 
 
-def stream_fact_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_stints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Append arriving stint rows to the fact table, ignoring rows that are delivered again."""
-    replay = Replay(spark, data_dir)
-    return replay.run(records.fact_feed(replay.stream("detention_stints"), replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "fact_stints_feed")
+    return inbox.run(records.fact_feed(inbox.stream("detention_stints"), folder))
 
 
-def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_breach_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Raise one alert for each hold-room breach as it is published, with the room's office and town."""
-    replay = Replay(spark, data_dir)
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "breach_alerts_feed")
     xwalk, research = read_tables(spark, data_dir, "holdroom_office_xwalk", "holdroom_research")
-    return replay.run(records.breach_alert_feed(replay.stream("detention_stints"), xwalk, research, replay.feed_folder))
+    return inbox.run(records.breach_alert_feed(inbox.stream("detention_stints"), xwalk, research, folder))
 
 
-def stream_daily_book_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_book_ins(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep daily book-in counts per facility current, however late the rows arrive."""
-    replay = Replay(spark, data_dir)
-    return replay.run(records.book_in_feed(replay.stream("detention_stints"), replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "daily_book_ins_feed")
+    return inbox.run(records.book_in_feed(inbox.stream("detention_stints"), folder))
 
 
-def stream_open_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_stints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Track the stints still open in each facility as book-outs and corrections arrive."""
-    replay = Replay(spark, data_dir)
-    return replay.run(records.open_stint_feed(replay.stream("detention_stints"), replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "open_stints_feed")
+    return inbox.run(records.open_stint_feed(inbox.stream("detention_stints"), folder))
 
 
-def stream_arrest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrest_bookings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Pair arrests with hold-room book-ins within 48 hours, as both arrive."""
-    replay = Replay(spark, data_dir)
-    arrests, stints = replay.stream("arrests"), replay.stream("detention_stints")
-    return replay.run(records.arrest_booking_feed(arrests, stints, replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "arrest_bookings_feed")
+    return inbox.run(records.arrest_booking_feed(inbox.stream("arrests"), inbox.stream("detention_stints"), folder))
 
 
-def stream_population_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_population_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep each facility's four-week mean and peak population current as daily counts arrive."""
-    replay = Replay(spark, data_dir)
-    return replay.run(records.population_window_feed(replay.stream("facility_population"), replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "population_windows_feed")
+    return inbox.run(records.population_window_feed(inbox.stream("facility_population"), folder))
 
 
-def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_addresses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Geocode each address that the published directory lacks once, as listing pages arrive."""
-    replay = Replay(spark, data_dir)
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "new_addresses_feed")
     offices, gazetteer = read_tables(spark, data_dir, "offices", "gazetteer")
-    pages = replay.stream("listing_pages")
-    return replay.run(records.new_address_feed(pages, offices, gazetteer_resolver(gazetteer), replay.feed_folder))
+    pages = inbox.stream("listing_pages")
+    return inbox.run(records.new_address_feed(pages, offices, gazetteer_resolver(gazetteer), folder))
 
 
-def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landed_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load files as they land, storing the rows of one that is delivered twice only once."""
-    replay = Replay(spark, data_dir)
-    return replay.run(DeliveryFeed(replay.stream("landed_files"), replay.feed_folder))
+    inbox, folder = _open(spark, data_dir, out_dir, inbox_dir, "landed_files_feed")
+    return inbox.run(DeliveryFeed(inbox.stream("landed_files"), folder))
+
+
+def _open(
+    spark: SparkSession, data_dir: str, out_dir: str | None, inbox_dir: str | None, feed: str
+) -> tuple[Inbox, str]:
+    """The feed's input and its folder. A feed remembers the files of one inbox, so the two go together."""
+    if bool(out_dir) != bool(inbox_dir):
+        raise ValueError("Give a feed both an inbox and an output folder, or neither to replay the stored tables.")
+    inbox = Inbox(spark, inbox_dir) if inbox_dir else Replay(spark, data_dir)
+    return inbox, f"{output_folder(spark, out_dir)}/{feed}"

@@ -2,25 +2,36 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from custodymart.sources.store import Version
 from custodymart.streaming import records
+from custodymart.streaming.arrivals import Inbox
 from custodymart.streaming.deliveries import DeliveryFeed
-from custodymart.streaming.feed import STATE_SETTINGS, read_inbox
-from custodymart.streaming.jobs import stream_landed_files
+from custodymart.streaming.feed import STATE_SETTINGS
+from custodymart.streaming.jobs import stream_arrest_bookings, stream_landed_files
 from tests.support.compare import assert_same_rows, source_rows
 from tests.support.files import landed, read_whole
 from tests.support.spark import stint, write_tables
 
 
 @pytest.fixture
-def deliver(tmp_path):
-    """Drop tables into a new folder of the inbox."""
-    (tmp_path / "inbox").mkdir()
-    return lambda name, **tables: write_tables(tmp_path / "inbox" / name, **tables)
+def inbox(spark, tmp_path):
+    for table in ("detention_stints", "arrests", "landed_files"):
+        (tmp_path / "inbox" / table).mkdir(parents=True)
+    return Inbox(spark, str(tmp_path / "inbox"))
+
+
+@pytest.fixture
+def deliver(inbox):
+    def drop_in_inbox(delivery: str, **tables: list[dict]):
+        for table, rows in tables.items():
+            write_tables(Path(inbox.folder, table, delivery), **{table: rows})
+
+    return drop_in_inbox
 
 
 def crash_once(monkeypatch, feed, after_publishing: bool):
@@ -38,9 +49,9 @@ def crash_once(monkeypatch, feed, after_publishing: bool):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crashed_batch_counts_exactly_once(spark, tmp_path, deliver, monkeypatch, after_publishing):
+def test_a_crashed_batch_counts_exactly_once(spark, tmp_path, inbox, deliver, monkeypatch, after_publishing):
     def feed():
-        return records.book_in_feed(read_inbox(spark, f"{tmp_path}/inbox/*", "detention_stints"), f"{tmp_path}/feed")
+        return records.book_in_feed(inbox.stream("detention_stints"), f"{tmp_path}/feed")
 
     def counts():
         return feed().table().select("book_ins", "child_book_ins").collect()
@@ -56,8 +67,8 @@ def test_a_crashed_batch_counts_exactly_once(spark, tmp_path, deliver, monkeypat
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path, deliver):
-    feed = records.open_stint_feed(read_inbox(spark, f"{tmp_path}/inbox/*", "detention_stints"), f"{tmp_path}/feed")
+def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path, inbox, deliver):
+    feed = records.open_stint_feed(inbox.stream("detention_stints"), f"{tmp_path}/feed")
     deliver("first", detention_stints=[stint("a", "2025-01-01", 5), stint("b", "2025-01-02", None)])
     feed.catch_up()
     deliver("older", detention_stints=[stint("a", "2025-01-01", None, published_at=datetime(2025, 2, 1))])
@@ -69,26 +80,23 @@ def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path
     assert not [file for file in feed.table().inputFiles() if feed.log.published()[0].path in file]
 
 
-def test_a_pair_is_stored_once_whichever_side_comes_first_or_again(spark, tmp_path, deliver):
+def test_a_pair_is_stored_once_whichever_side_comes_first_or_again(spark, tmp_path, inbox, deliver):
     booking = stint("a", "2025-01-03", None)
     arrest = {"arrest_id": 1, "unique_identifier": "person a"}
     arrest["apprehension_date_time"] = booking["book_in_date_time"].replace(day=1)
-    names = ("arrests", "detention_stints")
-    streams = (read_inbox(spark, f"{tmp_path}/inbox/*/{name}.parquet", name) for name in names)
-    feed = records.arrest_booking_feed(*streams, f"{tmp_path}/feed")
     for name, arrests, stints in (("first", [], [booking]), ("second", [arrest], []), ("again", [arrest], [booking])):
         deliver(name, arrests=arrests, detention_stints=stints)
-        feed.catch_up()
-    assert_same_rows(feed.table(), [(1, "a", "AHOLD", booking["book_in_date_time"], 48.0)])
+        pairs = stream_arrest_bookings(spark, str(tmp_path), str(tmp_path / "out"), inbox.folder)
+    assert_same_rows(pairs, [(1, "a", "AHOLD", booking["book_in_date_time"], 48.0)])
 
 
-def test_a_file_delivered_twice_is_stored_once(spark, tmp_path, deliver, monkeypatch):
+def test_a_file_delivered_twice_is_stored_once(spark, tmp_path, inbox, deliver, monkeypatch):
     def research(file_id, content):
         return landed(file_id, "holdroom_research", "csv", content)
 
     # The undecodable bytes are made up for this test.
     twice, damaged = b"reason\nsame\nsame\n", b"\xff"
-    feed = DeliveryFeed(read_inbox(spark, f"{tmp_path}/inbox/*", "landed_files"), f"{tmp_path}/feed")
+    feed = DeliveryFeed(inbox.stream("landed_files"), f"{tmp_path}/feed")
     deliver("first", landed_files=[research(5, twice), research(6, twice), research(7, damaged), research(8, None)])
     feed.catch_up()
     second = [research(1, twice), research(2, damaged), research(3, b"reason\nnew\n"), landed(4, "notes", "csv", twice)]
