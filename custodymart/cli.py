@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.catalog import all_jobs
 from custodymart.plans.mart.build import Mart
-from custodymart.session import build_session, clear_scratch
+from custodymart.session import build_session, temporary_scratch
 
 # The folders that some jobs take, as parameter name: option and help text.
 FOLDER_OPTIONS = {
@@ -41,13 +41,11 @@ def _deliver(compute: Callable[[SparkSession], DataFrame], options: argparse.Nam
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("custodymart").setLevel(logging.INFO)
     spark = build_session()
-    try:
+    with temporary_scratch(spark):
         if options.save:
             compute(spark).write.parquet(options.save)
         else:
             compute(spark).show(options.show, truncate=False)
-    finally:
-        clear_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodymart.operators import wkb
+from custodymart.session import checkpointed
 
 # The geometry reader travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(wkb)
@@ -31,7 +32,7 @@ def covering_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     return (
         points.select("x", "y")
         .distinct()
-        .join(_banded_segments(shapes), on_ray)
+        .join(checkpointed(_banded_segments(shapes)), on_ray)
         .groupBy("x", "y", "name", "shape", "polygon")
         .agg((F.bool_or(on_border) | F.bit_xor(crossed.cast("int")).cast("boolean")).alias("covered"))
         .where("covered")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from custodymart.functions import named
 from custodymart.functions.measures import indicator_share
 from custodymart.plans.stints import is_completed, time_held, unflagged
 from custodymart.policy import STANDARD, Policy
-from custodymart.session import checkpointed
+from custodymart.session import checkpointed, in_parallel
 
 MIN_ROWS = 10
+# K-means can get stuck in a poor grouping, so it is started several times.
+STARTS = 3
 
 
 def peer_groups(stints: DataFrame, groups: int = 5, policy: Policy = STANDARD) -> DataFrame:
@@ -38,5 +40,9 @@ def peer_groups(stints: DataFrame, groups: int = 5, policy: Policy = STANDARD) -
     if not scaled:
         return facilities.withColumn("cluster_no", F.lit(0))
     points = facilities.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=groups, predictionCol="cluster_no", seed=0, maxIter=100, tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=groups, predictionCol="cluster_no", seed=seed, maxIter=100, tol=0.01).fit(points)
+
+    tightest = min(in_parallel(stints.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,8 +20,6 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"custodymart-{uuid.uuid4().hex}"
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -73,14 +74,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder, or in the enclosing :func:`temporary_scratch`."""
+    return f"{_scratch_parent.get() or shared_folder(spark)}/custodymart-{uuid.uuid4().hex}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that were not saved cannot be read after."""
-    system, own_folder = filesystem.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(own_folder, True)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put a block's working files in one new folder, and remove it afterwards. Save results inside the block."""
+    own_folder = scratch_folder(spark)
+    token = _scratch_parent.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_parent.reset(token)
+        system, location = filesystem.locate(spark, own_folder)
+        system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -102,5 +110,5 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that a small one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

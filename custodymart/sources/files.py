@@ -93,7 +93,10 @@ def files_of(landed: DataFrame, dataset: str, file_format: str) -> DataFrame:
 
 
 def folder_of_files(spark: SparkSession, path: str, dataset: str, file_format: str) -> DataFrame:
-    """The files under ``path`` with the format's extension, one per row. Ids are hashes of their paths."""
+    """The files under ``path`` with the format's extension, one per row. Ids are hashes of their paths.
+
+    Spark does not list files of zero bytes, so those get no receipt.
+    """
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custodymart.operators.relational import empty_table
-from custodymart.session import checkpointed, is_local, settings
+from custodymart.session import checkpointed, is_local, settings, temporary_scratch
 from custodymart.sources.store import Version, VersionedFolder
 
 CHANGES = "changes"
@@ -99,7 +99,7 @@ class Feed:
         version.write(CHANGES, self.per_batch(checkpointed(batch)) if self.per_batch else batch)
 
     def _publish(self, batch: DataFrame, number: int) -> None:
-        with self.log.publishing(number) as version:
+        with temporary_scratch(batch.sparkSession), self.log.publishing(number) as version:
             self.store(batch, version)
 
 

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from custodymart.plans.models import jobs
+from custodymart.plans.models.at_book_in import BREACH_RISK, known_at_book_in
 from custodymart.sources.store import open_folder
 from tests.support.compare import assert_same_rows, run_sql, source_rows
-from tests.support.spark import stint, write_tables
+from tests.support.spark import stint, table, write_tables
 
 MERGED_STINTS = """
     SELECT detention_facility_code AS code, stint_id, min(book_in_date_time) AS book_in,
@@ -39,8 +40,11 @@ def test_breach_risk(spark, sample_dir, tmp_path):
     assert scores["risk"].between(0, 1).all()
     area = area_under_roc(scores, "long_hold", "risk")
     assert area > 0.7
-    reported = open_folder(spark, str(tmp_path), "breach_risk_model").current().read("quality").first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.005)
+
+    published = open_folder(spark, str(tmp_path), "breach_risk_model").current()
+    assert published.read("quality").first().area_under_roc == pytest.approx(area, abs=0.005)
+    in_a_new_room = table(spark, "detention_stints", stint("s", "2026-02-01", None, code="NEWHOLD"))
+    assert 0 < BREACH_RISK.predict(known_at_book_in(in_a_new_room), published).first().prediction < 1
 
 
 def test_stint_length(spark, sample_dir):

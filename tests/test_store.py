@@ -68,13 +68,14 @@ def test_checkpoints_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
-def test_clearing_scratch_spares_what_others_keep_in_the_shared_folder(spark, tmp_path, monkeypatch):
+def test_temporary_scratch_removes_its_own_files_and_no_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
-    (tmp_path / "theirs").touch()
-    checkpointed(spark.range(1))
-    assert len(list(tmp_path.iterdir())) == 2
-    session.clear_scratch(spark)
-    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+    earlier = checkpointed(spark.range(1))
+    before = set(tmp_path.rglob("*"))
+    with session.temporary_scratch(spark):
+        session.in_parallel(spark, checkpointed, [earlier, earlier])
+        assert set(tmp_path.rglob("*")) > before
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
