@@ -58,7 +58,7 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def path_weights(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-11, block_size: int = BLOCK_SIZE
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Add ``value`` to ``nodes``, solving ``value[node] = 1 + sum(weight * value[neighbour])`` over ``edges``.
 
@@ -72,35 +72,42 @@ def path_weights(
     moves by more than the relative ``tolerance``.
     """
     edges = checkpointed(edges.select("node", "neighbour", "weight"))
-    blocks = _blocks(nodes.select("node"), edges, block_size)
-    edges = lookup_join(lookup_join(edges, blocks, ["node"]), blocks.toDF("neighbour", "other_block"), ["neighbour"])
-    edges = checkpointed(edges)
+    places = checkpointed(_places(nodes.select("node"), edges, block_size))
+    # The passes shuffle and index plain numbers, whatever the nodes are called.
+    far_ends = places.toDF("neighbour", "other_number", "other_block")
+    edges = lookup_join(lookup_join(edges, places, ["node"]), far_ends, ["neighbour"])
+    edges = edges.selectExpr("number AS node", "other_number AS neighbour", "weight", "block", "other_block")
+    values = _settle(places.selectExpr("number AS node", "block"), checkpointed(edges), tolerance)
+    return nodes.join(places.join(values.toDF("number", "value"), "number").select("node", "value"), "node")
+
+
+def _places(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
+    """Each node's unique ``number`` and its ``block``, which is that of its heaviest neighbour if possible."""
+    entries = nodes.unionByName(edges.select("node"))
+    if entries.count() <= block_size:
+        return nodes.withColumns({"number": F.monotonically_increasing_id(), "block": F.lit(0)})
+    heaviest = representative_row(edges, ["node"], ["weight", "neighbour"]).select("node", "neighbour")
+    clusters = connected_components(entries.groupBy("node").count(), heaviest.toDF("a", "b"))
+    packed = walk_table(clusters, ["component", "node"], {"number": earlier(SUM, "count")}).fillna({"number": 0})
+    return packed.select("node", "number", F.floor(F.col("number") / block_size).alias("block"))
+
+
+def _settle(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    """Each ``node`` with its ``value``, after as many passes over the blocks as it takes."""
     inner, crossing = edges.where("block = other_block"), edges.where("block != other_block")
 
-    def settle(bases: DataFrame) -> DataFrame:
+    def solve_blocks(bases: DataFrame) -> DataFrame:
         per_block = bases.groupBy("block").cogroup(inner.drop("other_block").groupBy("block"))
-        schema = bases.withColumn("value", F.col("base")).schema
-        return checkpointed(per_block.applyInPandas(linear.solve_block, schema))
+        return checkpointed(per_block.applyInPandas(linear.solve_block, bases.schema))
 
-    values = settle(blocks.withColumn("base", F.lit(1.0)))
+    values = solve_blocks(nodes.withColumns({"base": F.lit(1.0), "value": F.lit(1.0)}))
     unsettled = crossing
     for _ in range(MAX_PASSES):
         if unsettled.isEmpty():
-            return lookup_join(nodes, values.select("node", "value"), ["node"])
+            return values.select("node", "value")
         sent = lookup_join(crossing, values.select(F.col("node").alias("neighbour"), "value"), ["neighbour"])
         inflow = sent.groupBy("node").agg((1 + F.sum(F.col("weight") * F.col("value"))).alias("base"))
-        before = values.select("node", "block", F.col("value").alias("before"))
-        values = settle(lookup_join(before, inflow, ["node"]).fillna({"base": 1.0}))
+        before = values.select("node", "block", "value", F.col("value").alias("before"))
+        values = solve_blocks(lookup_join(before, inflow, ["node"]).fillna({"base": 1.0}))
         unsettled = values.where(F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value"))
     raise ArithmeticError(f"Path weights did not settle in {MAX_PASSES} passes")
-
-
-def _blocks(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
-    """Each node's ``block``. A node stays with its heaviest neighbour if it can, so little weight crosses."""
-    entries = nodes.unionByName(edges.select("node"))
-    if entries.count() <= block_size:
-        return nodes.withColumn("block", F.lit(0).cast("long"))
-    heaviest = representative_row(edges, ["node"], ["weight", "neighbour"]).select("node", "neighbour")
-    clusters = connected_components(entries.groupBy("node").count(), heaviest.toDF("a", "b"))
-    packed = walk_table(clusters, ["component", "node"], {"filled": earlier(SUM, "count")})
-    return checkpointed(packed.select("node", F.floor(F.zeroifnull("filled") / block_size).alias("block")))

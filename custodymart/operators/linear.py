@@ -15,7 +15,7 @@ PRECISION = 1e-13
 
 
 def solve_block(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Add ``value`` to ``nodes``, such that ``value[node] = base[node] + sum(weight * value[neighbour])``."""
+    """Improve the nodes' ``value`` until ``value[node] = base[node] + sum(weight * value[neighbour])``."""
     index = pd.Index(nodes["node"])
     owners, neighbours = index.get_indexer(edges["node"]), index.get_indexer(edges["neighbour"])
     weights, base = edges["weight"].to_numpy(float), nodes["base"].to_numpy(float)
@@ -25,7 +25,7 @@ def solve_block(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
 
     # Rounding grows with the number of terms that a node adds up.
     allowed = PRECISION * np.sqrt(1 + np.bincount(owners, minlength=len(index)))
-    values, depth, last_error = base, FIRST_DEPTH, np.inf
+    values, depth, last_error = nodes["value"].to_numpy(float), FIRST_DEPTH, np.inf
     for _ in range(MAX_RESTARTS):
         stepped = base + received(values)
         residual = stepped - values

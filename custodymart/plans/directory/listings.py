@@ -78,11 +78,13 @@ def listed_offices(cards: DataFrame) -> DataFrame:
 
 
 def field_office_list(pages: DataFrame) -> DataFrame:
+    """The distinct field offices, with only the columns that their cards fill."""
     offices = respelt(office_cards(pages.where(F.col("listing") == "field")).distinct())
     return offices.select("area", "office_name", "office_name_short", "agency", *ADDRESS_COLUMNS)
 
 
 def sub_office_list(pages: DataFrame) -> DataFrame:
+    """Every sub-office card, repeats included, with only the columns that those cards fill."""
     offices = office_cards(pages.where(F.col("listing") == "sub"))
     return offices.select("area", "office_name", "agency", "field_office_name", *ADDRESS_COLUMNS)
 

@@ -33,6 +33,7 @@ def breaching_rows(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def with_limit_and_hours(rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Add the ``limit_hours`` that applied to each row, and its ``hours_held``."""
     return rows.withColumns({"limit_hours": policy.limit_in_force(), "hours_held": time_held("hour")})
 
 

@@ -90,6 +90,7 @@ def query_tables(spark: SparkSession, tables: Mapping[str, DataFrame], statement
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make the tables available to the session's SQL by name."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
 

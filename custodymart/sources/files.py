@@ -89,6 +89,7 @@ def table_of_dataset() -> Column:
 
 
 def files_of(landed: DataFrame, dataset: str, file_format: str) -> DataFrame:
+    """One dataset's delivered files of one format."""
     return landed.where((F.col("dataset") == dataset) & (F.col("file_format") == file_format))
 
 

@@ -30,10 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several source tables, in the order named."""
     return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
 def parquet_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet, which brings its own types and so has no use for the declared ones."""
     return spark.read.parquet(path)
 
 

@@ -119,7 +119,7 @@ def test_path_weights_do_not_depend_on_the_blocks(spark, block_size):
     ],
 )
 def test_a_block_settles_even_where_paths_fade_slowly(edges):
-    nodes = pd.DataFrame({"node": range(1000), "base": 1.0})
+    nodes = pd.DataFrame({"node": range(1000), "base": 1.0, "value": 1.0})
     solved = solve_block(nodes, pd.DataFrame(edges, columns=["node", "neighbour", "weight"]))
     assert solved["value"].tolist() == pytest.approx(exact_path_weights(1000, edges), rel=1e-7)
 
