@@ -134,6 +134,8 @@ def _walk_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ste
     # Range boundaries are sampled. The checkpoint fixes them, so rows and summaries agree on the cuts.
     rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
     piece = [*keys, SLICE]
+    # Each slice is a file. Without a stated number of tasks, adaptive execution may merge the slices again.
+    walked = rows.repartition(2 * len(rows.inputFiles()), *piece)
     for step in steps:
         far = {name: f"_far_{name}" for name in step}
         summaries = rows.groupBy(*piece).agg(*(look.slice_summary(order).alias(name) for name, look in step.items()))
@@ -141,9 +143,9 @@ def _walk_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ste
             *piece, *(look.over(F.col(name), keys, [SLICE]).alias(far[name]) for name, look in step.items())
         )
         # Slices are consecutive, so there are at most MAX_HOT_GROUPS summaries plus one per partition.
-        rows = (
-            lookup_join(_walk_whole(rows, piece, order, [step]), F.broadcast(carried), piece, null_matches=True)
+        rows = walked = (
+            lookup_join(_walk_whole(walked, piece, order, [step]), F.broadcast(carried), piece, null_matches=True)
             .withColumns({name: look.fold.join(F.col(name), F.col(far[name])) for name, look in step.items()})
             .drop(*far.values())
         )
-    return rows.drop(SLICE)
+    return walked.drop(SLICE)

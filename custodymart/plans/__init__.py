@@ -1,7 +1,8 @@
 """The batch jobs, one package per subject.
 
 In each package, ``jobs.py`` has the entry points. They take ``(spark, data_dir)``, and ``out_dir`` if
-they store tables, and do all the reading and writing. The other modules turn DataFrames into
-DataFrames. A ``.sql`` file states the result of the job of the same name in DuckDB's dialect, so that
-anyone can verify a figure without Spark.
+they store tables. The other modules hold the logic, and take their inputs as DataFrames.
+
+A ``.sql`` file states the result of the job of the same name in DuckDB's dialect, as plainly as possible
+and with no regard for scale, so that anyone can verify a figure without Spark. Jobs never run these.
 """

@@ -9,6 +9,7 @@ from custodymart.plans.mart import derived, jobs, lookups
 from custodymart.plans.mart.build import DERIVED_TABLES, TABLES, Mart, MartBuildError, sources_in
 from custodymart.policy import STANDARD
 from custodymart.sources.cells import MISSING_TOKENS
+from custodymart.sources.tables import read_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, source_rows
 from tests.support.files import read_whole, workbook
 from tests.support.spark import stint, table, write_tables
@@ -71,6 +72,15 @@ def test_an_address_falls_back_to_research_field_by_field(spark):
     )
 
 
+def test_repeated_lookup_rows_and_partitioning_change_no_profile(spark, rough_dir):
+    names = ("detention_stints", "holdroom_research", "holdroom_office_xwalk", "offices")
+    stints, research, xwalk, offices = read_tables(spark, rough_dir, *names)
+    once = [lookups.with_research_id(research), xwalk, lookups.with_office_id(offices)]
+    twice = [lookup.union(lookup) for lookup in once]
+    expected = derived.hold_room_profiles(stints, *once)
+    assert_same_rows(derived.hold_room_profiles(stints.repartition(7), *twice), expected)
+
+
 def test_an_offense_list_without_codes_still_loads(spark, tmp_path):
     spark.sql("SELECT 'Theft' AS description").write.parquet(str(tmp_path / "offense_codes.parquet"))
     assert_same_rows(jobs.offense_codes_load(spark, str(tmp_path)), [(1, None)])
@@ -97,6 +107,14 @@ def test_the_mart_holds_all_twelve_tables(spark, tiny_dir, mart_dir):
     assert len(TABLES) == 12
 
 
+def test_a_second_build_replaces_the_first_with_the_same_tables(spark, tiny_dir, mart_dir):
+    first = Mart(spark, mart_dir).tables()
+    jobs.build_mart(spark, tiny_dir, mart_dir)
+    for name, rebuilt in Mart(spark, mart_dir).tables().items():
+        assert set(rebuilt.inputFiles()).isdisjoint(first[name].inputFiles())
+        assert_same_rows(rebuilt, first[name])
+
+
 def test_the_mart_is_the_same_when_its_sources_are_workbooks(spark, tiny_dir, tmp_path):
     def cell(value):
         if isinstance(value, date):

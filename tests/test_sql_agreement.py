@@ -1,16 +1,21 @@
 """Every job that has a ``.sql`` file returns what DuckDB computes from it."""
 
+import re
+
 import pytest
 
 from custodymart.catalog import all_jobs
 from tests.support.compare import SQL_FILES, assert_matches_sql
+from tests.support.spark import plan_of
 
 JOBS = all_jobs()
 
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
 def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+    result = JOBS[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
