@@ -96,7 +96,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors.
 
     Unlike ``DataFrame.checkpoint``, a Parquet table can be read by column and tells the optimizer its
@@ -104,7 +104,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

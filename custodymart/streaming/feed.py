@@ -95,8 +95,12 @@ class Feed:
             self.log.compact(CHANGES, self.merge)
 
     def store(self, batch: DataFrame, version: Version) -> None:
-        # State is saved as a side effect of computing a batch, so that must happen once and in full.
-        version.write(CHANGES, self.per_batch(checkpointed(batch)) if self.per_batch else batch)
+        """Write one batch's changes into ``version``."""
+        if self.per_batch:
+            # Computing a batch saves the stream's state, so it must happen once and in full. A stateful
+            # stream also turns adaptive execution off, so joins go on in the session that started the feed.
+            batch = self.per_batch(checkpointed(batch, read_in=self.stream.sparkSession))
+        version.write(CHANGES, batch)
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         with temporary_scratch(batch.sparkSession), self.log.publishing(number) as version:

@@ -11,11 +11,11 @@ from custodymart.sources.store import Version
 from custodymart.streaming import records
 from custodymart.streaming.arrivals import Inbox
 from custodymart.streaming.deliveries import DeliveryFeed
-from custodymart.streaming.feed import STATE_SETTINGS
+from custodymart.streaming.feed import STATE_SETTINGS, Feed, first_arrivals
 from custodymart.streaming.jobs import stream_arrest_bookings, stream_landed_files
 from tests.support.compare import assert_same_rows, source_rows
 from tests.support.files import landed, read_whole
-from tests.support.spark import stint, write_tables
+from tests.support.spark import plan_of, stint, write_tables
 
 
 @pytest.fixture
@@ -67,6 +67,18 @@ def test_a_crashed_batch_counts_exactly_once(spark, tmp_path, inbox, deliver, mo
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_work_after_a_stateful_stream_can_still_adapt_to_skew(tmp_path, inbox, deliver):
+    plans = []
+
+    def count(batch):
+        plans.append(plan_of(counts := batch.groupBy("stint_id").count()))
+        return counts
+
+    deliver("first", detention_stints=[stint("a", "2025-01-01", 5)])
+    Feed(first_arrivals(inbox.stream("detention_stints")), f"{tmp_path}/feed", per_batch=count).catch_up()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path, inbox, deliver):
     feed = records.open_stint_feed(inbox.stream("detention_stints"), f"{tmp_path}/feed")
     deliver("first", detention_stints=[stint("a", "2025-01-01", 5), stint("b", "2025-01-02", None)])
