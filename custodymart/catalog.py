@@ -9,15 +9,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import custodymart
+from custodymart import plans
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the package's ``jobs`` modules."""
-    names = (module.name for module in pkgutil.walk_packages(custodymart.__path__, "custodymart."))
-    modules = [import_module(name) for name in names if name.endswith(".jobs")]
+    """The public functions of the ``jobs`` modules of the batch plans and the streams."""
+    subjects = [module.name for module in pkgutil.iter_modules(plans.__path__, "custodymart.plans.") if module.ispkg]
+    modules = [import_module(f"{package}.jobs") for package in (*subjects, "custodymart.streaming")]
     return {
         name: job
         for module in modules
