@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from custodymart.session import checkpointed
+
 # Stands in for a null doc_id, which therefore sorts after all others.
 NO_ID = 2**63 - 1
+MAX_BROADCAST_KEYS = 500_000
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +57,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), ArrayType(row_type))))
 
 
+def key_list(keys: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for joining. They are broadcast if a count shows them to be few, else shuffled."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """Up to ``max_examples`` documents, chosen by a hash of their id, each with its ``label`` from ``labels``.
 
