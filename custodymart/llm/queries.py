@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodymart.llm.corpus import corpus_table, whole_text
+from custodymart.llm import domains
+from custodymart.llm.corpus import corpus_table, labelled_sample, whole_text
 from custodymart.llm.licenses import scan_licenses
 from custodymart.llm.line_dedup import dedup_lines
+from custodymart.llm.mixing import Mixture, fit_mixture, tempered_source_weights, with_rates
+from custodymart.llm.near_dedup import near_duplicates
+from custodymart.llm.neighbours import build_index, search_index
+from custodymart.llm.packing import pack_documents, pieces_of
 from custodymart.llm.sharding import assign_shards
+from custodymart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from custodymart.session import checkpointed
+
+NEIGHBOURS = 20
+# The vectors whose id is a multiple of this are the queries.
+QUERY_EVERY = 20
+
+FOLDS = 5
+TOXIC_FROM = 0.5
+
+# The target mixture. A good document's domain is its language, and all poor ones share a domain.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.11, LOW_QUALITY: 0.03}
+SOURCE_EXPONENT = 0.5
+# The mixture takes half of the corpus's tokens and repeats no document.
+TOKEN_BUDGET, MAX_RATE = 0.5, 1.0
 
 SHARDS = 24
 # What a stored document takes besides its text.
@@ -20,11 +41,35 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names."""
     return scan_licenses(corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of the ``held_out`` fifth were not learned from."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, corpus_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "evidence", "matched_clauses")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, its sampling rate, and how many copies of it the mixture takes."""
+    docs = corpus_table(spark, data_dir, "documents")
+    classifier = domain_classifier(docs, corpus_table(spark, data_dir, "labels"))
+    members = membership_table(docs, classifier)
+    posteriors = [F.col("posteriors")[place].alias(f"p_{name}") for place, name in enumerate(classifier.domains)]
+    rated = with_rates(members, target_mixture(members, classifier))
+    return rated.select("doc_id", "source", "tokens", "rate", "copies", *posteriors)
+
+
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest that deals all documents into 24 shards, whose row counts are at most one apart."""
     records = corpus_table(spark, data_dir, "documents").select(
@@ -34,3 +79,37 @@ def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(records, SHARDS).select(*records.columns, law, "shard", "slot", grown_shard, "hops")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences of 2,048 tokens, with its checksum."""
+    return pieces_of(pack_documents(corpus_table(spark, data_dir, "documents"))).drop("token_ids")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a Jaccard similarity of 0.85 over three-word shingles."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def domain_classifier(docs: DataFrame, labels: DataFrame) -> domains.DomainClassifier:
+    """Learn the domains of ``DOMAIN_WEIGHTS`` from the documents whose quality is labelled."""
+    examples = labelled_sample(docs.select("doc_id", "text", "lang"), labels, "quality", domains.MAX_EXAMPLES)
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
+    return domains.fit_domains(examples.withColumn("domain", domain), list(DOMAIN_WEIGHTS))
+
+
+def membership_table(docs: DataFrame, classifier: domains.DomainClassifier) -> DataFrame:
+    return checkpointed(domains.with_memberships(docs, classifier).select("doc_id", "source", "tokens", "posteriors"))
+
+
+def target_mixture(members: DataFrame, classifier: domains.DomainClassifier) -> Mixture:
+    sources = tempered_source_weights(members, SOURCE_EXPONENT)
+    return fit_mixture(members, classifier.domains, DOMAIN_WEIGHTS, sources, TOKEN_BUDGET, MAX_RATE)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
