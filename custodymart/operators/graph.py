@@ -1,23 +1,13 @@
-"""Graph algorithms as repeated joins and aggregations. No node's neighbours are gathered in one place."""
+"""Connected components as repeated joins and aggregations. No node's neighbours are gathered in one place."""
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodymart.operators import linear
 from custodymart.operators.joins import lookup_join
-from custodymart.operators.ordered import SUM, earlier, walk_table
-from custodymart.operators.relational import representative_row
 from custodymart.session import checkpointed
 
-# The block solver travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(linear)
-
-BLOCK_SIZE = 500_000
-MAX_PASSES = 2_000
-
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: the smallest ``node`` that chains of ``links`` (``a``, ``b``) lead to.
@@ -31,7 +21,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not _is_stars(links):
         links = checkpointed(_join_smaller_neighbours(_skip_to_smallest(links)))
     centres = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return lookup_join(nodes, centres, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(centres, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
@@ -55,59 +45,3 @@ def _is_stars(links: DataFrame) -> bool:
     ends = links.select("high", F.explode(F.array("high", "low")).alias("node"))
     unsettled = (F.count("*") > 1) & F.bool_or(F.col("node") == F.col("high"))
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
-
-
-def path_weights(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Add ``value`` to ``nodes``, solving ``value[node] = 1 + sum(weight * value[neighbour])`` over ``edges``.
-
-    The value is the total weight of all paths that start at the node. PageRank and the expected length
-    of a random walk both have this form. Weights must not be negative, paths must fade out, and a pair of
-    nodes has at most one edge in each direction.
-
-    Applying the equation with one shuffle per step would take over a hundred shuffles. Instead the graph
-    is cut into blocks of about ``block_size`` nodes and edges. In each pass a task settles the paths
-    within its block, and a join carries values between blocks (block Jacobi iteration), until no value
-    moves by more than the relative ``tolerance``.
-    """
-    edges = checkpointed(edges.select("node", "neighbour", "weight"))
-    places = checkpointed(_places(nodes.select("node"), edges, block_size))
-    # The passes shuffle and index plain numbers, whatever the nodes are called.
-    far_ends = places.toDF("neighbour", "other_number", "other_block")
-    edges = lookup_join(lookup_join(edges, places, ["node"]), far_ends, ["neighbour"])
-    edges = edges.selectExpr("number AS node", "other_number AS neighbour", "weight", "block", "other_block")
-    values = _settle(places.selectExpr("number AS node", "block"), checkpointed(edges), tolerance)
-    return nodes.join(places.join(values.toDF("number", "value"), "number").select("node", "value"), "node")
-
-
-def _places(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
-    """Each node's unique ``number`` and its ``block``, which is that of its heaviest neighbour if possible."""
-    entries = nodes.unionByName(edges.select("node"))
-    if entries.count() <= block_size:
-        return nodes.withColumns({"number": F.monotonically_increasing_id(), "block": F.lit(0)})
-    heaviest = representative_row(edges, ["node"], ["weight", "neighbour"]).select("node", "neighbour")
-    clusters = connected_components(entries.groupBy("node").count(), heaviest.toDF("a", "b"))
-    packed = walk_table(clusters, ["component", "node"], {"number": earlier(SUM, "count")}).fillna({"number": 0})
-    return packed.select("node", "number", F.floor(F.col("number") / block_size).alias("block"))
-
-
-def _settle(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    """Each ``node`` with its ``value``, after as many passes over the blocks as it takes."""
-    inner, crossing = edges.where("block = other_block"), edges.where("block != other_block")
-
-    def solve_blocks(bases: DataFrame) -> DataFrame:
-        per_block = bases.groupBy("block").cogroup(inner.drop("other_block").groupBy("block"))
-        return checkpointed(per_block.applyInPandas(linear.solve_block, bases.schema))
-
-    values = solve_blocks(nodes.withColumns({"base": F.lit(1.0), "value": F.lit(1.0)}))
-    unsettled = crossing
-    for _ in range(MAX_PASSES):
-        if unsettled.isEmpty():
-            return values.select("node", "value")
-        sent = lookup_join(crossing, values.select(F.col("node").alias("neighbour"), "value"), ["neighbour"])
-        inflow = sent.groupBy("node").agg((1 + F.sum(F.col("weight") * F.col("value"))).alias("base"))
-        before = values.select("node", "block", "value", F.col("value").alias("before"))
-        values = solve_blocks(lookup_join(before, inflow, ["node"]).fillna({"base": 1.0}))
-        unsettled = values.where(F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value"))
-    raise ArithmeticError(f"Path weights did not settle in {MAX_PASSES} passes")

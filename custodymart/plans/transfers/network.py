@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from custodymart.columns import CODE
 from custodymart.functions.measures import total
-from custodymart.operators.graph import connected_components, path_weights
+from custodymart.operators.graph import connected_components
 from custodymart.operators.joins import lookup_join, with_group_totals
+from custodymart.operators.paths import path_weights
 from custodymart.operators.relational import first_per_key, require_present, stack
 from custodymart.plans.transfers.moves import visits
 from custodymart.session import checkpointed
@@ -63,7 +64,7 @@ class TransferNetwork:
     def regions(self) -> DataFrame:
         """The groups that form when each facility is tied to the one that it sends most people to."""
         main = first_per_key(self.links, ["sender"], [-F.col("transfers"), "receiver"]).select("sender", "receiver")
-        facilities = lookup_join(self.facilities.select("node"), main.toDF("node", "main_destination"), ["node"])
+        facilities = self.facilities.select("node").join(main.toDF("node", "main_destination"), "node", "left")
         members = connected_components(facilities, main.toDF("a", "b"))
         sized = with_group_totals(members, ["component"], F.count("*").alias("network_size"))
         return sized.withColumnsRenamed({"node": CODE, "component": "network_id"})

@@ -6,17 +6,16 @@ import struct
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from custodymart.operators import ordered, relational
+from custodymart.operators import ordered, paths, relational
 from custodymart.operators.asof import next_event_join
 from custodymart.operators.fuzzy import near_pairs
-from custodymart.operators.graph import connected_components, path_weights
+from custodymart.operators.graph import connected_components
 from custodymart.operators.joins import lookup_join, unseen_rows
-from custodymart.operators.linear import solve_block
 from custodymart.operators.nearest import nearest_join
+from custodymart.operators.paths import path_weights
 from custodymart.operators.polygons import covering_shapes
 from custodymart.operators.quantiles import exact_percentiles
 from tests.support.compare import assert_same_rows
@@ -97,31 +96,33 @@ def exact_path_weights(size: int, edges: list[tuple]) -> list[float]:
     return np.linalg.solve(matrix, np.ones(size)).tolist()
 
 
-@pytest.mark.parametrize("block_size", [22, 10_000])
-def test_path_weights_do_not_depend_on_the_blocks(spark, block_size):
-    rings = [(10 * ring + n, 10 * ring + (n + 1) % 10, 0.5 + ring / 8) for ring in range(4) for n in range(10)]
-    edges = rings + [(node, (node + 13) % 40, 0.05) for node in range(0, 40, 5)]
-    values = path_weights(
-        spark.range(41).toDF("node"),
-        spark.createDataFrame(edges, "node long, neighbour long, weight double"),
-        block_size=block_size,
-    )
-    assert_same_rows(values, enumerate(exact_path_weights(41, edges)))
+def graph(spark, size, edges):
+    return spark.range(size).toDF("node"), spark.createDataFrame(edges, "node long, neighbour long, weight double")
 
 
 @pytest.mark.parametrize(
     "edges",
     [
-        pytest.param([(n, n + 1, 1.0) for n in range(999)], id="long chain"),
+        pytest.param([(n, n + 1, 1.0) for n in range(30)], id="long chain"),
         pytest.param([(0, 1, 1.0), (1, 0, 1 - 1e-5)], id="back and forth"),
-        pytest.param([(n, (n + 1) % 120, 1.0 if n else 0.99) for n in range(120)], id="ring that barely leaks"),
-        pytest.param([(0, n, 0.85) for n in range(1, 1000)] + [(1, 0, 0.85)], id="hub"),
+        pytest.param([(n, (n + 1) % 12, 1.0 if n else 0.999) for n in range(12)], id="ring that barely leaks"),
+        pytest.param([(n, 0, 0.85) for n in range(1, 200)] + [(0, n, 0.004) for n in range(1, 200)], id="hub"),
+        pytest.param([], id="no edges"),
     ],
 )
-def test_a_block_settles_even_where_paths_fade_slowly(edges):
-    nodes = pd.DataFrame({"node": range(1000), "base": 1.0, "value": 1.0})
-    solved = solve_block(nodes, pd.DataFrame(edges, columns=["node", "neighbour", "weight"]))
-    assert solved["value"].tolist() == pytest.approx(exact_path_weights(1000, edges), rel=1e-7)
+def test_path_weights_solve_their_equations_even_where_paths_fade_slowly(strained, edges):
+    assert_same_rows(path_weights(*graph(strained, 200, edges)), enumerate(exact_path_weights(200, edges)))
+
+
+def test_path_weights_get_there_through_restarts(spark, monkeypatch):
+    monkeypatch.setattr(paths, "CYCLE_STEPS", 2)
+    edges = [(n, (n + 1) % 7, 1.0 if n else 0.9) for n in range(7)]
+    assert_same_rows(path_weights(*graph(spark, 7, edges)), enumerate(exact_path_weights(7, edges)))
+
+
+def test_paths_that_never_fade_are_refused(spark):
+    with pytest.raises(ArithmeticError):
+        path_weights(*graph(spark, 4, [(n, (n + 1) % 4, 1.0) for n in range(4)]))
 
 
 def haversine_km(lat1, lon1, lat2, lon2):
