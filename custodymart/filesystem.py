@@ -17,6 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in and under ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
     system, location = locate(spark, pattern)
     return [match.getPath() for match in system.globStatus(location) or ()]

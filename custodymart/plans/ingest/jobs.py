@@ -6,9 +6,12 @@ Beside its rows, each job stores ``file_receipts``, which has every file's outco
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodymart.plans.ingest import inference
 from custodymart.plans.ingest.loading import RECEIPTS_TABLE, decode_dataset, schema_drift, stay_rows, write_datasets
 from custodymart.session import checkpointed
 from custodymart.sources.files import DecodedFiles, decode_files, folder_of_files
@@ -56,6 +59,28 @@ def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(checkpointed(decode_files(read_table(spark, data_dir, "landed_files")).receipts()))
 
 
+def workbook_type_inference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    declared: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Load workbooks without a schema, one table per dataset, and return the type that each column's cells gave.
+
+    The files of ``files_dir`` are the one dataset ``workbooks``. ``declared`` sets types by dataset and column.
+    """
+    if files_dir:
+        landed = folder_of_files(spark, files_dir, "workbooks", "xlsx")
+    else:
+        landed = read_table(spark, data_dir, "landed_files")
+    decoded = inference.decode_workbooks(landed)
+    with open_folder(spark, out_dir, "typed_workbooks").publishing() as version:
+        types = version.write("column_types", inference.column_types(decoded))
+        inference.write_typed_tables(decoded, types, version, declared or {})
+    return types
+
+
 def _decode(spark: SparkSession, data_dir: str, files_dir: str | None, dataset: str, file_format: str) -> DecodedFiles:
     if files_dir:
         return decode_dataset(folder_of_files(spark, files_dir, dataset, file_format), dataset, file_format)

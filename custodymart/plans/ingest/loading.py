@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from custodymart.operators.joins import lookup_join
 from custodymart.session import in_parallel
+from custodymart.sources.decoders import Rules
 from custodymart.sources.files import UNDECLARED, DecodedFiles, decode_files, files_of, table_of_dataset
 from custodymart.sources.store import Version
 
@@ -18,12 +19,10 @@ RECEIPTS_TABLE = "file_receipts"
 
 
 def decode_dataset(landed: DataFrame, dataset: str, file_format: str) -> DecodedFiles:
-    """Decode one dataset's files of one format, warning if some cannot be read."""
-    decoded = decode_files(files_of(landed, dataset, file_format)).staged()
-    unreadable = decoded.receipts().where(F.col("status") != "loaded")
-    count, example = unreadable.agg(F.count("*"), F.min(F.concat_ws(": ", "file_name", "error"))).first()
-    if count:
-        log.warning("Skipped %d unreadable %s file(s), such as %s", count, dataset, example)
+    """Decode one dataset's files of one format, warning if some cannot be read to their end."""
+    decoded = decode_files(files_of(landed, dataset, file_format), rules=Rules(keep_before_cut=True)).staged()
+    if problem := decoded.problem():
+        log.warning("%s: %s", dataset, problem)
     return decoded
 
 

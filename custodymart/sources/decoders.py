@@ -1,6 +1,7 @@
 """Split one delivered file into a header and rows of cells. This runs inside Spark tasks.
 
-Cells leave here as uninterpreted text. Giving them types is left to Spark expressions.
+The cells of CSV files and workbooks leave here as uninterpreted text, and Spark expressions give them types.
+Feather columns have types already, and keep them.
 """
 
 from __future__ import annotations
@@ -8,13 +9,16 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import re
 import string
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache, reduce
-from itertools import chain, islice
+from itertools import chain
+from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
 
 # A file's records, header first, each with its number in the file.
@@ -22,6 +26,22 @@ Records = Iterator[tuple[int, Sequence]]
 
 ROWS_PER_BATCH = 10_000
 
+# For each declared type, the list of a decoded row that holds the values that arrived in that type.
+TYPED_LISTS = {
+    "double": ("doubles", pa.float64()),
+    "bigint": ("bigints", pa.int64()),
+    "int": ("ints", pa.int32()),
+    "boolean": ("booleans", pa.bool_()),
+    "timestamp_ntz": ("times", pa.timestamp("us")),
+    "date": ("dates", pa.date32()),
+}
+
+# The kinds of workbook cell, each with the letter that marks it.
+CELL_KINDS = {"text": "s", "number": "n", "time": "t", "boolean": "b"}
+# The ids of a workbook's built-in date and time formats, and the parts of a format code that are shown literally.
+TIME_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+FORMAT_LITERALS = r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]'
+
 DECODED = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -31,6 +51,7 @@ DECODED = pa.schema(
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.binary())),
         ("other_cells", pa.map_(pa.string(), pa.binary())),
+        *((name, pa.list_(kind)) for name, kind in TYPED_LISTS.values()),
         # Filled on the one receipt that each file gets.
         ("file_name", pa.string()),
         ("landed_at", pa.timestamp("us")),
@@ -42,29 +63,39 @@ DECODED = pa.schema(
 )
 
 
+class Rules(NamedTuple):
+    """Choices in reading a file that depend on what its rows are for.
+
+    With ``any_flags``, a workbook's flag may be written as 0 and 1 or as text, not only as a boolean cell. With
+    ``keep_before_cut``, a CSV file that ends inside a quoted field is ``partial`` and gives its whole records.
+    With ``mark_kinds``, each workbook cell starts with its letter from ``CELL_KINDS``.
+    """
+
+    any_flags: bool = False
+    keep_before_cut: bool = False
+    mark_kinds: bool = False
+
+
+class CutRecordError(ValueError):
+    """The last record of a CSV file never ends."""
+
+
 def csv_records(content: bytes) -> Records:
     """Records of UTF-8 CSV, numbered from 0. Blank lines are skipped."""
     csv.field_size_limit(2**31 - 1)
     # The added blank line comes out as an empty record, unless an unclosed quote swallows it.
     lines = chain(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), ["\n"])
-    number = 0
+    number, previous = 0, []
     for record in csv.reader(lines):
-        if record:
-            yield number, record
+        if previous:
+            yield number, previous
             number += 1
-    if record:
-        raise ValueError("the file ends inside a quoted field")
+        previous = record
+    if previous:
+        raise CutRecordError(f"the file ends inside a quoted field of record {number}")
 
 
-def feather_records(content: bytes) -> Records:
-    """The field names and then the rows of a Feather version 2 file, numbered from 0."""
-    table = pa.ipc.open_file(content).read_all()
-    table.validate(full=True)
-    rows = (row for batch in table.to_batches(ROWS_PER_BATCH) for row in zip(*(c.to_pylist() for c in batch)))
-    return enumerate(chain([table.column_names], rows))
-
-
-def workbook_records(content: bytes) -> Records:
+def workbook_records(content: bytes, mark_kinds: bool = False) -> Records:
     """The rows that hold a value on an XLSX workbook's first tab, with their sheet row numbers."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
@@ -80,6 +111,9 @@ def workbook_records(content: bytes) -> Records:
 
         string_parts = [link for link in links if link.get("Type").endswith("/sharedStrings")]
         shared = [_rich_text(item, space) for part in string_parts for item in elements(part, space + "si")]
+        style_parts = [link for link in links if mark_kinds and link.get("Type").endswith("/styles")]
+        style_sheets = (sheet for part in style_parts for sheet in elements(part, space + "styleSheet"))
+        time_styles = {style for sheet in style_sheets for style in _time_styles(sheet, space)}
         first_tab = workbook.find(f"{space}sheets/{space}sheet")
         link_id = next(value for name, value in first_tab.items() if name.endswith("}id"))
         column_index = cache(_column_index)
@@ -91,7 +125,10 @@ def workbook_records(content: bytes) -> Records:
             for cell in row.findall(space + "c"):
                 if label := cell.get("r"):
                     values += [None] * (column_index(label.rstrip(string.digits)) - len(values))
-                values.append(_cell_value(cell, shared, space))
+                value = _cell_value(cell, shared, space)
+                if mark_kinds and value is not None:
+                    value = CELL_KINDS[_cell_kind(cell, time_styles)] + str(value)
+                values.append(value)
             if any(value is not None for value in values) or row.findtext(f"{space}c/{space}v"):
                 yield number, values
 
@@ -120,11 +157,27 @@ def _cell_value(cell: ElementTree.Element, shared: list[str], space: str) -> str
     return stored in ("1", "true") if kind == "b" else stored
 
 
-READERS = {"csv": csv_records, "feather": feather_records, "xlsx": workbook_records}
+def _time_styles(sheet: ElementTree.Element, space: str) -> Iterator[str]:
+    """The indices of the cell styles that show a number as a date or time."""
+    codes = {own.get("numFmtId"): own.get("formatCode", "") for own in sheet.iterfind(f"{space}numFmts/{space}numFmt")}
+    for index, style in enumerate(sheet.iterfind(f"{space}cellXfs/{space}xf")):
+        format_id = style.get("numFmtId", "0")
+        if format_id in codes:
+            is_time = re.search("[dmyhs]", re.sub(FORMAT_LITERALS, "", codes[format_id].lower()))
+        else:
+            is_time = int(format_id) in TIME_FORMATS
+        if is_time:
+            yield str(index)
+
+
+def _cell_kind(cell: ElementTree.Element, time_styles: set[str]) -> str:
+    if cell.get("t", "n") == "n":
+        return "time" if cell.get("s", "0") in time_styles else "number"
+    return "boolean" if cell.get("t") == "b" else "text"
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], declared: Mapping[str, Mapping[str, str]]
+    batches: Iterator[pa.RecordBatch], declared: Mapping[str, Mapping[str, str]], rules: Rules = Rules()
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of files into their rows and one receipt each.
 
@@ -135,7 +188,7 @@ def decode_batches(
     for batch in batches:
         for index in range(batch.num_rows):
             [file] = batch.slice(index, 1).to_pylist()
-            for decoded in _decode_file(file, declared.get(file["dataset"], {})):
+            for decoded in _decode_file(file, declared.get(file["dataset"], {}), rules):
                 pending.append(decoded)
                 if len(pending) >= 100 or sum(map(len, pending)) >= ROWS_PER_BATCH:
                     yield pa.concat_batches(pending)
@@ -144,51 +197,146 @@ def decode_batches(
         yield pa.concat_batches(pending)
 
 
-def _decode_file(file: dict, columns: Mapping[str, str]) -> list[pa.RecordBatch]:
+def _decode_file(file: dict, columns: Mapping[str, str], rules: Rules) -> list[pa.RecordBatch]:
     def receipt(status: str, **details) -> pa.RecordBatch:
-        return _to_batch([{**file, "status": status, **details}])
+        return pa.RecordBatch.from_pylist([{**file, "status": status, **details}], DECODED)
 
     if file["content"] is None:
         return [receipt("missing", error="nothing was delivered")]
     if not file["content"]:
         return [receipt("failed", error="the file is empty")]
-    if file["file_format"] not in READERS:
+    if file["file_format"] not in ("csv", "feather", "xlsx"):
         return [receipt("failed", error=f"unknown format {file['file_format']!r}")]
+    header, batches, status, problem = [], [], "loaded", None
     try:
-        records = READERS[file["file_format"]](file["content"])
-        header = ["" if name is None else str(name) for name in next(records, (0, []))[1]]
-        rows = _aligned_rows(file, header, records, columns)
-        batches = [_to_batch(chunk) for chunk in iter(lambda: list(islice(rows, ROWS_PER_BATCH)), [])]
+        if file["file_format"] == "feather":
+            table = pa.ipc.open_file(file["content"]).read_all()
+            table.validate(full=True)
+            header = table.column_names
+            batches.extend(_typed_batches(file, table, columns))
+        else:
+            header, records = _header_and_records(file, rules)
+            batches.extend(_text_batches(file, header, records, columns, rules))
     except Exception as error:
         # Damaged bytes surface as many unrelated errors from the zip, XML, text and Arrow readers.
-        return [receipt("failed", error=f"{type(error).__name__}: {error}")]
-    return [*batches, receipt("loaded", header=header, row_count=sum(map(len, batches)))]
+        status, problem = "partial", f"{type(error).__name__}: {error}"
+        if not (rules.keep_before_cut and isinstance(error, CutRecordError)):
+            return [receipt("failed", error=problem)]
+    return [*batches, receipt(status, header=header, row_count=sum(map(len, batches)), error=problem)]
 
 
-def _aligned_rows(file: dict, header: list[str], records: Records, columns: Mapping[str, str]) -> Iterator[dict]:
-    """Put each record's cells in declared order, and those of undeclared columns beside them by name."""
+def _header_and_records(file: dict, rules: Rules) -> tuple[list[str], Records]:
+    is_csv = file["file_format"] == "csv"
+    records = csv_records(file["content"]) if is_csv else workbook_records(file["content"], rules.mark_kinds)
+    mark = int(rules.mark_kinds and not is_csv)
+    return ["" if name is None else str(name)[mark:] for name in next(records, (0, []))[1]], records
+
+
+def _positions(header: Sequence[str]) -> dict[str, int]:
+    """Where each column name first stands, without regard to case and outer spaces."""
     positions: dict[str, int] = {}
     for position, name in enumerate(header):
         positions.setdefault(name.strip(" ").lower(), position)
-    wanted = [(positions.get(name), kind == "boolean") for name, kind in columns.items()]
-    others = [(name, position) for name, position in positions.items() if name and name not in columns]
-    has_booleans = file["file_format"] != "csv"
-    origin = {name: file[name] for name in ("file_id", "dataset", "file_format")}
-
-    def cell(values: Sequence, position: int | None, boolean: bool | None = None) -> str | bytes | None:
-        value = values[position] if position is not None and position < len(values) else None
-        if has_booleans and boolean is not None and isinstance(value, bool) != boolean:
-            return None
-        return value if value is None or isinstance(value, (str, bytes)) else str(value)
-
-    for number, values in records:
-        yield {
-            **origin,
-            "row_no": number,
-            "cells": [cell(values, position, boolean) for position, boolean in wanted],
-            "other_cells": [(name, cell(values, position)) for name, position in others],
-        }
-
-
-def _to_batch(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(DECODED)))
+    positions.pop("", None)
+    return positions
+
+
+def _text_batches(
+    file: dict, header: list[str], records: Records, columns: Mapping[str, str], rules: Rules
+) -> Iterator[pa.RecordBatch]:
+    """Put each record's cells in declared order, and those of undeclared columns beside them by name."""
+    positions = _positions(header)
+    strict_flags = file["file_format"] == "xlsx" and not rules.any_flags
+
+    def column(chunk: list[tuple[int, Sequence]], name: str) -> pa.Array:
+        position = positions.get(name)
+        values = [row[position] if position is not None and position < len(row) else None for _, row in chunk]
+        if strict_flags and name in columns:
+            is_flag = columns[name] == "boolean"
+            values = [value if isinstance(value, bool) == is_flag else None for value in values]
+        return pa.array([str(value) if isinstance(value, bool) else value for value in values], pa.binary())
+
+    for chunk in _chunks(records):
+        cells = {name: column(chunk, name) for name in {**columns, **positions}}
+        yield _row_batch(file, [number for number, _ in chunk], columns, cells, {})
+
+
+def _chunks(records: Records) -> Iterator[list[tuple[int, Sequence]]]:
+    """Bounded lists of records. The whole records before a cut come out before the error does."""
+    chunk = []
+    try:
+        for record in records:
+            chunk.append(record)
+            if len(chunk) == ROWS_PER_BATCH:
+                yield chunk
+                chunk = []
+    except CutRecordError:
+        yield chunk
+        raise
+    yield chunk
+
+
+def _typed_batches(file: dict, table: pa.Table, columns: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`_text_batches`, but a column that casts to its declared type without loss is never text."""
+    first_row = 1
+    for batch in table.to_batches(ROWS_PER_BATCH):
+        found = {name: _plain(batch.column(position)) for name, position in _positions(table.column_names).items()}
+        typed = {name: cast for name in found if (cast := _lossless(found[name], columns.get(name))) is not None}
+        cells = {name: _as_bytes(values) for name, values in found.items() if name not in typed}
+        yield _row_batch(file, np.arange(first_row, first_row + len(batch)), columns, cells, typed)
+        first_row += len(batch)
+
+
+def _plain(values: pa.Array) -> pa.Array:
+    """Decode categories. A time with a zone becomes the time in UTC, and any time is cut to microseconds."""
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    return values.cast(pa.timestamp("us"), safe=False) if pa.types.is_timestamp(values.type) else values
+
+
+def _lossless(values: pa.Array, declared: str | None) -> pa.Array | None:
+    if declared not in TYPED_LISTS:
+        return None
+    wanted = TYPED_LISTS[declared][1]
+    families = pa.types.is_temporal, pa.types.is_boolean, pa.types.is_primitive
+    if any(family(values.type) != family(wanted) for family in families):
+        return None
+    try:
+        return values.cast(wanted)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return None
+
+
+def _as_bytes(values: pa.Array) -> pa.Array:
+    if pa.types.is_nested(values.type):
+        return pa.array([None if value is None else str(value) for value in values.to_pylist()], pa.binary())
+    needs_spelling = pa.types.is_primitive(values.type) or pa.types.is_decimal(values.type)
+    return (values.cast(pa.string()) if needs_spelling else values).cast(pa.binary())
+
+
+def _row_batch(
+    file: dict,
+    numbers: Sequence[int],
+    columns: Mapping[str, str],
+    cells: Mapping[str, pa.Array],
+    typed: Mapping[str, pa.Array],
+) -> pa.RecordBatch:
+    size = len(numbers)
+
+    def lists(names: Sequence[str], arrays: Mapping[str, pa.Array], kind: pa.DataType) -> pa.ListArray:
+        stacked = pa.chunked_array([arrays.get(name, pa.nulls(size, kind)) for name in names], kind).combine_chunks()
+        by_row = np.arange(size * len(names)).reshape(len(names), size).T.ravel()
+        return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * len(names), stacked.take(by_row))
+
+    others = [name for name in cells if name not in columns]
+    other_names, other_cells = pa.array(others * size, pa.string()), lists(others, cells, pa.binary())
+    filled = {
+        "row_no": pa.array(numbers, pa.int32()),
+        "cells": lists(list(columns), cells, pa.binary()),
+        "other_cells": pa.MapArray.from_arrays(other_cells.offsets, other_names, other_cells.values),
+    }
+    filled |= {name: pa.array([file[name]] * size, DECODED.field(name).type) for name in DECODED.names[:3]}
+    if typed:
+        for declared, (field, kind) in TYPED_LISTS.items():
+            filled[field] = lists([name for name in columns if columns[name] == declared], typed, kind)
+    return pa.record_batch([filled.get(field.name, pa.nulls(size, field.type)) for field in DECODED], schema=DECODED)

@@ -7,21 +7,23 @@ A file that cannot be read gets a receipt with the error and no rows, and affect
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from custodymart.functions import named
-from custodymart.operators.relational import spread
+from custodymart import filesystem
+from custodymart.functions import ColumnOrName, named
+from custodymart.operators.relational import spread, stack
 from custodymart.session import scratch_folder
 from custodymart.sources import decoders
-from custodymart.sources.cells import with_types
-from custodymart.sources.schemas import SCHEMAS
+from custodymart.sources.cells import MISSING_TOKENS, with_types
+from custodymart.sources.schemas import SCHEMAS, Schema
 
 # The decoders travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
@@ -36,33 +38,61 @@ class DecodedFiles:
     """The rows and receipts of a set of files. The column ``target`` says where each row belongs."""
 
     decoded: DataFrame
+    schemas: Mapping[str, Schema]
 
     def staged(self) -> DecodedFiles:
         """Decode now and keep the result, so that using it several times reads each file only once."""
         spark = self.decoded.sparkSession
         folder = scratch_folder(spark)
         self.decoded.write.partitionBy("target").parquet(folder)
-        return DecodedFiles(spark.read.schema(self.decoded.schema).parquet(folder))
+        return replace(self, decoded=spark.read.schema(self.decoded.schema).parquet(folder))
+
+    def of_files(self, file_ids: DataFrame) -> DecodedFiles:
+        """Only the rows and receipts of the given files."""
+        return replace(self, decoded=self.decoded.join(file_ids, "file_id", "left_semi"))
 
     def receipts(self) -> DataFrame:
-        """One row per file: ``loaded`` with header and row count, or ``missing`` or ``failed`` with an error."""
-        return self._rows_for(RECEIPTS).drop("row_no", "cells", "other_cells", "target")
+        """One row per file: ``loaded`` with header and row count, or another status with an error."""
+        typed_lists = (name for name, _ in decoders.TYPED_LISTS.values())
+        return self._rows_for(RECEIPTS).drop("row_no", "cells", "other_cells", *typed_lists, "target")
+
+    def problem(self) -> str | None:
+        """A sentence on the files that could not be read to their end, if there are any."""
+        unreadable = self.receipts().where(F.col("status") != "loaded")
+        count, example = unreadable.agg(F.count("*"), F.min(F.concat_ws(": ", "file_name", "error"))).first()
+        return f"{count} unreadable file(s), such as {example}" if count else None
 
     def text_rows(self, dataset: str) -> DataFrame:
         """``file_id``, ``row_no`` and the dataset's declared columns as text, exactly as written."""
-        names = SCHEMAS[dataset].columns
+        names = self.schemas[dataset].columns
         cells = (F.col("cells")[index].cast("string").alias(name) for index, name in enumerate(names))
         return self._rows_for(dataset).select(*ORIGIN, *cells)
 
-    def typed_rows(self, dataset: str, other_columns: Iterable[str] = (), origin: Iterable[str] = ORIGIN) -> DataFrame:
+    def typed_rows(
+        self, dataset: str, other_columns: Iterable[str] = (), origin: Iterable[ColumnOrName] = ORIGIN
+    ) -> DataFrame:
         """The ``origin`` columns, the declared columns with their types, and ``other_columns`` as text."""
-        declared = SCHEMAS[dataset].columns
+        declared = self.schemas[dataset].columns
         cells = {name: F.col("cells")[index] for index, name in enumerate(declared)}
         cells |= {name: F.col("other_cells")[name] for name in other_columns}
         kinds = {name: declared.get(name, "string") for name in cells if declared.get(name) != "binary"}
         texts = {name: cell.cast("string") if name in kinds else cell for name, cell in cells.items()}
-        rows = self._rows_for(dataset).select(*origin, F.col("file_format").alias("_format"), *named(texts))
-        return with_types(rows, kinds, F.col("_format")).drop("_format")
+        source = F.struct("file_format", *(name for name, _ in decoders.TYPED_LISTS.values())).alias("_source")
+        rows = self._rows_for(dataset).select(*origin, source, *named(texts))
+        arrived_typed = {
+            name: F.coalesce(F.col("_source")[values][index], F.col(f"`{name}`"))
+            for kind, (values, _) in decoders.TYPED_LISTS.items()
+            for index, name in enumerate(name for name in declared if declared[name] == kind)
+        }
+        return with_types(rows, kinds, F.col("_source.file_format")).withColumns(arrived_typed).drop("_source")
+
+    def unfit_cells(self, dataset: str) -> dict[str, int]:
+        """For each declared column that has any, how many cells hold a value that its type cannot."""
+        names = self.schemas[dataset].columns
+        written = (~F.col("_cells")[index].cast("string").isin(*MISSING_TOKENS) for index in range(len(names)))
+        rows = self.typed_rows(dataset, origin=[F.col("cells").alias("_cells")])
+        counts = rows.agg(*(F.count_if(cell & F.isnull(f"`{name}`")) for name, cell in zip(names, written))).first()
+        return {name: count for name, count in zip(names, counts) if count}
 
     def undeclared_rows(self) -> DataFrame:
         """The rows of datasets that have no schema yet, as maps from column name to the cell's bytes."""
@@ -72,20 +102,29 @@ class DecodedFiles:
         return self.decoded.where(F.col("target") == target)
 
 
-def decode_files(files: DataFrame) -> DecodedFiles:
-    """Decode every file by its format. Columns are found by header name, in any order and case."""
-    declared = {dataset: schema.columns for dataset, schema in SCHEMAS.items()}
-    decoded = spread(files.select(*SCHEMAS["landed_files"].columns)).mapInArrow(
-        partial(decoders.decode_batches, declared=declared),
+def decode_files(
+    files: DataFrame,
+    schemas: Mapping[str, Schema] = SCHEMAS,
+    rules: decoders.Rules = decoders.Rules(),
+    in_place: bool = False,
+) -> DecodedFiles:
+    """Decode every file by its format. Columns are found by header name, in any order and case.
+
+    A small input is first shared out among the cores, unless it is to be decoded ``in_place``.
+    """
+    declared = {dataset: schema.columns for dataset, schema in schemas.items()}
+    files = files.select(*SCHEMAS["landed_files"].columns)
+    decoded = (files if in_place else spread(files)).mapInArrow(
+        partial(decoders.decode_batches, declared=declared, rules=rules),
         from_arrow_schema(decoders.DECODED, prefer_timestamp_ntz=True),
     )
-    target = F.when(F.isnotnull("status"), RECEIPTS).otherwise(table_of_dataset())
-    return DecodedFiles(decoded.withColumn("target", target))
+    target = F.when(F.isnotnull("status"), RECEIPTS).otherwise(table_of_dataset(schemas))
+    return DecodedFiles(decoded.withColumn("target", target), schemas)
 
 
-def table_of_dataset() -> Column:
+def table_of_dataset(schemas: Mapping[str, Schema] = SCHEMAS) -> Column:
     """The table that takes a dataset's rows. Only declared names ever become folder names."""
-    return F.when(F.col("dataset").isin(*SCHEMAS), F.col("dataset")).otherwise(UNDECLARED)
+    return F.when(F.col("dataset").isin(list(schemas)), F.col("dataset")).otherwise(UNDECLARED)
 
 
 def files_of(landed: DataFrame, dataset: str, file_format: str) -> DataFrame:
@@ -94,12 +133,14 @@ def files_of(landed: DataFrame, dataset: str, file_format: str) -> DataFrame:
 
 
 def folder_of_files(spark: SparkSession, path: str, dataset: str, file_format: str) -> DataFrame:
-    """The files under ``path`` with the format's extension, one per row. Ids are hashes of their paths.
-
-    Spark does not list files of zero bytes, so those get no receipt.
-    """
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
-    return files.select(
+    """The file ``path``, or those under it with the format's extension in any case. Ids are hashes of their paths."""
+    extension = "".join(f"[{letter}{letter.upper()}]" for letter in file_format)
+    names = f"*.{extension}" if filesystem.is_folder(spark, path) else "*"
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    # Spark lists files of zero bytes, but its scan gives no row for them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.join(files.select(F.input_file_name().alias("path")), "path", "left_anti")
+    return stack([files, empty.withColumn("content", F.lit(b""))]).select(
         F.xxhash64("path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("path").alias("file_name"),

@@ -15,10 +15,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Schema:
-    """Column names with their Spark types. A source must have the ``required`` ones and may have more."""
+    """Column names with their Spark types. A source must have the ``required`` ones and may have more.
+
+    ``multi_line`` says that its CSV files are expected to have line breaks inside quoted fields.
+    """
 
     columns: dict[str, str]
     required: tuple[str, ...] = ()
+    multi_line: bool = False
 
     @property
     def ddl(self) -> str:
@@ -125,6 +129,7 @@ SCHEMAS = {
             "source": "string",
         },
         required=("holdroom_detention_facility_code", "address", "address_city", "address_state", "address_zip"),
+        multi_line=True,
     ),
     "holdroom_office_xwalk": Schema(
         {"holdroom_detention_facility_code": "string", "office_id": "string"},

@@ -1,8 +1,10 @@
-"""Read a named source table from an input folder, in whichever format it was delivered."""
+"""Read a named source table, in whichever format it was delivered. A reader fails or warns before it loses a row."""
 
 from __future__ import annotations
 
-from functools import partial
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,63 +12,110 @@ from pyspark.sql import functions as F
 from custodymart import filesystem
 from custodymart.session import in_parallel
 from custodymart.sources.cells import with_types
+from custodymart.sources.decoders import Rules
 from custodymart.sources.files import decode_files, folder_of_files
-from custodymart.sources.schemas import SCHEMAS, SchemaError
+from custodymart.sources.schemas import SCHEMAS, Schema, SchemaError
+
+log = logging.getLogger(__name__)
+
+FORMATS = ("parquet", "csv", "xlsx", "feather")
 
 # The most columns that a worksheet can have.
 MAX_COLUMNS = 16_384
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, ``.csv``, ``.xlsx`` or ``.feather``, a file or a folder, and check its columns.
+@dataclass(frozen=True)
+class Location:
+    """A file or a folder of files, and how to read it.
 
-    Columns beyond the declared ones are kept.
+    ``columns`` declares the Spark types of further columns. ``multi_line`` says whether CSV records may span
+    lines, if not as the source's schema expects. With ``skip_unreadable``, a damaged workbook or Feather file
+    is reported and left out instead of failing the table.
     """
-    for extension, scan in SCANS.items():
-        path = f"{data_dir}/{name}.{extension}"
-        if filesystem.exists(spark, path):
-            return SCHEMAS[name].check(scan(spark, path, name), path)
+
+    path: str
+    format: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool | None = None
+    skip_unreadable: bool = False
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The location of ``<name>.parquet``, ``.csv``, ``.xlsx`` or ``.feather`` in ``data_dir``."""
+    for extension in FORMATS:
+        if filesystem.exists(spark, path := f"{data_dir}/{name}.{extension}"):
+            return Location(path, extension)
     raise FileNotFoundError(f"{data_dir} has no source table {name}")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the source table ``name`` from an input folder."""
+    return read_source(spark, name, find_table(spark, data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several source tables, in the order named."""
     return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
-def parquet_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet, which brings its own types and so has no use for the declared ones."""
-    return spark.read.parquet(path)
+def read_source(spark: SparkSession, name: str, location: Location) -> DataFrame:
+    """Read the source ``name`` from anywhere, and check its columns. Those beyond the declared ones are kept."""
+    more = {column.strip().lower(): kind.lower() for column, kind in location.columns.items()}
+    schema = replace(SCHEMAS[name], columns=SCHEMAS[name].columns | more)
+    if location.format == "parquet":
+        rows = spark.read.parquet(location.path)
+    elif location.format == "csv":
+        multi_line = schema.multi_line if location.multi_line is None else location.multi_line
+        rows = csv_scan(spark, location.path, schema, multi_line)
+    elif location.format in FORMATS:
+        rows = whole_file_scan(spark, location, name, schema)
+    else:
+        raise SchemaError(f"{location.path}: the format {location.format!r} is not one of {', '.join(FORMATS)}")
+    return schema.check(rows, location.path)
 
 
-def csv_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
     """Read CSV files of any size that share one header, with Spark's own reader.
 
-    Quoted commas, newlines and doubled quotes are honoured and nothing is trimmed. A file with another
-    header fails the read instead of shifting values into the wrong columns.
+    Quoted commas and doubled quotes are honoured and nothing is trimmed. A record is a line, so that one file is
+    shared among many tasks; with ``multi_line`` it may span lines, and each file is one task. Another header, a
+    record with too few or too many fields, or a quote that would swallow later records fails the read.
     """
-    # Spark can share one file among many tasks only if no record spans lines, so find out first.
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    fields = spark.read.csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"', enforceSchema=False)
-    kinds = {column: SCHEMAS[name].columns.get(column, "string") for column in map(str.lower, fields.columns)}
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    if multi_line:
+        _require_closed_quotes(spark, path)
+        strict["unescapedQuoteHandling"] = "RAISE_ERROR"
+    fields = spark.read.options(**strict).csv(path, header=True, multiLine=multi_line, escape='"')
+    kinds = {column: schema.columns.get(column, "string") for column in map(str.lower, fields.columns)}
     return with_types(fields.toDF(*kinds), kinds, F.lit("csv"))
 
 
-def _whole_file_scan(spark: SparkSession, path: str, name: str, file_format: str) -> DataFrame:
-    """Read files that Spark cannot split, one per task. All must be readable, or the table would be partial."""
-    decoded = decode_files(folder_of_files(spark, path, name, file_format)).staged()
-    if unreadable := decoded.receipts().where(F.col("status") != "loaded").first():
-        raise OSError(f"{unreadable.file_name}: {unreadable.error}")
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """Spark takes the end of a file for the end of a quoted field, however many records that field swallowed."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := per_file.where(F.col("quotes").bitwiseAND(1) == 1).first():
+        raise OSError(f"{unclosed.file_path}: a quote is never closed")
+
+
+def whole_file_scan(spark: SparkSession, location: Location, name: str, schema: Schema) -> DataFrame:
+    """Read workbooks or Feather files, which Spark cannot split, one per task.
+
+    A flag may be a boolean, 0 or 1, or text such as TRUE. A time with a zone is read as the time in UTC. Cells
+    that do not fit their column's type become null, and are counted in a warning.
+    """
+    files = folder_of_files(spark, location.path, name, location.format)
+    decoded = decode_files(files, {name: schema}, Rules(any_flags=True), in_place=True).staged()
+    if problem := decoded.problem():
+        if not location.skip_unreadable:
+            raise OSError(f"{location.path} has {problem}")
+        log.warning("%s: skipped %s", location.path, problem)
+    if unfit := decoded.unfit_cells(name):
+        log.warning("%s: cells that do not fit their column's type were read as null: %s", location.path, unfit)
 
     headings = decoded.receipts().select(F.explode("header").alias("name")).select(F.lower(F.trim("name")))
     found = {heading for (heading,) in headings.distinct().take(MAX_COLUMNS + 1)}
     if len(found) > MAX_COLUMNS:
-        raise SchemaError(f"{path}: the files do not share a header")
-    declared = SCHEMAS[name].columns.keys()
+        raise SchemaError(f"{location.path}: the files do not share a header")
+    declared = schema.columns.keys()
     return decoded.typed_rows(name, sorted(found - declared - {""}), origin=()).drop(*(declared - found))
-
-
-workbook_scan = partial(_whole_file_scan, file_format="xlsx")
-feather_scan = partial(_whole_file_scan, file_format="feather")
-
-SCANS = {"parquet": parquet_scan, "csv": csv_scan, "xlsx": workbook_scan, "feather": feather_scan}

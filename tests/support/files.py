@@ -22,7 +22,10 @@ class RawCell(str):
 
 
 def workbook(*rows: list, sheet_ending: str = "</sheetData></worksheet>") -> bytes:
-    """An XLSX file whose first tab holds ``rows``. A decoy second tab is stored as ``sheet1.xml``."""
+    """An XLSX file whose first tab holds ``rows``. A decoy second tab is stored as ``sheet1.xml``.
+
+    Its cell styles are 1 for a built-in time format, 2 for a date format of its own, and 3 for "2 days".
+    """
     shared: list[str] = []
 
     def cell(label: str, value: object) -> str:
@@ -45,9 +48,13 @@ def workbook(*rows: list, sheet_ending: str = "</sheetData></worksheet>") -> byt
         "xl/_rels/workbook.xml.rels": "<Relationships>"
         f'<Relationship Id="a" Type="{RELATIONS}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="b" Type="{RELATIONS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+        f'<Relationship Id="d" Type="{RELATIONS}/styles" Target="styles.xml"/>'
         f'<Relationship Id="c" Type="{RELATIONS}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
         "xl/worksheets/sheet2.xml": sheet + sheet_ending,
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="DD/MM/YYYY"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+        '<xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
     }
     content = io.BytesIO()

@@ -3,20 +3,20 @@
 import random
 from codecs import BOM_UTF8
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from math import nan
 
 import pyarrow as pa
 import pytest
 
 from custodymart.plans.geography.jobs import research_address_review
-from custodymart.plans.ingest import jobs
+from custodymart.plans.ingest import inference, jobs
 from custodymart.plans.quality.jobs import stay_reconciliation
 from custodymart.session import settings
 from custodymart.sources.decoders import decode_batches
 from custodymart.sources.schemas import SCHEMAS, SchemaError
 from custodymart.sources.store import open_folder
-from custodymart.sources.tables import read_table
+from custodymart.sources.tables import Location, read_source, read_table
 from tests.support.compare import assert_same_rows, source_rows
 from tests.support.files import RawCell, feather_file, landed, read_whole, workbook
 from tests.support.spark import stint, write_tables
@@ -121,23 +121,113 @@ def test_a_source_table_reads_the_same_from_every_format(spark, tmp_path):
         "feather": feather_file(dict(zip(header, map(list, zip(*expected))))),
     }
     for extension, content in contents.items():
-        (tmp_path / extension).mkdir()
-        (tmp_path / extension / f"facility_population.{extension}").write_bytes(content)
-        population = read_table(spark, str(tmp_path / extension), "facility_population")
+        (file := tmp_path / f"any name.{extension}").write_bytes(content)
+        population = read_source(spark, "facility_population", Location(str(file), extension, multi_line=True))
         assert population.columns == [name.lower() for name in header]
         assert_same_rows(population, expected)
 
 
 def test_one_large_csv_file_is_shared_among_tasks_unless_records_span_lines(spark, tmp_path):
     for name, description, splittable in (("flat", '"a, ""b"""', True), ("wrapped", '"a\nb"', False)):
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "offense_codes.csv").write_text("code,description\r\n" + f"0101,{description}\r\n" * 5_000)
+        (file := tmp_path / name).write_text("code,description\r\n" + f"0101,{description}\r\n" * 5_000)
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-            codes = read_table(spark, str(tmp_path / name), "offense_codes")
+            codes = read_source(spark, "offense_codes", Location(str(file), "csv", multi_line=not splittable))
             assert (codes.rdd.getNumPartitions() > 1) == splittable
             assert_same_rows(codes, [("0101", description[1:-1].replace('""', '"'))] * 5_000)
 
 
+@pytest.mark.parametrize(
+    ("faulty", "multi_line"),
+    [('"2,cut\n', False), ('"2,cut\n', True), ('2,"cut\n', True), ('2,"cut\n3,"cut\n', True), ("2,too,many\n", False)],
+)
+def test_a_malformed_csv_record_fails_the_read_instead_of_losing_rows(spark, tmp_path, faulty, multi_line):
+    (file := tmp_path / "codes.csv").write_text("code,description\n1,fine\n" + faulty + "4,fine\n" * 1000)
+    with pytest.raises(Exception, match="never closed|FAILED_READ_FILE|MALFORMED"):
+        read_source(spark, "offense_codes", Location(str(file), "csv", multi_line=multi_line)).select("code").collect()
+
+
+def test_an_unclosed_quote_ends_with_its_line_where_records_are_lines(spark, tmp_path):
+    (tmp_path / "offense_codes.csv").write_text('code,description\n1,"cut\n' + "2,fine\n" * 1000)
+    assert_same_rows(read_table(spark, str(tmp_path), "offense_codes"), [("1", "cut")] + [("2", "fine")] * 1000)
+
+
+def test_the_whole_records_before_a_cut_are_kept_and_the_cut_is_reported(spark, tmp_path, caplog):
+    files = [landed(1, "holdroom_research", "csv", b'reason\nfirst\nsecond\n"cut o')]
+    findings = jobs.research_csv_ingest(spark, write_tables(tmp_path, landed_files=files))
+    assert_same_rows(findings.select("record_no", "reason"), [(1, "first"), (2, "second")])
+    assert "1.csv" in caplog.text and "record 3" in caplog.text
+
+
+def test_feather_values_keep_their_types_and_zoned_times_become_utc(strained, tmp_path):
+    noon = datetime(2025, 1, 1, 12, 0, 0, 5)
+    columns = {
+        "stay_id": pa.array(["a", "b"]).dictionary_encode(),
+        "stay_book_in_date_time": pa.array([noon.replace(tzinfo=UTC), None], pa.timestamp("ns", "UTC")),
+        "stay_book_out_date_time": pa.array([None, noon.replace(tzinfo=UTC)], pa.timestamp("us", "-05:00")),
+        "birth_year": [1990.0, 1990.5],
+        "initial_bond_amount": [1500, None],
+        "likely_duplicate": [0, 1],
+    }
+    (tmp_path / "detention_stays.feather").write_bytes(feather_file(columns))
+    stays = read_table(strained, str(tmp_path), "detention_stays")
+    assert_same_rows(stays, [("a", noon, None, 1990, 1500.0, False), ("b", None, noon, None, None, True)])
+
+
+def test_a_source_workbook_may_write_flags_as_numbers_or_text_and_unfit_cells_are_reported(spark, tmp_path, caplog):
+    flags = [[0], [1], [False], ["TRUE"], ["NA"], ["perhaps"]]
+    (tmp_path / "detention_stays.xlsx").write_bytes(workbook(["likely_duplicate"], *flags))
+    stays = read_table(spark, str(tmp_path), "detention_stays")
+    assert_same_rows(stays, [(False,), (True,), (False,), (True,), (None,), (None,)])
+    assert "{'likely_duplicate': 1}" in caplog.text
+
+
+def test_a_folder_gives_a_receipt_for_every_file_whatever_its_size_or_case(spark, tmp_path, caplog):
+    (folder := tmp_path / "new files").mkdir()
+    for name, content in {"a 100%.xlsx": STAYS, "b.xlsx": b"", "c.XLSX": STAYS}.items():
+        (folder / name).write_bytes(content)
+    assert jobs.stay_workbook_ingest(spark, "", str(tmp_path), str(folder)).count() == 2 * len(STAY_ROWS)
+    receipts = open_folder(spark, str(tmp_path), "raw_detention_stays").current().read("file_receipts")
+    assert sorted(receipt.status for receipt in receipts.collect()) == ["failed", "loaded", "loaded"]
+
+    with pytest.raises(OSError, match="b.xlsx: the file is empty"):
+        read_source(spark, "detention_stays", Location(str(folder), "xlsx"))
+    readable = read_source(spark, "detention_stays", Location(str(folder), "xlsx", skip_unreadable=True))
+    assert readable.count() == 2 * len(STAY_ROWS) and "skipped 1 unreadable" in caplog.text
+
+
+def test_undeclared_columns_take_the_type_of_most_of_their_cells(spark, tmp_path):
+    def styled(style: int, number: float) -> RawCell:
+        return RawCell(f's="{style}"><v>{number}</v>')
+
+    content = workbook(
+        ["Seen.on", "days", "share", "flag", "tie", "blank", "zip"],
+        [styled(1, 45658.5), styled(3, 2), 0.5, True, styled(1, 45658), "NA", 979],
+        [styled(2, 45659), 1e3, 2, False, "x", RawCell('t="e"><v>#N/A</v>'), 802],
+        ["soon", "7", None, "NULL"],
+    )
+    files = [landed(1, "../visits", "xlsx", content), landed(2, "other", "xlsx", b"<html>")]
+    out, noon, midnight = str(tmp_path / "out"), datetime(2025, 1, 1, 12), datetime(2025, 1, 2)
+    declared = {"../visits": {"zip": "string"}}
+    assert_same_rows(
+        jobs.workbook_type_inference(spark, write_tables(tmp_path, landed_files=files), out, None, declared),
+        [
+            ("../visits", "seen.on", "timestamp_ntz", 2, 1, None, None, noon, midnight),
+            ("../visits", "days", "bigint", 2, 1, 2.0, 1000.0, None, None),
+            ("../visits", "share", "double", 2, 0, 0.5, 2.0, None, None),
+            ("../visits", "flag", "boolean", 2, 0, None, None, None, None),
+            ("../visits", "tie", "string", 1, 1, None, None, None, None),
+            ("../visits", "blank", "string", 0, 0, None, None, None, None),
+            ("../visits", "zip", "bigint", 2, 0, 802.0, 979.0, None, None),
+        ],
+    )
+    stored = open_folder(spark, out, "typed_workbooks").current()
+    assert_same_rows(
+        stored.read(inference.table_name("../visits")).select("`seen.on`", "days", "flag", "tie", "zip"),
+        [(noon, 2, True, "2025-01-01 00:00:00", "979"), (midnight, 1000, False, "x", "802"), (None, 7, None, None, None)],
+    )
+    assert_same_rows(stored.read(inference.QUARANTINE), [("../visits", 1, 4, "seen.on", "soon")])
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT 'five' AS n_detained").write.parquet(str(tmp_path / "facility_population.parquet"))
     with pytest.raises(SchemaError, match="detention_facility_code is missing; n_detained is string, not bigint"):
