@@ -149,9 +149,8 @@ def _join(read: DataFrame, templates: Sequence[Template], threshold: float) -> D
         prefix = wanted[: len(wanted) - needed + 1]
         index += [(token, number, template.label, template.family, wanted, needed) for token in prefix]
     fewest_needed = min(needed for *_, needed in index)
-    prefixes = literal_table(
-        read.sparkSession, index, "token long, template int, label string, family string, wanted array<long>, needed int"
-    )
+    entry = "token long, template int, label string, family string, wanted array<long>, needed int"
+    prefixes = literal_table(read.sparkSession, index, entry)
 
     tokens = F.sort_array(F.transform("words", lambda word: -F.array_position(F.lit(commonest_first), word)))
     blocks = blocks.where(F.size("words") >= fewest_needed).select("doc", "block", tokens.alias("tokens"))

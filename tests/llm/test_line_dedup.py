@@ -48,7 +48,7 @@ def test_matches_brute_force(strained, min_chars):
     rng = random.Random(min_chars)
     pool = ["a", "b", "c", "dd", " a\r", "", "  ", "eeee", "a longer line"]
     texts = [
-        "\n".join(rng.choice(pool) if rng.random() < 0.93 else f"only {rng.random()}" for _ in range(rng.randint(1, 16)))
+        "\n".join(rng.choice(pool) if rng.random() < 0.93 else str(rng.random()) for _ in range(rng.randint(1, 16)))
         for _ in range(60)
     ]
     result = dedup_lines(documents(strained, enumerate(texts)), min_chars)

@@ -20,7 +20,8 @@ def test_the_classifier_names_held_out_texts_and_splits_mixed_ones(spark):
     assert classifier.domains == DOMAINS
 
     texts = [prose(rng, 80, letters[domain]) for domain in DOMAINS * 10]
-    *pure, mixed = with_memberships(documents(spark, enumerate([*texts, f"{texts[0]}\n{texts[2]}"])), classifier).collect()
+    texts.append(f"{texts[0]}\n{texts[2]}")
+    *pure, mixed = with_memberships(documents(spark, enumerate(texts)), classifier).collect()
     assert all(row.tokens == 80 and row.posteriors[row.doc_id % 3] > 0.9 for row in pure)
     assert mixed.tokens == 160 and mixed.posteriors[1] < 0.15 < min(mixed.posteriors[::2])
 

@@ -15,7 +15,7 @@ from custodymart.llm.packing import SumOfSquaresPacker, pack_documents, pieces_o
 from custodymart.llm.tokenizing import TOKEN, Encoder, read_tokenizer
 from tests.llm.support import documents, prose, with_clashing_columns
 
-AWKWARD = ["a", "Z", "é", "語", "🙂", "9", " ", "  ", "\n", "\t", "\xa0", " ", ".", ",", "'s", "'", "<|endoftext|>"]
+AWKWARD = ["a", "Z", "é", "語", "🙂", "9", " ", "  ", "\n", "\t", "\xa0", "\u2003", ".", ",", "'s", "'", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
