@@ -9,7 +9,8 @@ from custodymart.operators.relational import drop_columns, tagged_union
 from custodymart.plans.directory import changes, listings
 from custodymart.plans.directory.geocoding import Resolver, gazetteer_resolver, geocode_incrementally
 from custodymart.plans.directory.publishing import SNAPSHOT, publish_directory
-from custodymart.sources.export import flat_export
+from custodymart.session import output_folder
+from custodymart.sources.export import replace_export
 from custodymart.sources.store import open_folder
 from custodymart.sources.tables import read_table, read_tables
 
@@ -68,8 +69,8 @@ def office_directory_rerun(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def office_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the published offices as Parquet, CSV and JSON lines, and return what reads back from each."""
-    with open_folder(spark, out_dir, "office_export").publishing() as version:
-        return tagged_union(flat_export(read_table(spark, data_dir, "offices"), version), "export_format")
+    exports = replace_export(read_table(spark, data_dir, "offices"), f"{output_folder(spark, out_dir)}/office_export")
+    return tagged_union(exports, "export_format")
 
 
 def office_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from custodymart import filesystem
 from custodymart.operators.relational import drop_columns
 from custodymart.session import in_parallel
 from custodymart.sources.store import Version
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
+EXPORT_MARKER = "_EXPORTED"
 
 # RFC 4180 quoting and no trimming. A null is written as nothing, and the empty string as "".
 CSV_DIALECT = {
@@ -39,6 +41,29 @@ def flat_export(rows: DataFrame, version: Version, formats: Sequence[str] = EXPO
     return dict(zip(formats, in_parallel(rows.sparkSession, export, formats)))
 
 
+def replace_export(rows: DataFrame, folder: str, formats: Sequence[str] = EXPORT_FORMATS) -> dict[str, DataFrame]:
+    """Export to ``<folder>/<format>``, where any tool finds each row once, and read each format back.
+
+    The new export takes the earlier one's place only when it is whole in all formats. The earlier one is kept
+    under ``<folder>/_replaced``. A folder that this function did not write is never touched.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    earlier = [name for name in formats if filesystem.exists(spark, f"{folder}/{name}")]
+    for name in earlier:
+        if not filesystem.exists(spark, f"{folder}/{name}/{EXPORT_MARKER}"):
+            raise FileExistsError(f"{folder}/{name} is not an earlier export")
+
+    draft, archive = Version(spark, f"{folder}/_drafts/{run}", 0), f"{folder}/_replaced/{run}"
+    written = flat_export(rows, draft, formats)
+    for name in formats:
+        filesystem.touch(spark, f"{draft.path}/{name}/{EXPORT_MARKER}")
+        if name in earlier:
+            filesystem.make_folder(spark, archive)
+            filesystem.move(spark, f"{folder}/{name}", f"{archive}/{name}")
+        filesystem.move(spark, f"{draft.path}/{name}", f"{folder}/{name}")
+    return {name: read_export(Version(spark, folder, 0), name, written[name].schema) for name in formats}
+
+
 def read_export(version: Version, file_format: str, schema: StructType) -> DataFrame:
     """Read one format of an export. A record that does not fit ``schema`` fails the read."""
     options = {"mode": "FAILFAST"}

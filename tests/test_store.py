@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from custodymart import session
 from custodymart.session import checkpointed, shared_folder
-from custodymart.sources.export import flat_export, read_export
+from custodymart.sources.export import flat_export, read_export, replace_export
 from custodymart.sources.store import VersionedFolder, stored_table, table_overwrite
 from tests.support.compare import assert_same_rows
 
@@ -63,6 +63,22 @@ def test_exports_drop_geometry_and_keep_awkward_text(spark, tmp_path):
         assert_same_rows(read_export(folder.current(), file_format, flat.schema), flat)
 
 
+def test_after_two_exports_a_plain_reader_sees_each_row_once(spark, tmp_path):
+    for size in (5, 3):
+        replace_export(spark.range(size), str(tmp_path))
+    for file_format in ("parquet", "csv", "json"):
+        plain = spark.read.load(str(tmp_path / file_format), file_format, "id long", header=True)
+        assert_same_rows(plain, [(0,), (1,), (2,)])
+    [earlier] = tmp_path.glob("_replaced/*/parquet")
+    assert spark.read.parquet(str(earlier)).count() == 5
+
+
+def test_an_export_leaves_a_folder_that_it_did_not_write_alone(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    with pytest.raises(FileExistsError):
+        replace_export(spark.range(1), str(tmp_path))
+
+
 def test_checkpoints_lie_in_the_shared_folder(spark):
     files = checkpointed(spark.range(1)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
