@@ -1,6 +1,6 @@
 """Versioned output folders, so that readers never see half a write.
 
-Nothing is overwritten or deleted. Each run writes Parquet tables into a new folder and then adds one
+Nothing is overwritten. Each run writes Parquet tables into a new folder and then adds one
 marker file, which makes all of them current at once::
 
     <root>/v0000000006-1c9e44ab/fact_stints/part-...      superseded
@@ -27,7 +27,8 @@ from custodymart.session import in_parallel, output_folder
 
 PUBLISHED_MARKER = "_PUBLISHED"
 WRITTEN_MARKER = "_SUCCESS"
-COMPACTED_SUFFIX = "_so_far"
+# A table named <table>_since_<n> holds the rows that versions n and later, up to its own, added to <table>.
+SINCE = "_since_"
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,18 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def published(self) -> list[Version]:
-        """The published versions, oldest first. Repeated attempts at one number count once."""
-        names = filesystem.folders_holding(self.spark, f"{self.root}/v[0-9]*/{PUBLISHED_MARKER}")
-        by_number = {int(name[1:].partition("-")[0]): name for name in names}
-        return [Version(self.spark, f"{self.root}/{name}", number) for number, name in by_number.items()]
+    def published(self, number: int | None = None) -> list[Version]:
+        """The published versions, oldest first, or that with ``number``. Attempts at one number count once."""
+        pattern = "v[0-9]*" if number is None else f"v{number:010d}-*"
+        names = filesystem.folders_holding(self.spark, f"{self.root}/{pattern}/{PUBLISHED_MARKER}")
+        return list({version.number: version for version in map(self._version, names)}.values())
+
+    def begun(self) -> list[Version]:
+        """Every version that has a folder, whether published, running or abandoned; oldest first."""
+        return list(map(self._version, filesystem.names_matching(self.spark, f"{self.root}/v{'[0-9]' * 10}-*")))
+
+    def _version(self, name: str) -> Version:
+        return Version(self.spark, f"{self.root}/{name}", int(name[1:].partition("-")[0]))
 
     def current(self) -> Version:
         versions = self.published()
@@ -114,27 +122,33 @@ class VersionedFolder:
 
         With a ``schema``, a table that no version has yet is empty instead of an error.
         """
-        folders = []
-        for version in reversed(self.published()):
-            if before is not None and version.number >= before:
-                continue
-            if so_far := version.folder_of(table + COMPACTED_SUFFIX):
-                folders.append(so_far)
-                break
-            if added := version.folder_of(table):
-                folders.append(added)
-        if folders:
+        if before is None:
+            before = max((version.number for version in self.published()), default=-1) + 1
+        if folders := self._appended_folders(table, 0, before)[0]:
             return self.spark.read.load(folders, "parquet", schema)
         if schema is None:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         return empty_table(self.spark, schema)
 
-    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Store all rows appended so far, reduced by ``merge``, in one place where later reads can start."""
-        version = self.current()
-        if version.folder_of(table + COMPACTED_SUFFIX) is None:
-            rows = self.read_appended(table, before=version.number + 1)
-            version.write(table + COMPACTED_SUFFIX, merge(rows) if merge else rows)
+    def compact(
+        self, version: Version, table: str, merge: Callable[[DataFrame], DataFrame] | None = None, since: int = 0
+    ) -> None:
+        """Store in the published ``version`` all rows appended from number ``since`` on, reduced by ``merge``."""
+        folders, since = self._appended_folders(table, since, version.number + 1)
+        if len(folders) > 1:
+            rows = self.spark.read.parquet(*folders)
+            version.write(f"{table}{SINCE}{since}", merge(rows) if merge else rows)
+
+    def _appended_folders(self, table: str, since: int, before: int) -> tuple[list[str], int]:
+        """Walk back from ``before``, leaping over compacted versions. Gives the folders and where they start."""
+        folders = []
+        while before > since:
+            before -= 1
+            for version in self.published(before):
+                names = filesystem.folders_holding(self.spark, f"{version.path}/{table}{SINCE}*/{WRITTEN_MARKER}")
+                before = min([before, *(int(name.removeprefix(table + SINCE).partition(".")[0]) for name in names)])
+                folders.append(version.folder_of(f"{table}{SINCE}{before}" if names else table))
+        return [folder for folder in folders if folder], before
 
 
 @dataclass(frozen=True)

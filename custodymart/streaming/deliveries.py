@@ -25,8 +25,9 @@ LEDGER_SCHEMA = (
 class DeliveryFeed(Feed):
     """Appends each new delivery's rows to its dataset's table, and every file's outcome to a ledger.
 
-    The ledger is also the feed's memory. Repeats are recognised by digest and are not decoded again, and
-    a batch's rows and ledger entries are published together.
+    The ledger is also the feed's memory. Every file is decoded by the task that reads it, so its bytes are never
+    shuffled; repeats are recognised by digest, and their rows dropped. A batch's rows and ledger entries are
+    published together.
     """
 
     def store(self, batch: DataFrame, version: Version) -> None:
@@ -35,7 +36,7 @@ class DeliveryFeed(Feed):
         known = self.ledger(before=version.number).where(~F.col("repeat")).select(*DELIVERY, *OUTCOME)
 
         firsts = files.groupBy(DELIVERY).agg(F.min("file_id").alias("file_id")).join(known, DELIVERY, "left_anti")
-        decoded = decode_files(batch.join(checkpointed(firsts.select("file_id")), "file_id", "left_semi")).staged()
+        decoded = decode_files(batch, in_place=True).of_files(checkpointed(firsts.select("file_id"))).staged()
         write_datasets(decoded, version)
 
         fresh = decoded.receipts().join(files.select("file_id", "digest"), "file_id")

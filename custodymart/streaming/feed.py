@@ -54,6 +54,9 @@ class Feed:
     that is repeated after a failure takes the same number and counts once. Three steps are optional:
     ``per_batch`` turns a batch into the changes to store, ``merge`` reduces the changes of many batches to
     one row per key, and ``report`` turns those rows into the table that readers see.
+
+    Every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those again, and so on. The folders
+    that a read visits, and the times that a row is rewritten, thus grow with the logarithm of the batches.
     """
 
     stream: DataFrame
@@ -62,6 +65,7 @@ class Feed:
     merge: Callable[[DataFrame], DataFrame] | None = None
     report: Callable[[DataFrame], DataFrame] | None = None
     output_mode: str = "update"
+    fan_in: int = 8
 
     @property
     def log(self) -> VersionedFolder:
@@ -90,9 +94,9 @@ class Feed:
         return self.report(merged) if self.report else merged
 
     def compact(self) -> None:
-        """Merge the batches so far, to keep reading cheap. It is safe while the feed runs."""
+        """Merge all batches so far into one folder. It is safe while the feed runs."""
         if self.log.published():
-            self.log.compact(CHANGES, self.merge)
+            self.log.compact(self.log.current(), CHANGES, self.merge)
 
     def store(self, batch: DataFrame, version: Version) -> None:
         """Write one batch's changes into ``version``."""
@@ -105,6 +109,11 @@ class Feed:
     def _publish(self, batch: DataFrame, number: int) -> None:
         with temporary_scratch(batch.sparkSession), self.log.publishing(number) as version:
             self.store(batch, version)
+        span = 1
+        while self.fan_in > 1 and (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            self.log.compact(version, CHANGES, self.merge, since=number + 1 - span)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

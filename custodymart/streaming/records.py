@@ -95,23 +95,35 @@ def open_stint_feed(stints: DataFrame, folder: str) -> Feed:
 
 
 def arrest_booking_feed(
-    arrests: DataFrame, stints: DataFrame, folder: str, window_hours: int = 48, policy: Policy = STANDARD
+    arrests: DataFrame,
+    stints: DataFrame,
+    folder: str,
+    window_hours: int = 48,
+    policy: Policy = STANDARD,
+    salts: int = 3,
 ) -> Feed:
     """Each arrest paired with the person's hold-room book-ins within the window, whichever arrives first.
 
     Time is cut into slots at least as long as the window, and the slot is part of the join key. A person
     id with very many rows is therefore spread over many tasks, and its rows meet only their neighbours.
+    Within a slot, each side is salted by its id and repeated over the other's ``salts``, so a pair meets in
+    exactly one of their square of tasks. The number must stay the same for the life of a feed.
     """
 
     def slot(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / math.ceil(window_hours / 24))
 
+    def salted(rows: DataFrame, identifier: str, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.hash(identifier), F.lit(salts)))
+        return rows.withColumn(other, F.explode(F.lit(list(range(salts)))))
+
     arrests = distinct_arrivals(require_present(arrests, PERSON, ARRESTED_AT).select(ARREST, PERSON, ARRESTED_AT))
     arrests = arrests.withColumn("slot", F.explode(F.array(slot(ARRESTED_AT), slot(ARRESTED_AT) + 1)))
     bookings = unflagged(stints, STINT, PERSON, BOOK_IN).where(policy.is_hold_room())
     bookings = distinct_arrivals(bookings.select(PERSON, STINT, CODE, BOOK_IN)).withColumn("slot", slot(BOOK_IN))
     pairs = (
-        arrests.join(bookings, [PERSON, "slot"])
+        salted(arrests, ARREST, "arrest_salt", "stint_salt")
+        .join(salted(bookings, STINT, "stint_salt", "arrest_salt"), [PERSON, "slot", "arrest_salt", "stint_salt"])
         .where((F.col(BOOK_IN) - F.col(ARRESTED_AT)).between(hours(0), hours(window_hours)))
         .select(ARREST, STINT, CODE, BOOK_IN, elapsed(ARRESTED_AT, BOOK_IN, "hour").alias("hours_to_book_in"))
     )

@@ -2,11 +2,14 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from custodymart.session import settings
+from custodymart.sources.files import DecodedFiles
 from custodymart.sources.store import Version
 from custodymart.streaming import records
 from custodymart.streaming.arrivals import Inbox
@@ -92,6 +95,36 @@ def test_compaction_replaces_earlier_batches_and_changes_nothing(spark, tmp_path
     assert not [file for file in feed.table().inputFiles() if feed.log.published()[0].path in file]
 
 
+def test_a_feed_compacts_itself_in_tiers(tmp_path, inbox, deliver):
+    for number in range(7):
+        deliver(f"day {number}", detention_stints=[stint(str(number), "2025-01-01", 5)])
+    feed = Feed(inbox.stream("detention_stints", maxFilesPerTrigger="1"), f"{tmp_path}/feed", fan_in=2)
+    feed.catch_up()
+    assert sorted(row.stint_id for row in feed.table().collect()) == list("0123456")
+    folders = {Path(file).parent.name for file in feed.table().inputFiles()}
+    assert folders == {"changes_since_0", "changes_since_4", "changes"}
+
+
+def test_one_person_in_one_slot_is_paired_by_several_tasks(spark, tmp_path, inbox, deliver):
+    bookings = [stint(str(number), "2025-01-01 10:00", None, unique_identifier="unknown") for number in range(30)]
+    arrest = {"unique_identifier": "unknown", "apprehension_date_time": datetime(2025, 1, 1, 9)}
+    deliver("all", arrests=[arrest | {"arrest_id": number} for number in range(30)], detention_stints=bookings)
+    pairs = stream_arrest_bookings(spark, str(tmp_path), str(tmp_path / "out"), inbox.folder)
+    per_task = [count for _, count in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert pairs.distinct().count() == sum(per_task) == 900 and len(per_task) > 1
+
+
+def test_the_bytes_of_delivered_files_are_never_shuffled(spark, tmp_path, inbox, deliver, monkeypatch):
+    plans, staged = [], DecodedFiles.staged
+    monkeypatch.setattr(DecodedFiles, "staged", lambda files: plans.append(plan_of(files.decoded)) or staged(files))
+    deliver("first", landed_files=[landed(1, "holdroom_research", "csv", b"reason\nsome\n")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        DeliveryFeed(inbox.stream("landed_files"), f"{tmp_path}/feed").catch_up()
+    decoding, *below = plans[0][plans[0].index("MapInArrow") :].splitlines()
+    to_the_scan = takewhile(lambda line: "Scan" not in line, below)
+    assert "content" in decoding and not any("Exchange" in line for line in to_the_scan)
+
+
 def test_a_pair_is_stored_once_whichever_side_comes_first_or_again(spark, tmp_path, inbox, deliver):
     booking = stint("a", "2025-01-03", None)
     arrest = {"arrest_id": 1, "unique_identifier": "person a"}
