@@ -27,7 +27,7 @@ def stint_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many months it took for each month's stints to be published."""
+    """Show how long each month's stints took to be published, and how complete its figures are likely to be."""
     return releases.reporting_delays(read_stints(spark, data_dir))
 
 

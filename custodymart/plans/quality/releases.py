@@ -6,25 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodymart.columns import BOOK_IN, PUBLISHED, STINT
+from custodymart.functions.measures import total
 from custodymart.functions.times import period_start
-from custodymart.operators.relational import require_present
+from custodymart.operators.relational import require_present, stack
 from custodymart.plans.revisions.stints import version_history
 from custodymart.plans.stints import unflagged
 from custodymart.policy import STANDARD, Policy
+from custodymart.session import checkpointed
 
 
-def reporting_delays(stints: DataFrame) -> DataFrame:
-    """Per month of book-in, the stints first published after each number of months, and the share known by then."""
+def reporting_delays(stints: DataFrame, mature_after: int = 12) -> DataFrame:
+    """Per month of book-in, the stints first published after each number of months, and the share known by then.
+
+    A month is ``mature`` once releases have followed it for ``mature_after`` months. Any other still lacks stints:
+    its ``expected_share`` is the share that mature months had at its age, and ``known_share`` is measured against
+    the total that this predicts. Both are null while no month is mature.
+    """
     first_seen = unflagged(stints, STINT, BOOK_IN).groupBy(STINT).agg(
         period_start(F.min(BOOK_IN), "month").alias("book_in_month"),
         period_start(F.min(PUBLISHED), "month").alias("release_month"),
     )
     delay = F.months_between("release_month", "book_in_month").cast("int").alias("months_later")
-    counts = first_seen.groupBy("book_in_month", delay).agg(F.count("*").alias("stints"))
-    # A month has one row per month of delay.
+    last_release = stints.agg(period_start(F.max(PUBLISHED), "month")).scalar()
+    counts = checkpointed(
+        first_seen.groupBy("book_in_month", delay)
+        .agg(F.count("*").alias("stints"))
+        .withColumn("months_observed", F.months_between(last_release, "book_in_month").cast("int"))
+        .withColumn("mature", F.col("months_observed") >= mature_after)
+    )
+
+    # From here on there is one row per pair of months, which the calendar bounds.
+    delays = counts.where("mature").select(F.col("months_later").alias("months_observed"), "stints")
+    ages = stack([delays, counts.select("months_observed")])
+    by_age = ages.groupBy("months_observed").agg(total("stints").alias("n"))
+    so_far = F.try_divide(F.sum("n").over(Window.orderBy("months_observed")), delays.agg(F.sum("stints")).scalar())
     month = Window.partitionBy("book_in_month")
-    known = F.sum("stints").over(month.orderBy("months_later"))
-    return counts.withColumn("known_share", known / F.sum("stints").over(month))
+    of_those_seen = F.sum("stints").over(month.orderBy("months_later")) / F.sum("stints").over(month)
+    expected = F.when(F.col("mature"), 1.0).otherwise(F.col("at_that_age"))
+    return counts.join(by_age.withColumn("at_that_age", so_far), "months_observed", "left").select(
+        *counts.columns, expected.alias("expected_share"), (expected * of_those_seen).alias("known_share")
+    )
 
 
 def breach_restatements(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
