@@ -6,18 +6,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.catalog import all_jobs
 from custodymart.plans.mart.build import Mart
+from custodymart.plans.mart.comparison import compare_marts
 from custodymart.session import build_session, temporary_scratch
 
-# The folders that some jobs take, as parameter name: option and help text.
-FOLDER_OPTIONS = {
-    "out_dir": ("--out", "where the job keeps its tables (default: a scratch folder)"),
-    "files_dir": ("--files", "load the files in this folder instead of the landed_files table"),
-    "inbox_dir": ("--inbox", "stream the files that arrive here instead of replaying the source tables"),
+# The options that some jobs take, as parameter name: option, type, placeholder and help text.
+JOB_OPTIONS = {
+    "out_dir": ("--out", str, "FOLDER", "where the job keeps its tables (default: a scratch folder)"),
+    "manifest_file": ("--manifest", str, "FILE", "a JSON file that says where sources lie and how to read them"),
+    "files_dir": ("--files", str, "FOLDER", "load the files in this folder instead of the landed_files table"),
+    "inbox_dir": ("--inbox", str, "FOLDER", "stream the files that arrive here instead of replaying the tables"),
+    "release_dir": ("--release", str, "FOLDER", "apply only the detention_stints in this folder, once"),
+    "as_of": ("--as-of", datetime.fromisoformat, "TIME", "use only the rows published up to this time"),
 }
 
 
@@ -29,12 +34,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
     elif options.command == "sql":
         _deliver(lambda spark: Mart(spark, options.mart).sql(options.statement), options)
+    elif options.command == "storage":
+        _deliver(lambda spark: Mart(spark, options.mart).storage(), options)
+    elif options.command == "compare":
+        _deliver(lambda spark: compare_marts(Mart(spark, options.old), Mart(spark, options.new), options.out), options)
     else:
         job = all_jobs().get(options.job) or parser.error(f"there is no job {options.job!r}; see the list command")
-        folders = {name: folder for name in FOLDER_OPTIONS if (folder := getattr(options, name))}
-        for name in folders.keys() - inspect.signature(job).parameters.keys():
-            parser.error(f"{options.job} does not take {FOLDER_OPTIONS[name][0]}")
-        _deliver(lambda spark: job(spark, options.data, **folders), options)
+        given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
+        for name in given.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{options.job} does not take {JOB_OPTIONS[name][0]}")
+        _deliver(lambda spark: job(spark, options.data, **given), options)
 
 
 def _deliver(compute: Callable[[SparkSession], DataFrame], options: argparse.Namespace) -> None:
@@ -59,9 +68,15 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, metavar="FOLDER", help="the folder of source tables")
-    for name, (option, meaning) in FOLDER_OPTIONS.items():
-        run.add_argument(option, dest=name, metavar="FOLDER", help=meaning)
+    for name, (option, kind, placeholder, meaning) in JOB_OPTIONS.items():
+        run.add_argument(option, dest=name, type=kind, metavar=placeholder, help=meaning)
     sql = commands.add_parser("sql", parents=[result], help="query a published mart")
     sql.add_argument("statement")
-    sql.add_argument("--mart", required=True, metavar="FOLDER", help="the --out folder of build_mart")
+    storage = commands.add_parser("storage", parents=[result], help="list a mart's builds, and which are replaced")
+    for command in (sql, storage):
+        command.add_argument("--mart", required=True, metavar="FOLDER", help="the --out folder of build_mart")
+    compare = commands.add_parser("compare", parents=[result], help="compare two published marts row by row")
+    compare.add_argument("old")
+    compare.add_argument("new")
+    compare.add_argument("--out", metavar="FOLDER", help="where to keep the rows that differ")
     return parser

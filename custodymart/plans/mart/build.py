@@ -11,31 +11,34 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodymart import filesystem
 from custodymart.operators.relational import tagged_union
-from custodymart.plans.ingest.loading import decode_dataset, stay_rows
 from custodymart.plans.mart.derived import facility_profiles, hold_room_profiles, report_order, stint_facts
 from custodymart.plans.mart.lookups import with_office_id, with_research_id
+from custodymart.plans.mart.manifest import LANDED_WORKBOOKS, read_entry
 from custodymart.policy import STANDARD, Policy
 from custodymart.session import in_parallel
 from custodymart.sources.schemas import SchemaError
 from custodymart.sources.store import Version, VersionedFolder
-from custodymart.sources.tables import read_table
+from custodymart.sources.tables import Location, find_table
 
 log = logging.getLogger(__name__)
 
 Source = Callable[[], DataFrame]
 
-LOADED_TABLES = (
-    "raw_arrests",
-    "raw_detainers",
-    "raw_detention_stays",
-    "raw_detention_stints",
-    "raw_facility_population",
-    "ref_holdroom_research",
-    "ref_holdroom_office_xwalk",
-    "ref_ncic_offense_codes",
-    "dim_ice_offices",
-)
+# Each loaded table with the source that it is read from.
+LOADED_TABLES = {
+    "raw_arrests": "arrests",
+    "raw_detainers": "detainers",
+    "raw_detention_stays": "detention_stays",
+    "raw_detention_stints": "detention_stints",
+    "raw_facility_population": "facility_population",
+    "ref_holdroom_research": "holdroom_research",
+    "ref_holdroom_office_xwalk": "holdroom_office_xwalk",
+    "ref_ncic_offense_codes": "offense_codes",
+    "dim_ice_offices": "offices",
+}
+KEYED_SOURCES = {"holdroom_research": with_research_id, "offices": with_office_id}
 
 # Each derived table with the loaded tables that it is made from.
 DERIVED_TABLES = {
@@ -52,27 +55,22 @@ class MartBuildError(RuntimeError):
     """A derived table lacks a source. The published mart is left as it was."""
 
 
-def sources_in(spark: SparkSession, data_dir: str) -> dict[str, Source]:
-    """How to get each loaded table from an input folder. Replace an entry to take it from elsewhere."""
-    read = partial(read_table, spark, data_dir)
+def sources_in(spark: SparkSession, data_dir: str, manifest: Mapping[str, Location] | None = None) -> dict[str, Source]:
+    """How to get each loaded table: from where ``manifest`` says its source lies, or else from the input folder."""
 
-    def stays() -> DataFrame:
+    def locate(source: str) -> Location:
         try:
-            return read("detention_stays")
+            return (manifest or {}).get(source) or find_table(spark, data_dir, source)
         except FileNotFoundError:
-            return stay_rows(decode_dataset(read("landed_files"), "detention_stays", "xlsx"))
+            if source != "detention_stays":
+                raise
+            return Location(find_table(spark, data_dir, "landed_files").path, LANDED_WORKBOOKS)
+
+    def read(source: str) -> DataFrame:
+        rows = read_entry(spark, source, locate(source))
+        return KEYED_SOURCES[source](rows) if source in KEYED_SOURCES else rows
 
-    return {
-        "raw_arrests": lambda: read("arrests"),
-        "raw_detainers": lambda: read("detainers"),
-        "raw_detention_stays": stays,
-        "raw_detention_stints": lambda: read("detention_stints"),
-        "raw_facility_population": lambda: read("facility_population"),
-        "ref_holdroom_research": lambda: with_research_id(read("holdroom_research")),
-        "ref_holdroom_office_xwalk": lambda: read("holdroom_office_xwalk"),
-        "ref_ncic_offense_codes": lambda: read("offense_codes"),
-        "dim_ice_offices": lambda: with_office_id(read("offices")),
-    }
+    return {table: partial(read, source) for table, source in LOADED_TABLES.items()}
 
 
 def row_count_audit(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
@@ -147,10 +145,14 @@ class Mart:
         self.spark = spark
         self.policy = policy
         self._versions = VersionedFolder(spark, folder)
+        self._own_folders: set[str] = set()
 
     def begin(self, build_id: str | None = None) -> Build:
         """Start a rebuild to be run step by step."""
-        return Build(self._versions.begin(name=build_id), self.policy)
+        version = self._versions.begin(name=build_id)
+        if build_id is None:
+            self._own_folders.add(version.path)
+        return Build(version, self.policy)
 
     def rebuild(self, sources: Mapping[str, Source], build_id: str | None = None) -> DataFrame:
         """Load, derive and publish all tables, register them as views, and return the audit.
@@ -187,6 +189,35 @@ class Mart:
         self._replace_views(self.tables())
         return self.spark.sql(statement)
 
+    def builds(self) -> dict[Version, str]:
+        """Every build in the folder, oldest first, as ``published``, ``replaced`` or ``unfinished``.
+
+        The published mart reads nothing of a replaced build. An unfinished one may still be running.
+        """
+        published = self._versions.published()
+        statuses = {**dict.fromkeys(published, "replaced"), **dict.fromkeys(published[-1:], "published")}
+        return {version: statuses.get(version, "unfinished") for version in self._versions.begun()}
+
+    def storage(self) -> DataFrame:
+        """The number, status, bytes and folder of every build, to show what can be removed."""
+        builds = [
+            (version.number, status, filesystem.size_of(self.spark, version.path), version.path)
+            for version, status in self.builds().items()
+        ]
+        return self.spark.createDataFrame(builds, "build_no int, status string, bytes bigint, folder string")
+
+    def reclaim(self) -> None:
+        """Remove the replaced builds whose folders this object itself named and made. Calling it again is harmless.
+
+        Builds of other runs are never removed; :meth:`storage` lists them. The marker of a build goes last, so
+        one whose removal was interrupted still counts as replaced.
+        """
+        for version, status in self.builds().items():
+            if status == "replaced" and version.path in self._own_folders:
+                for own_folder in (*(f"{version.path}/{table}" for table in TABLES), version.path):
+                    system, location = filesystem.locate(self.spark, own_folder)
+                    system.delete(location, True)
+
     def _audit(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return row_count_audit(self.spark, {name: tables.get(name) for name in TABLES})
 

@@ -6,6 +6,8 @@ means and shares are over rows, while their counts are of distinct people and st
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from custodymart.columns import (
     STAY,
     STINT,
 )
+from custodymart.functions import named
 from custodymart.functions.measures import duration_stats, filtered_distinct, indicator_share, time_extent
 from custodymart.functions.times import duration_at_least, period_split
 from custodymart.operators.joins import lookup_join
@@ -31,6 +34,10 @@ from custodymart.policy import STANDARD, Policy
 
 FACT_COLUMNS = (STINT, STAY, PERSON, BOOK_IN, BOOK_OUT, CODE, STATE, "bond_posted_date", BOND, RELEASE_REASON)
 
+# The key of both profiles, with its source columns. A code written with several names or states has several rows.
+FACILITY_KEYS = {CODE: CODE, "detention_facility_name": FACILITY_NAME, "detention_facility_state": STATE}
+LONG_HOLDS = {"imprisoned_over_7_days": 7, "imprisoned_over_30_days": 30}
+
 
 def stint_facts(stints: DataFrame) -> DataFrame:
     """The fact columns of the rows that are known not to be duplicates."""
@@ -48,9 +55,10 @@ def facility_profiles(stints: DataFrame, population: DataFrame, policy: Policy =
     """People, time held, case mix and daily population for every facility, hold rooms included."""
     average_days, max_days = duration_stats(BOOK_IN, BOOK_OUT, "day")
     earliest, latest = time_extent(BOOK_IN, BOOK_OUT)
-    profiles = _by_facility(stints, policy).agg(
+    facilities, people = _by_facility(stints, _people_counts(policy))
+    profiles = facilities.agg(
         indicator_share(policy.is_non_criminal()).alias("pct_non_criminal"),
-        *_people_counts(),
+        *named(people),
         average_days.alias("average_days"),
         max_days.alias("max_days"),
         earliest.alias("earliest_book_in_time_in_data"),
@@ -60,8 +68,8 @@ def facility_profiles(stints: DataFrame, population: DataFrame, policy: Policy =
     return lookup_join(profiles, population_stats(population), [CODE], null_matches=True)
 
 
-def hold_room_use(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """How often each hold room was used, for whom, and how often for too long.
+def hold_room_counts(policy: Policy = STANDARD) -> dict[str, tuple[str, Column]]:
+    """Each count of the hold-room profile: the id whose distinct values it counts, and on which rows.
 
     The "over" columns count stints of at least that length. They overlap and must not be added up.
     """
@@ -71,26 +79,28 @@ def hold_room_use(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     def lasted(hours: int) -> Column:
         return duration_at_least(BOOK_IN, BOOK_OUT, hours)
 
-    uses = {"total_times_used_before_2025": booked_in_before, "total_times_used_since_2025": booked_in_since}
-    violations = {
-        "violations_over_12_hours_before_waiver": lasted(policy.limit_hours) & before_waiver,
-        "violations_over_72_hours": lasted(policy.waiver_limit_hours),
-        "violations_over_72_hours_post_waiver": lasted(policy.waiver_limit_hours) & since_waiver,
+    return {
+        "total_times_used": (STINT, F.lit(True)),
+        "total_times_used_before_2025": (STINT, booked_in_before),
+        "total_times_used_since_2025": (STINT, booked_in_since),
+        **_people_counts(policy),
+        "violations_over_12_hours_before_waiver": (STINT, lasted(policy.limit_hours) & before_waiver),
+        "violations_over_72_hours": (STINT, lasted(policy.waiver_limit_hours)),
+        "violations_over_72_hours_post_waiver": (STINT, lasted(policy.waiver_limit_hours) & since_waiver),
+        **{name: (STINT, lasted(24 * days)) for name, days in LONG_HOLDS.items()},
     }
-    long_holds = {"imprisoned_over_7_days": lasted(7 * 24), "imprisoned_over_30_days": lasted(30 * 24)}
-
-    def stint_counts(tests: dict[str, Column]) -> list[Column]:
-        return [filtered_distinct(STINT, name).alias(name) for name in tests]
-
-    flagged = stints.where(policy.is_hold_room()).withColumns(uses | violations | long_holds)
-    return _by_facility(flagged, policy).agg(
-        F.count_distinct(STINT).alias("total_times_used"),
-        *stint_counts(uses),
-        *_people_counts(),
-        *stint_counts(violations),
-        F.avg(time_held("hour")).alias("average_hours_imprisoned"),
-        *stint_counts(long_holds),
-    )
+
+
+def with_average_hours(counts: Mapping[str, Column], average: Column) -> list[Column]:
+    """The hold-room profile's measures in report order, in which the average precedes the long holds."""
+    leading = {name: count for name, count in counts.items() if name not in LONG_HOLDS}
+    return named({**leading, "average_hours_imprisoned": average, **counts})
+
+
+def hold_room_use(stints: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """How often each hold room was used, for whom, and how often for too long."""
+    rooms, counts = _by_facility(stints.where(policy.is_hold_room()), hold_room_counts(policy))
+    return rooms.agg(*with_average_hours(counts, F.avg(time_held("hour"))))
 
 
 def hold_room_profiles(
@@ -105,17 +115,16 @@ def report_order(profiles: DataFrame) -> DataFrame:
     return profiles.orderBy("detention_facility_state", CODE, "detention_facility_name")
 
 
-def _by_facility(stints: DataFrame, policy: Policy) -> GroupedData:
-    """A code that is written with several names or states makes several groups."""
-    aged = stints.withColumns({"is_child": policy.is_child(), "is_elderly": policy.is_elderly()})
-    return aged.groupBy(
-        CODE, F.col(FACILITY_NAME).alias("detention_facility_name"), F.col(STATE).alias("detention_facility_state")
-    )
+def _by_facility(stints: DataFrame, counts: Mapping[str, tuple[str, Column]]) -> tuple[GroupedData, dict[str, Column]]:
+    """The rows grouped by facility, and the aggregates that give ``counts`` for those groups."""
+    flagged = stints.withColumns({name: test for name, (_, test) in counts.items()})
+    groups = flagged.groupBy(*(F.col(source).alias(name) for name, source in FACILITY_KEYS.items()))
+    return groups, {name: filtered_distinct(counted, name) for name, (counted, _) in counts.items()}
 
 
-def _people_counts() -> list[Column]:
-    return [
-        F.count_distinct(PERSON).alias("total_unique_people"),
-        filtered_distinct(PERSON, "is_child").alias("children"),
-        filtered_distinct(PERSON, "is_elderly").alias("elderly_over_70"),
-    ]
+def _people_counts(policy: Policy) -> dict[str, tuple[str, Column]]:
+    return {
+        "total_unique_people": (PERSON, F.lit(True)),
+        "children": (PERSON, policy.is_child()),
+        "elderly_over_70": (PERSON, policy.is_elderly()),
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime
 
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 from custodymart.columns import PUBLISHED
 from custodymart.functions.times import wall_clock
 from custodymart.operators.relational import tagged_union
-from custodymart.plans.mart import derived, lookups
+from custodymart.plans.directory.jobs import office_directory
+from custodymart.plans.directory.publishing import SNAPSHOT
+from custodymart.plans.mart import derived, history, lookups
 from custodymart.plans.mart.build import DERIVED_TABLES, REQUIRED_TABLES, Mart, query_tables, sources_in
+from custodymart.plans.mart.manifest import PUBLISHED_DIRECTORY, read_manifest
+from custodymart.plans.mart.people import person_profiles
 from custodymart.plans.stints import read_stints
 from custodymart.session import output_folder
 from custodymart.sources.store import table_overwrite
-from custodymart.sources.tables import read_table, read_tables
+from custodymart.sources.tables import Location, read_table, read_tables
+
+log = logging.getLogger(__name__)
 
 STATE_SUMMARY = """
     WITH per_facility AS (
@@ -40,9 +47,31 @@ STATE_SUMMARY = """
 """
 
 
-def build_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild all twelve tables in ``out_dir``, register them as views, and return their row counts."""
-    return Mart(spark, output_folder(spark, out_dir)).rebuild(sources_in(spark, data_dir))
+def build_mart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, manifest_file: str | None = None
+) -> DataFrame:
+    """Rebuild all twelve tables in ``out_dir``, register them as views, and return their row counts.
+
+    Sources come from where ``manifest_file`` says, and those that it does not name from ``data_dir``.
+    """
+    sources = sources_in(spark, data_dir, read_manifest(spark, manifest_file))
+    return Mart(spark, output_folder(spark, out_dir)).rebuild(sources)
+
+
+def refresh_from_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, manifest_file: str | None = None
+) -> DataFrame:
+    """Publish the office directory from the stored pages, then rebuild the mart with those offices.
+
+    The other sources are found as for ``build_mart``. Logs the audit, and returns the stored hold-room profile.
+    """
+    folder, manifest = output_folder(spark, out_dir), read_manifest(spark, manifest_file)
+    office_directory(spark, data_dir, folder)
+    fresh_offices = {"offices": Location(f"{folder}/{SNAPSHOT}", PUBLISHED_DIRECTORY)}
+    mart = Mart(spark, folder)
+    for table in mart.rebuild(sources_in(spark, data_dir, manifest | fresh_offices)).collect():
+        log.info("%s is %s, with %s rows", *table)
+    return derived.report_order(mart.tables()["dim_hold_rooms"])
 
 
 def build_mart_restart(
@@ -51,9 +80,12 @@ def build_mart_restart(
     """Rehearse recovery: show what readers see while a rebuild lies abandoned, and after its restart.
 
     The first mart holds the stints published before ``first_cutoff``. The rebuild from all stints is
-    abandoned once the fact table is written, and then restarted with nothing cleaned up.
+    abandoned once the fact table is written, and then restarted with nothing cleaned up. Since it publishes
+    partial marts, it refuses a folder that already holds one.
     """
     folder, build_id = output_folder(spark, out_dir), uuid.uuid4().hex
+    if Mart(spark, folder).builds():
+        raise FileExistsError(f"{folder} holds a mart; rehearse in a new folder")
     sources = {name: source for name, source in sources_in(spark, data_dir).items() if name in REQUIRED_TABLES}
     early_stints = read_stints(spark, data_dir).where(F.col(PUBLISHED) < wall_clock(first_cutoff))
     Mart(spark, folder).rebuild(sources | {"raw_detention_stints": lambda: early_stints})
@@ -87,6 +119,21 @@ def dim_hold_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _stored_report(derived.hold_room_profiles(stints, research, xwalk, offices), out_dir, "dim_hold_rooms")
 
 
+def dim_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one row per person across detainers, arrests and stints, with their traits and record of custody."""
+    people = person_profiles(*read_tables(spark, data_dir, "detention_stints", "arrests", "detainers"))
+    return table_overwrite(people, out_dir, "dim_people")
+
+
+def mart_as_of_release(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Show the hold-room profile as it stood at every release, or at the time ``as_of``, to reproduce a figure."""
+    stints, research, xwalk, offices = read_tables(
+        spark, data_dir, "detention_stints", "holdroom_research", "holdroom_office_xwalk", "offices"
+    )
+    use = history.use_by_release(stints) if as_of is None else history.use_as_of(stints, as_of)
+    return lookups.with_location(use, lookups.with_research_id(research), xwalk, lookups.with_office_id(offices))
+
+
 def keyed_research(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the hand-researched hold-room locations, each with a reproducible id."""
     research = read_table(spark, data_dir, "holdroom_research")

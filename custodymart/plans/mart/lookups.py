@@ -75,7 +75,7 @@ def with_location(rooms: DataFrame, keyed_research: DataFrame, xwalk: DataFrame,
     offices = office_per_room(xwalk, keyed_offices, office_fields.alias("office"))
     research = keyed_research.withColumnRenamed(ROOM_CODE, CODE)
     research = representative_row(research, [CODE], [RESEARCH_ID, research_fields.alias("research")])
-    return lookup_join(lookup_join(rooms, offices, [CODE]), research, [CODE]).select(
+    return rooms.join(offices, CODE, "left").join(research, CODE, "left").select(
         *rooms.columns,
         *(F.coalesce(f"office.{name}", f"research.{name}").alias(name) for name in ADDRESS_FIELDS),
         provenance_label(OFFICE_ID, RESEARCH_ID).alias(LOCATION_SOURCE),

@@ -1,7 +1,8 @@
 """Entry points that bring a stored table up to date.
 
-Those that take a ``cutoff`` first store what had been published before it and then bring in the rest,
-as a monthly run would. They deliver the rest twice, as a retried run would, which changes nothing.
+Given a ``release_dir``, a folder with the ``detention_stints`` of one release, a job applies that release once
+to the table in ``out_dir``. Without one it loads the table from the start: first what had been published before
+``cutoff``, then the rest, and the rest again as a retried run would, which changes nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.columns import CODE, HEAD_COUNT, PUBLISHED, REPORT_DATE
 from custodymart.functions.times import period_split
+from custodymart.operators.relational import stack
 from custodymart.plans.revisions import monthly, population, stints
 from custodymart.plans.stints import read_stints
 from custodymart.sources.store import open_folder, table_overwrite
@@ -19,11 +21,17 @@ from custodymart.sources.tables import read_table
 
 
 def fact_stints_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = datetime(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = datetime(2025, 7, 1),
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Keep one current row per stint, letting later releases replace earlier versions."""
-    first_load, later_rows = map(read_stints(spark, data_dir).where, period_split(PUBLISHED, cutoff))
     folder = open_folder(spark, out_dir, stints.CURRENT_STINTS)
+    if release_dir:
+        return stints.upsert_stints(folder, read_stints(spark, release_dir))
+    first_load, later_rows = map(read_stints(spark, data_dir).where, period_split(PUBLISHED, cutoff))
     stints.upsert_stints(folder, first_load)
     stints.upsert_stints(folder, later_rows)
     return stints.upsert_stints(folder, later_rows)
@@ -35,12 +43,19 @@ def stint_version_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def hold_room_monthly_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = datetime(2026, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = datetime(2026, 1, 1),
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Keep monthly hold-room totals current, recounting only the months marked as ``refreshed``."""
     all_rows = read_stints(spark, data_dir)
-    first_load, release = map(all_rows.where, period_split(PUBLISHED, cutoff))
     folder = open_folder(spark, out_dir, monthly.SERIES)
+    if release_dir:
+        release = read_stints(spark, release_dir)
+        return monthly.refresh_series(folder, stack([all_rows, release]), release)
+    first_load, release = map(all_rows.where, period_split(PUBLISHED, cutoff))
     monthly.store_series(folder, first_load)
     monthly.refresh_series(folder, all_rows, release)
     return monthly.refresh_series(folder, all_rows, release)

@@ -23,9 +23,12 @@ PROVENANCE = ("landed_at", "file_id", "row_no")
 
 
 def store_population(folder: VersionedFolder, population: DataFrame) -> None:
-    """Store the published counts as the table that corrections are applied to."""
+    """Store the published counts as the table that corrections are applied to. Earlier corrections still win."""
+    counts = daily_reports(population)
+    if folder.published() and "file_id" in (stored := folder.current().read(DAILY_POPULATION)).columns:
+        counts = _prevailing(counts, require_present(stored, "file_id"))
     with folder.publishing() as version:
-        version.write(DAILY_POPULATION, daily_reports(population))
+        version.write(DAILY_POPULATION, counts)
 
 
 def check_corrections(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,8 +53,11 @@ def apply_corrections(folder: VersionedFolder, landed: DataFrame) -> DataFrame:
     decoded = decode_dataset(landed, "facility_population", "csv")
     files = decoded.receipts().select("file_id", "file_name", "landed_at")
     valid, invalid = check_corrections(lookup_join(decoded.text_rows("facility_population"), files, ["file_id"]))
-    candidates = stack([folder.current().read(DAILY_POPULATION), valid])
-    merged = representative_row(candidates, [CODE, REPORT_DATE], [*PROVENANCE, HEAD_COUNT])
+    merged = _prevailing(folder.current().read(DAILY_POPULATION), valid)
     with folder.publishing() as version:
         stored = version.write_all({DAILY_POPULATION: merged, QUARANTINE: invalid, RECEIPTS_TABLE: decoded.receipts()})
     return stored[DAILY_POPULATION]
+
+
+def _prevailing(*candidates: DataFrame) -> DataFrame:
+    return representative_row(stack(candidates), [CODE, REPORT_DATE], [*PROVENANCE, HEAD_COUNT])

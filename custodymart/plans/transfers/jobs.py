@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodymart.plans.stints import read_stints
-from custodymart.plans.transfers import moves
+from custodymart.plans.transfers import distances, moves
 from custodymart.plans.transfers.network import TransferNetwork
+from custodymart.sources.tables import read_tables
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,11 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.flows(read_stints(spark, data_dir))
 
 
+def transfer_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each stay how far the person was moved from where they were first held."""
+    return distances.stay_distances(*read_tables(spark, data_dir, "detention_stints", "facility_locations"))
+
+
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three-facility routes that carry at least a thousandth of all such journeys."""
     return moves.frequent_routes(read_stints(spark, data_dir))

@@ -113,6 +113,10 @@ SCHEMAS = {
         {"detention_facility_code": "string", "population_date": "date", "n_detained": "bigint"},
         required=("detention_facility_code", "n_detained"),
     ),
+    "facility_locations": Schema(
+        {"detention_facility_code": "string", "latitude": "double", "longitude": "double"},
+        required=("detention_facility_code", "latitude", "longitude"),
+    ),
     "offense_codes": Schema({"code": "string", "description": "string", "category": "string"}),
     "holdroom_research": Schema(
         {

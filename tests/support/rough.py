@@ -72,6 +72,10 @@ def write_rough_tables(folder: Path, seed: int = 7) -> str:
         ],
         holdroom_research=[_finding(draw) for _ in range(14)],
         offense_codes=[{"code": draw.maybe(OFFENSES), "category": draw.maybe("AbC", 0.3)} for _ in range(12)],
+        facility_locations=[
+            {"detention_facility_code": draw.code(), "latitude": draw.degrees(), "longitude": draw.degrees()}
+            for _ in range(40)
+        ],
     )
 
 

@@ -1,12 +1,13 @@
 from datetime import date, datetime
 
+from custodymart import cli
 from custodymart.plans.quality.jobs import stint_validation
 from custodymart.plans.revisions import jobs, monthly, population, stints
 from custodymart.plans.stints import read_stints
 from custodymart.sources.store import VersionedFolder, open_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows, source_rows
 from tests.support.files import landed, read_whole
-from tests.support.spark import stint, table
+from tests.support.spark import stint, table, write_tables
 
 
 def test_releases_merge_in_any_order_and_a_repeat_writes_nothing(spark, rough_dir, tmp_path):
@@ -67,6 +68,27 @@ def test_the_correction_that_landed_last_wins_whenever_it_is_applied(spark, tmp_
     assert all(record.reason and record.file_name == "1.csv" for record in quarantined)
 
 
+def test_a_later_run_keeps_the_corrections_of_an_earlier_one(spark, tmp_path):
+    start = [{"detention_facility_code": code, "population_date": date(2025, 1, 1), "n_detained": 99} for code in "ABC"]
+    # The second file is made up to end inside a quote, after one whole record.
+    for file_id, records in enumerate(["A,2025-01-01,5", 'B,2025-01-01,6\nC,2025-01-01,"7']):
+        content = f"detention_facility_code,population_date,n_detained\n{records}".encode()
+        files = [landed(file_id, "facility_population", "csv", content)]
+        delivery = write_tables(tmp_path / str(file_id), facility_population=start, landed_files=files)
+        counts = jobs.population_upsert(spark, delivery, str(tmp_path / "out"))
+    assert_same_rows(counts.drop("population_date"), [("A", 5, 0), ("B", 6, 1), ("C", 99, None)])
+
+
+def test_the_command_line_applies_one_release_once(spark, tmp_path):
+    data = write_tables(tmp_path / "data", detention_stints=[stint("a", "2025-01-05", 13)])
+    release = write_tables(tmp_path / "release", detention_stints=[stint("b", "2025-01-06", 1)])
+    for job, stored in (("fact_stints_upsert", stints.CURRENT_STINTS), ("hold_room_monthly_refresh", monthly.SERIES)):
+        cli.main(["run", job, "--data", data, "--out", str(tmp_path), "--release", data])
+        result = getattr(jobs, job)(spark, data, str(tmp_path), release_dir=release)
+        assert len(open_folder(spark, str(tmp_path), stored).published()) == 2
+    assert_same_rows(result, [("AHOLD", date(2025, 1, 1), 2, 2, 1, True)])
+
+
 def test_corrections_of_the_sample_population(spark, sample_dir):
     counts = {}
     for row in sorted(source_rows(sample_dir, "facility_population"), key=lambda row: row["n_detained"] or 0):
