@@ -28,9 +28,9 @@ MAX_EXAMPLES = 20_000
 MAX_LEARNED_INSULTS = 10_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A term is learned if it stands in this many toxic examples, if these are this share of the examples with it,
-# and if a likelihood-ratio test on its uses gives a value that chance reaches about once in a million terms.
-MIN_TOXIC_EXAMPLES, MIN_PRECISION, MIN_G_STATISTIC = 3, 0.6, 24.0
+# A term is learned if it stands in this many toxic examples, if these hold this share of its uses, and if a
+# likelihood-ratio test on the uses gives a value that chance reaches about once in a million terms.
+MIN_TOXIC_EXAMPLES, MIN_TOXIC_SHARE, MIN_G_STATISTIC = 2, 0.75, 24.0
 
 # Without labels, one aimed insult makes a short text toxic. Training is drawn towards these coefficients.
 UNTRAINED_COEFFICIENTS = (-4.0, 1.0, 5.0)
@@ -165,7 +165,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     precision = toxic_texts / (F.col("texts") + 1)
     telling = terms.where(
         (toxic_texts >= MIN_TOXIC_EXAMPLES)
-        & (precision >= MIN_PRECISION)
+        & (toxic_uses >= MIN_TOXIC_SHARE * (F.col("uses") + 1))
         & (toxic_uses > toxic_share * F.col("uses"))
         & (g_statistic >= MIN_G_STATISTIC)
     )
