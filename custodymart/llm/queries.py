@@ -35,6 +35,32 @@ SHARDS = 24
 # What a stored document takes besides its text.
 RECORD_HEADER_BYTES = 8
 
+# What near_dedup returns, stated in DuckDB's dialect by comparing all documents that share a shingle.
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+    FROM words
+    WHERE len(w) > 0
+), sizes AS (
+    SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a
+    JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occurred before, and where those stood."""
