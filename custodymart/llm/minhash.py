@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from custodymart.llm.batches import offsets_of, ranges, split_words, to_lists, to_matrix
+from custodymart.llm.batches import offsets_of, ragged, ranges, split_words, to_lists, to_matrix
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -74,6 +74,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_sorted_distinct(own) for own in np.split(shingles, np.cumsum(counts))[:-1]]
 
 
+def shingle_lists(likeness: Likeness, texts: pa.Array) -> pa.ListArray:
+    sets = shingle_sets(texts, likeness.shingle_words)
+    return ragged(np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets]))
+
+
 def sign(likeness: Likeness, texts: pa.Array) -> pa.StructArray:
     """Each text's ``SIGNATURE``. Equal sets have an equal 128-bit ``set_digest``."""
     sets = shingle_sets(texts, likeness.shingle_words)

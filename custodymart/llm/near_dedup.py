@@ -5,8 +5,10 @@ A bucket of a band may hold a large share of the corpus, so its pairs are never
 1. Documents with equal sets become one node.
 2. Each node of a bucket is compared with the bucket's smallest. That connects a group of copies of any size
    with a linear number of comparisons.
-3. Buckets that still hold several components are cut into tiles of bounded size, in which every remaining pair
-   is settled. No bucket is capped, and a tile returns fewer links than it has rows.
+3. Buckets that are still crowded, as a passage shared by many documents makes them, lose the nodes that have too
+   many shingles of their own to be like any other. That is exact, and linear too.
+4. Buckets with several components are cut into tiles of bounded size, in which every remaining pair is settled.
+   No bucket is capped, and a tile returns fewer links than it has rows.
 """
 
 from __future__ import annotations
@@ -86,7 +88,8 @@ def _components(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFr
 
     sized = suspects.select("node", (F.octet_length("text").cast("long") + NODE_BYTES).alias("bytes"))
     draft = checkpointed(connected_components(sized, _links_to_smallest(members, suspects, likeness)))
-    tiles = _tiles(members.join(draft, "node"), block_bytes).join(suspects, "node")
+    unsettled = _without_loners(_in_mixed_buckets(members.join(draft, "node"), block_bytes), suspects, likeness)
+    tiles = _tiles(_in_mixed_buckets(unsettled, block_bytes)).join(suspects, "node")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return minhash.link_tile(likeness, tile)
@@ -118,18 +121,40 @@ def _links_to_smallest(members: DataFrame, suspects: DataFrame, likeness: Likene
     return with_both(likely.select("a", "b"), "text").where(alike).select("a", "b")
 
 
-def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal the members of buckets with several components into tiles (``band``, ``left``, ``right``).
-
-    A bucket's largest component fills the last blocks, which need not meet each other. The work therefore
-    grows with the bucket's size times that of the rest, not with the square of a group of copies.
-    """
+def _in_mixed_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of buckets with several components, with the blocks that the ``largest`` and the others fill."""
+    members = checkpointed(members.select("band", "node", "component", "bytes"))
     sizes = members.groupBy("band", "component").agg(F.sum("bytes").alias("bytes"))
     buckets = sizes.groupBy("band").agg(
         F.max(F.struct("bytes", "component"))["component"].alias("largest"),
         F.ceil(F.max("bytes") / block_bytes).alias("main_blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("other_blocks"),
     )
+    return lookup_join(members, buckets.where("other_blocks > 0"), ["band"], "inner")
+
+
+def _without_loners(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Thin out crowded buckets. A node is at most as like another as the share of its shingles that others have."""
+    is_crowded = F.col("other_blocks") > 1
+    crowd = suspects.join(members.where(is_crowded).select("node").distinct(), "node", "left_semi")
+    own_set = map_texts(partial(minhash.shingle_lists, likeness), "array<long>", F.col("text"))
+    sets = crowd.select("node.*", own_set.alias("set"))
+    shingles = sets.select("id", "digest", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
+    owner = "id", "digest", "size"
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("nodes"), *(F.min(name).alias(name) for name in owner))
+    unshared = owners.where("nodes = 1").groupBy(*owner).count()
+    shared = F.col("size") - F.col("count")
+    loners = unshared.where(~likeness.holds(shared, F.col("size").cast("long"), shared))
+    marks = loners.select(F.struct("id", "digest").alias("node"), F.lit(True).alias("is_loner"))
+    return members.join(marks, "node", "left").where(~is_crowded | F.isnull("is_loner"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal the members of mixed buckets into tiles (``band``, ``left``, ``right``) of two blocks.
+
+    A bucket's largest component fills the last blocks, which need not meet each other. The work therefore
+    grows with the bucket's size times that of the rest, not with the square of a group of copies.
+    """
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
     in_largest = F.col("component") == F.col("largest")
 
@@ -138,7 +163,5 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
     block = F.when(in_largest, other_blocks + one_of(main_blocks)).otherwise(one_of(other_blocks))
     partners = F.sequence(F.lit(0), other_blocks + F.when(in_largest, 0).otherwise(main_blocks) - 1)
-    dealt = lookup_join(members, buckets.where(other_blocks > 0), ["band"], "inner").select(
-        "band", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
-    )
+    dealt = members.select("band", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
     return dealt.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})

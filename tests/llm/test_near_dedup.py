@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from custodymart.llm import minhash
+from custodymart.llm import minhash, near_dedup
 from custodymart.llm.batches import to_matrix
 from custodymart.llm.minhash import Likeness
 from custodymart.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -51,6 +51,17 @@ def test_components_match_comparing_all_pairs(strained, width, threshold, block_
     )
 
 
+def test_a_passage_that_many_documents_share_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, tiles, dealt = random.Random(8), near_dedup._tiles, []
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 50)}" for _ in range(400)]
+    texts.append(edited(rng, texts[-1], 1))
+    monkeypatch.setattr(near_dedup, "_tiles", lambda members: dealt.append(tiles(members)) or dealt[0])
+    result = near_duplicates(documents(spark, enumerate(texts)), block_bytes=20_000)
+    assert_same_rows(result.where("NOT kept").select("doc_id", "component_id"), [(400, 399)])
+    assert dealt[0].where("right > 1").isEmpty()
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     rng, likeness = random.Random(1), Likeness(3, 0.85)
     originals = [prose(rng, 300) for _ in range(200)]
