@@ -5,7 +5,7 @@ domain d, and r * t to its source. The rates minimise the squared distance of th
 each divided by the tokens available, subject to 0 <= r <= max_rate. They are fitted by accelerated projected
 gradient descent (Beck and Teboulle, 2009).
 
-A step is one aggregation over all documents, of which the driver sees only the totals. A document's rate follows
+A step is one aggregation over all documents, of which only the totals are collected. A document's rate follows
 from its memberships and the list of steps, so rates are never stored, shuffled or joined.
 """
 

@@ -64,7 +64,7 @@ def _double_prefixes(suffixes: DataFrame) -> DataFrame:
     """Fill ``names`` with the names of each suffix's first 1, 2, 4, ... symbols (Manber and Myers, 1993).
 
     Names sort as the prefixes do, so the lists sort as the suffixes do. A prefix is named after the pair
-    of names of its halves. A stretch leaves the loop once a prefix covers it, so the late rounds that a
+    of names of its halves. A stretch leaves the loop once a prefix covers it, so the late steps that a
     few long stretches need touch only those.
     """
     longest = suffixes.agg(F.max("length")).first()[0] or 0
