@@ -2,7 +2,7 @@
 
 Repeating the equation would take as many steps as paths take to fade, which is very many on a cycle that barely
 leaks. GMRES (Saad and Schultz, 1986) instead takes the best combination of all its steps so far. Its vectors are
-columns of a table with one row per node, and the driver holds only their inner products.
+columns of a table with one row per node, and only their inner products are collected.
 """
 
 from __future__ import annotations

@@ -80,7 +80,7 @@ def publish_directory(
     """
     previous = latest_snapshot(folder)
     cards = checkpointed(office_cards(pages))
-    places = checkpointed(geocode_incrementally(cards, first_cache if previous is None else previous, resolver))
+    places = geocode_incrementally(cards, first_cache if previous is None else previous, resolver)
     directory = attach_area(attach_coordinates(listed_offices(cards), places), areas)
     with folder.publishing() as version:
         snapshot = version.write(SNAPSHOT, directory.withColumn("geometry_office", point_geometry(LONGITUDE, LATITUDE)))
