@@ -7,6 +7,8 @@ sources pass through every stage, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from custodymart.llm.mixing import resample, with_rates
 from custodymart.llm.near_dedup import drop_near_duplicates
 from custodymart.llm.packing import pack_documents, pieces_of
 from custodymart.llm.toxicity import score_toxicity
-from custodymart.session import checkpointed
+from custodymart.session import build_session, checkpointed, temporary_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -74,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    with temporary_scratch(spark):
+        run(spark, options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
