@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from custodymart.llm import minhash, near_dedup
+from custodymart.llm import corpus, minhash, near_dedup
 from custodymart.llm.batches import to_matrix
 from custodymart.llm.minhash import Likeness
 from custodymart.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -29,8 +29,9 @@ def edited(rng: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width, threshold, block_bytes", [(3, 0.85, 8_000), (5, 0.8, 1 << 20)])
-def test_components_match_comparing_all_pairs(strained, width, threshold, block_bytes):
+@pytest.mark.parametrize("width, threshold, block_bytes, broadcast", [(3, 0.85, 8_000, 10**5), (5, 0.8, 1 << 20, 0)])
+def test_components_match_comparing_all_pairs(strained, monkeypatch, width, threshold, block_bytes, broadcast):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", broadcast)
     rng = random.Random(width)
     texts = [prose(rng, 120) for _ in range(30)]
     for root in texts[:3]:
