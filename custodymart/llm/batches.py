@@ -25,12 +25,12 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def bounded_slices(sizes: np.ndarray) -> Iterator[slice]:
+def bounded_slices(sizes: np.ndarray, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive ranges of rows within the bounds. A larger row is a range by itself."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(ends):
-        fitting = int(np.searchsorted(ends, ends[start] - sizes[start] + SLICE_BYTES, side="right"))
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        fitting = int(np.searchsorted(ends, ends[start] - sizes[start] + max_bytes, side="right"))
+        stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 

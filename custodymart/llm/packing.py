@@ -59,9 +59,10 @@ def pack_documents(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, packer = Encoder(definition), SumOfSquaresPacker(window)
         for batch in batches:
+            encoded = encoder.encode(batch["text"])
             for rows in text_slices(batch["text"]):
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
-                    packer.add(doc_id, np.concatenate([ids, end]))
+                for doc_id in batch["doc_id"][rows].to_pylist():
+                    packer.add(doc_id, np.concatenate([next(encoded), end]))
                 yield from _as_batches(packer.take_closed(), window)
         packer.close_all()
         yield from _as_batches(packer.take_closed(), window)

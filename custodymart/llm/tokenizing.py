@@ -1,28 +1,27 @@
 """Token ids for a task's texts, exactly as the ``tokenizers`` library gives them, with each word encoded once.
 
 A byte-level BPE tokenizer never merges across the end of a word. Texts are therefore cut there, the library
-encodes only the chunks that it has not seen, and array operations put the ids together.
+encodes only the distinct chunks of many texts, and array operations put the ids together.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import filterfalse, pairwise
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from custodymart.llm.batches import bytes_of, offsets_of, ranges
+from custodymart.llm.batches import bounded_slices, bytes_of, offsets_of, ranges, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-# The memory of encoded chunks is emptied at this size. An entry takes about ENTRY_BYTES besides its content.
-CACHE_BYTES = 96 << 20
-ENTRY_BYTES = 130
-CHUNKS_PER_CALL = 256
+# The texts whose chunks are encoded together. Their working arrays take about four times as much.
+GROUP_BYTES = 48 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -38,43 +37,49 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_at_word_ends(self._tokenizer) else None
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if self._token_bytes is None:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return [np.array(encoding.ids, TOKEN) for encoding in encodings]
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _word_ends(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        chunks = chunks.dictionary_encode()
-
-        encoded, starts = bytes_of(pa.array(self._ids_of(chunks.dictionary.to_pylist()), pa.large_binary()))
-        starts, codes = starts // TOKEN.itemsize, chunks.indices.to_numpy()
-        lengths = np.diff(starts)[codes]
-        ids = encoded.view(TOKEN)[ranges(starts[codes], lengths)]
-        return np.split(ids, offsets_of(lengths)[np.searchsorted(cuts, offsets[1:-1])])
-
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = list(filterfalse(self._known.__contains__, chunks))
-        for start in range(0, len(unknown), CHUNKS_PER_CALL):
-            self._learn(unknown[start : start + CHUNKS_PER_CALL])
-        return list(map(self._known.__getitem__, chunks))
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks in one call. Each chunk's ids end where their bytes add up to its own."""
-        (encoding,) = self._tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)
-        ids, chunk_ends = np.array(encoding.ids, TOKEN), bytes_of(pa.array(chunks))[1]
-        ends = (TOKEN.itemsize * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_ends)).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(chunks, [packed[start:end] for start, end in pairwise(ends)]))
-        self._known_bytes += len(packed) + chunk_ends[-1] + ENTRY_BYTES * len(chunks)
+            for rows in text_slices(texts):
+                encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+                yield from (np.array(encoding.ids, TOKEN) for encoding in encodings)
+        else:
+            for group in bounded_slices(pc.binary_length(texts).to_numpy(), GROUP_BYTES, len(texts)):
+                yield from self._encode_by_chunks(texts[group])
+
+    def _encode_by_chunks(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        chunks, first_chunks = zip(*(_cut(texts[rows]) for rows in text_slices(texts)))
+        coded = pa.chunked_array(chunks).dictionary_encode()
+        distinct = coded.chunk(0).dictionary
+        encoded = [self._encode_chunks(distinct[some]) for some in text_slices(distinct)]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        starts = offsets_of(lengths)
+        for part, firsts in zip(coded.chunks, first_chunks, strict=True):
+            codes = part.indices.to_numpy()
+            own_lengths = lengths[codes]
+            yield from np.split(ids[ranges(starts[codes], own_lengths)], offsets_of(own_lengths)[firsts[1:]])
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has: they end where their bytes add up to the chunk's own."""
+        data, offsets = bytes_of(chunks)
+        # Where the tokenizer will cut between two chunks by itself, it is cheaper to pass them as one string.
+        strings = _strings(data, offsets[~_word_ends(data)[offsets]]).to_pylist()
+        (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN)
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of the texts, which share their bytes, and the index of each text's first. The last is empty."""
+    data, offsets = bytes_of(texts)
+    is_cut = _word_ends(data)
+    is_cut[offsets] = True
+    cuts = np.append(np.flatnonzero(is_cut), len(data))
+    return _strings(data, cuts), np.searchsorted(cuts, offsets[:-1])
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
@@ -99,7 +104,7 @@ def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Between which neighbouring bytes the byte-level split pattern is sure to cut.
+    """At which offsets, from 0 to the end, the byte-level split pattern is sure to cut between two bytes.
 
     It cuts before white space that follows anything else, and before a full stop or comma that follows a letter.
     """
@@ -109,4 +114,4 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     after_letter = (before >= ord("a")) & (before <= ord("z"))
     at_space, at_mark = (after == ord(" ")) | (after == ord("\n")), (after == ord(".")) | (after == ord(","))
-    return (after_visible & at_space) | (after_letter & at_mark)
+    return np.pad((after_visible & at_space) | (after_letter & at_mark), 1)[: len(data) + 1]

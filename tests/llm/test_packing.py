@@ -38,13 +38,13 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(library, encoder, texts
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [ids_of(library, text) for text in texts]
 
 
-def test_a_full_cache_and_another_kind_of_tokenizer(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 0)
+def test_several_groups_of_texts_and_another_kind_of_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokenizing, "GROUP_BYTES", 10)
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
-        own, text = Encoder(definition), "Some words, some MORE."
-        for _ in range(2):
-            assert own.encode(pa.array([text]))[0].tolist() == ids_of(Tokenizer.from_str(definition), text)
+        library, texts = Tokenizer.from_str(definition), ["Some words, some MORE.", "", "some more"]
+        encoded = Encoder(definition).encode(pa.array(texts))
+        assert [ids.tolist() for ids in encoded] == [ids_of(library, text) for text in texts]
 
 
 def test_each_placement_gives_the_least_sum_of_squares():
