@@ -27,6 +27,8 @@ from custodymart.session import checkpointed
 
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 20_000
+# Long vectors make shards and blocks smaller, so that each holds about 64 MB at most.
+MAX_GROUP_VALUES = 8_000_000
 LINKS, BUILD_BEAM, SEARCH_BEAM = 16, 100, 200
 
 INDEX = "shard int, dims int, node int, level int, neighbours array<int>, vector array<double>, vec_ids array<long>"
@@ -81,13 +83,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _deal(vectors: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors, each with its ``dims`` and one of as few groups as ``group_rows`` allows."""
+    """The usable vectors, each with its ``dims`` and one of as few groups as the bounds allow."""
     vector = F.col("vector")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.isnotnull("id") & finite & F.exists(vector, lambda value: value != 0))
     unique = checkpointed(usable.groupBy("id").agg(F.min(vector).alias("vector")))
-    groups = max(math.ceil(unique.count() / group_rows), 1)
+    n_rows, n_values = unique.agg(F.count("*"), F.sum(F.size(vector))).first()
+    groups = math.ceil(max(n_rows / group_rows, (n_values or 0) / MAX_GROUP_VALUES, 1))
     own_group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
     return unique.withColumns({group: own_group, "dims": F.size(vector)}), groups
 
