@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodymart.functions import named
 from custodymart.llm.corpus import document_key, id_of, whole_row, with_results
 from custodymart.llm.suffix_array import along_document, named_in_order, suffix_array
 from custodymart.operators.joins import lookup_join, with_group_totals
@@ -51,14 +52,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         .withColumn("gone", F.flatten(F.transform("runs", lambda run: F.sequence(run.first_line, run.last_line))))
     )
     rest = F.array_join(F.transform(F.array_except(numbers, "gone"), lambda number: lines[number]), "\n")
-    return with_results(
-        rows,
-        {
-            "text": F.coalesce(rest, "row.text"),
-            "removed_lines": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
-            "removed_runs": F.coalesce("runs", F.array()),
-        },
-    )
+    results = {
+        "text": F.coalesce(rest, "row.text"),
+        "removed_lines": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
+        "removed_runs": F.coalesce("runs", F.array()),
+    }
+    # A filter on a projected result would be pushed below these steps, and split the text again for every line.
+    # It cannot pass a generator.
+    generated = rows.select("row", F.inline(F.array(F.struct(*named(results)))))
+    return with_results(generated, {name: F.col(name) for name in results})
 
 
 def maximal_repeats(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from custodymart.llm.line_dedup import dedup_lines, maximal_repeats
 from custodymart.llm.suffix_array import suffix_array
 from tests.llm.support import CLASHING_NAMES, assert_native, documents, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.spark import plan_of
 
 LONG = "a line that is long enough to be a repeat by itself"
 
@@ -76,6 +77,7 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_a_very_long_text_of_one_repeated_line(spark):
     result = dedup_lines(documents(spark, [(1, "\n".join([LONG] * 2000))]))
     assert_same_rows(result, [(1, LONG, 1999, [(1, 1999, 1)])])
+    assert plan_of(result.where("removed_lines > 0 AND text != ''")).count("split(") == 1
 
 
 def test_no_documents(spark):
