@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodymart.llm.batches import bounded_slices, text_slices
+from custodymart.llm.batches import bounded_slices, merged_batches, text_slices
 from custodymart.llm.corpus import whole_text
-from custodymart.llm.tokenizing import TOKEN, Encoder, read_tokenizer
+from custodymart.llm.tokenizing import GROUP_BYTES, TOKEN, Encoder, read_tokenizer
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -58,12 +58,14 @@ def pack_documents(
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, packer = Encoder(definition), SumOfSquaresPacker(window)
-        for batch in batches:
+        for batch in merged_batches(batches, GROUP_BYTES // 2):
             encoded = encoder.encode(batch["text"])
             for rows in text_slices(batch["text"]):
                 for doc_id in batch["doc_id"][rows].to_pylist():
                     packer.add(doc_id, np.concatenate([next(encoded), end]))
                 yield from _as_batches(packer.take_closed(), window)
+            del batch, encoded
+            pa.default_memory_pool().release_unused()
         packer.close_all()
         yield from _as_batches(packer.take_closed(), window)
 
