@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodymart.llm import queries
+from custodymart.llm.batches import prefer_small_batches
 from custodymart.llm.corpus import corpus_table
 from custodymart.llm.domains import with_memberships
 from custodymart.llm.line_dedup import dedup_lines
@@ -27,6 +28,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty texts, and repeated rows, stay."""
+    prefer_small_batches(spark)
     model = queries.toxicity_model(docs, corpus_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, model).where(F.col("score") < queries.TOXIC_FROM).select(DOCUMENT_COLUMNS)
 
@@ -44,11 +46,13 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one of each repeated row. Blank texts stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that domains and sources get their target shares. Texts without words go."""
+    prefer_small_batches(spark)
     docs = docs.select(DOCUMENT_COLUMNS)
     classifier = queries.domain_classifier(docs, corpus_table(spark, sf_dir, "labels"))
     mixture = queries.target_mixture(queries.membership_table(docs, classifier), classifier)
@@ -58,6 +62,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens. Gives one row per piece, with its place and its token ids."""
+    prefer_small_batches(spark)
     return pieces_of(pack_documents(docs))
 
 
