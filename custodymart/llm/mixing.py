@@ -5,8 +5,9 @@ domain d, and r * t to its source. The rates minimise the squared distance of th
 each divided by the tokens available, subject to 0 <= r <= max_rate. They are fitted by accelerated projected
 gradient descent (Beck and Teboulle, 2009).
 
-A step is one aggregation over all documents, of which only the totals are collected. A document's rate follows
-from its memberships and the list of steps, so rates are never stored, shuffled or joined.
+A step is one aggregation over all documents. The sources' totals and gradients stay in a table, so there may be
+any number of sources; only the domains' totals are collected. A document's rate follows from its memberships, its
+source's row and the list of steps, so rates are never stored.
 """
 
 from __future__ import annotations
@@ -20,81 +21,81 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodymart.llm.corpus import whole_row, with_results
+from custodymart.llm.corpus import literal_table, whole_row, with_results
+from custodymart.operators.joins import lookup_join
 from custodymart.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The descent ends once every total is within this share of the budget from its target, or stops getting closer.
+# The descent ends once each domain, and all sources together, miss their targets by at most this share of the
+# budget, or once the totals stop moving.
 TOLERANCE = 1e-3
 MAX_STEPS = 100
-MAX_NAMED_SOURCES = 64
 
 
 class Mixture(NamedTuple):
-    """A fitted mixture. ``targets`` and ``expected`` give tokens per domain, per source, and for other sources."""
+    """A fitted mixture. ``targets`` and ``expected`` give the tokens of each domain.
+
+    The table ``sources`` has the ``target`` and ``expected`` tokens of each ``source``, and its ``pulls``: its part
+    of the gradient in each of the ``steps``. The null source stands for all that have no weight of their own.
+    """
 
     domains: tuple[str, ...]
-    sources: tuple[str, ...]
+    sources: DataFrame
     first_rate: float
     max_rate: float
+    targets: np.ndarray
+    expected: np.ndarray
     steps: tuple[dict, ...] = ()
-    targets: tuple[float, ...] = ()
-    expected: tuple[float, ...] = ()
 
 
-def tempered_source_weights(members: DataFrame, exponent: float) -> dict[str | None, float]:
-    """Weights in proportion to each source's tokens to the power ``exponent``; below 1 this reins in large ones.
-
-    The ``MAX_NAMED_SOURCES`` largest are named. The key None stands for all the others, and for null.
-    """
-    sizes = members.groupBy("source").agg(F.pow(F.sum("tokens"), exponent).alias("weight"))
-    named = dict(sizes.dropna().orderBy(F.desc("weight"), "source").limit(MAX_NAMED_SOURCES).collect())
-    others = sizes.where(F.isnull("source") | ~F.col("source").isin(list(named))).agg(F.sum("weight")).first()[0]
-    return {**named, None: others or 0.0}
+def tempered_source_weights(members: DataFrame, exponent: float) -> DataFrame:
+    """Each ``source`` with a ``weight`` of its tokens to the power ``exponent``; below 1 this reins in large ones."""
+    return members.groupBy("source").agg(F.pow(F.sum("tokens"), exponent).alias("weight"))
 
 
 def fit_mixture(
     members: DataFrame,
     domains: Sequence[str],
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: DataFrame | Mapping[str | None, float] | None = None,
     budget: float = 1.0,
     max_rate: float = 4.0,
 ) -> Mixture:
     """Fit rates for rows of ``source``, ``tokens`` and ``posteriors`` over ``domains``.
 
     The mixture is to have ``budget`` times the corpus's tokens, shared by ``domain_weights`` and also by
-    ``source_weights``, in which None stands for null and unnamed sources. Weights are relative and default to
-    zero. A domain or source without tokens yields its share to the others. Targets that cannot all be met are
-    approached as closely as the bounds allow, with a warning.
+    ``source_weights``: a mapping, or a table of ``source`` and ``weight``, in which null stands for null and
+    unnamed sources. Weights are relative and default to zero, and those of a repeated source add up. A domain or
+    source without tokens yields its share to the others. Targets that cannot all be met are approached as closely
+    as the bounds allow, with a warning.
     """
-    source_weights = source_weights or {None: 1.0}
-    if min(budget, max_rate, *domain_weights.values(), *source_weights.values()) < 0:
+    if not isinstance(source_weights, DataFrame):
+        listed = (source_weights or {None: 1.0}).items()
+        source_weights = literal_table(members.sparkSession, listed, "source string, weight double")
+    weights = checkpointed(source_weights.groupBy(_source()).agg(F.sum("weight").cast("double").alias("weight")))
+    if min(budget, max_rate, *domain_weights.values()) < 0 or not weights.where("weight < 0").isEmpty():
         raise ValueError("Weights, budget and max_rate must not be negative")
-    sources = tuple(source for source in source_weights if source is not None)
-    mixture = Mixture(tuple(domains), sources, min(budget, max_rate), max_rate)
-    members = checkpointed(members.select("tokens", "posteriors", _source_number(mixture).alias("group")))
-
-    available = _totals(members, mixture, F.lit(1.0))
-    by_domain, by_source = np.split(available, [len(domains)])
-    wanted = budget * by_source.sum()
-    shares = _shares(domain_weights, domains, by_domain), _shares(source_weights, [*sources, None], by_source)
-    targets, slack = wanted * np.concatenate(shares), TOLERANCE * wanted
-
-    expected, last_pull, still = mixture.first_rate * available, 0.0, 0
-    while np.abs(expected - targets).max() > slack and still < 2 and (done := len(mixture.steps)) < MAX_STEPS:
-        # Scaled by the tokens available, the domains and the sources each add at most 1 to the curvature.
-        pull = np.divide(expected - targets, 2 * available, out=np.zeros(len(available)), where=available > 0)
-        momentum = max(done - 1, 0) / (done + 2)
-        # Totals are linear in the rates, so the gradient at the extrapolated rates needs no pass of its own.
-        ahead = pull + momentum * (pull - last_pull)
-        mixture = mixture._replace(steps=(*mixture.steps, {"momentum": momentum, "pull": ahead.tolist()}))
-        before, expected, last_pull = expected, _totals(members, mixture, _rate(mixture)), pull
-        still = still + 1 if np.abs(expected - before).max() < slack / 20 else 0
-    if (miss := np.abs(expected - targets).max()) > slack:
-        log.warning("The corpus cannot meet the mixture: one total is off by %.0f of %.0f tokens", miss, wanted)
-    return mixture._replace(targets=tuple(targets.tolist()), expected=tuple(expected.tolist()))
+
+    members = members.select(_source(), "tokens", "posteriors").where("tokens > 0")
+    named = lookup_join(members, weights.select("source", F.col("source").alias("named")), ["source"])
+    members = checkpointed(named.select(F.col("named").alias("source"), "tokens", "posteriors"))
+    sizes = checkpointed(_by_source(_tokens_taken(members, domains, F.lit(1.0)), weights))
+    (tokens, all_weight), available = _sums(sizes, domains, F.col("taken"), F.col("weight"))
+
+    wanted, first_rate = budget * tokens, min(budget, max_rate)
+    sources = sizes.select(
+        "source",
+        F.col("taken").alias("available"),
+        (F.coalesce("weight", F.lit(0.0)) * (wanted / (all_weight or 1.0))).alias("target"),
+        (F.col("taken") * first_rate).alias("expected"),
+        F.lit(0.0).alias("last_pull"),
+        F.array().cast("array<double>").alias("pulls"),
+    )
+    shares = np.array([domain_weights.get(name, 0.0) for name in domains]) * (available > 0)
+    targets = wanted * shares / (shares.sum() or 1.0)
+    start = Mixture(tuple(domains), sources, first_rate, max_rate, targets, first_rate * available)
+    return _descend(members, start, available, wanted)
 
 
 def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -104,8 +105,11 @@ def with_rates(members: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     memberships have the same rate, and repeated rows also the same copies. Null ids and sources are allowed.
     Other columns are kept unless they are named like a result.
     """
-    inputs = "doc_id", "tokens", "posteriors", _source_number(mixture).alias("group")
-    rated = members.select(whole_row(), *inputs).withColumn("rate", _rate(mixture))
+    rows = members.select(whole_row(), "doc_id", "tokens", "posteriors", _source())
+    unnamed = mixture.sources.where(F.isnull("source")).first()
+    unnamed_pulls = F.from_json(F.lit(json.dumps(unnamed.pulls if unnamed else [])), "array<double>")
+    rows = _by_source(rows, mixture.sources.select("source", "pulls"))
+    rated = rows.withColumn("pulls", F.coalesce("pulls", unnamed_pulls)).withColumn("rate", _rate(mixture))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "tokens"), 11) * 2.0**-53
     return with_results(rated, {"rate": F.col("rate"), "copies": F.floor(F.col("rate") + chance).cast("int")})
 
@@ -115,37 +119,69 @@ def resample(rated: DataFrame) -> DataFrame:
     return with_results(rated.select(whole_row(), F.explode(F.array_repeat(F.lit(0), "copies"))), {})
 
 
-def _source_number(mixture: Mixture) -> Column:
-    names = F.array(*map(F.lit, mixture.sources)).cast("array<string>")
-    place = F.nullif(F.array_position(names, F.col("source").cast("string")), F.lit(0))
-    return F.coalesce(place - 1, F.lit(len(mixture.sources))).cast("int")
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
-def _shares(weights: Mapping, names: Sequence, available: np.ndarray) -> np.ndarray:
-    shares = np.array([weights.get(name, 0.0) for name in names]) * (available > 0)
-    return shares / (shares.sum() or 1.0)
+def _by_source(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    return lookup_join(rows, lookup, ["source"], null_matches=True)
+
+
+def _descend(members: DataFrame, mixture: Mixture, available: np.ndarray, wanted: float) -> Mixture:
+    """Add steps until the totals meet their targets. ``available`` gives each domain's tokens in the corpus."""
+    excess = F.col("expected") - F.col("target")
+    miss = max([mixture.sources.agg(F.sum(F.abs(excess))).first()[0] or 0.0, *abs(mixture.expected - mixture.targets)])
+    slack, last_pull, still = TOLERANCE * wanted, 0.0, 0
+    while miss > slack and still < 2 and (done := len(mixture.steps)) < MAX_STEPS:
+        # Scaled by the tokens available, the domains and the sources each add at most 1 to the curvature.
+        pull = (mixture.expected - mixture.targets) / (2 * np.where(available > 0, available, np.inf))
+        source_pull = excess / (2 * F.col("available"))
+        # Totals are linear in the rates, so the gradient at the extrapolated rates needs no pass of its own.
+        momentum = max(done - 1, 0) / (done + 2)
+        step = {"number": done, "momentum": momentum, "pull": (pull + momentum * (pull - last_pull)).tolist()}
+        pulls = F.array_append("pulls", source_pull + momentum * (source_pull - F.col("last_pull")))
+        sources = mixture.sources.withColumns({"pulls": pulls, "last_pull": source_pull})
+        mixture, last_pull = mixture._replace(steps=(*mixture.steps, step)), pull
+
+        taken = _tokens_taken(_by_source(members, sources.select("source", "pulls")), mixture.domains, _rate(mixture))
+        sources = checkpointed(_by_source(taken, sources))
+        distances = (F.abs(F.col("taken") - F.col(name)) for name in ("target", "expected"))
+        (source_miss, source_move), expected = _sums(sources, mixture.domains, *distances)
+        miss = max([source_miss, *abs(expected - mixture.targets)])
+        still = still + 1 if max([source_move, *abs(expected - mixture.expected)]) < slack / 20 else 0
+        sources = sources.drop("expected", "by_domain").withColumnRenamed("taken", "expected")
+        mixture = mixture._replace(sources=sources, expected=expected)
+    if miss > slack:
+        log.warning("The corpus cannot meet the mixture: it is off by %.0f of %.0f tokens", miss, wanted)
+    return mixture
 
 
 def _rate(mixture: Mixture) -> Column:
     """Take a row through the steps so far: extrapolate, descend along its own gradient, project."""
-    n_domains = len(mixture.domains)
 
     def take(rates: Column, step: Column) -> Column:
-        by_domain = sum(F.col("posteriors")[domain] * step["pull"][domain] for domain in range(n_domains))
-        gradient = by_domain + step["pull"][F.col("group") + n_domains]
+        by_domain = sum(F.col("posteriors")[domain] * step["pull"][domain] for domain in range(len(mixture.domains)))
+        gradient = by_domain + F.coalesce(F.get("pulls", step["number"]), F.lit(0.0))
         moved = rates["now"] + step["momentum"] * (rates["now"] - rates["before"]) - gradient
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
         return F.struct(projected.alias("now"), rates["now"].alias("before"))
 
-    steps = F.from_json(F.lit(json.dumps(mixture.steps)), "array<struct<momentum: double, pull: array<double>>>")
+    step_type = "struct<number: int, momentum: double, pull: array<double>>"
+    steps = F.from_json(F.lit(json.dumps(mixture.steps)), f"array<{step_type}>")
     first = F.lit(float(mixture.first_rate))
     rate = F.aggregate(steps, F.struct(first.alias("now"), first.alias("before")), take)["now"]
     return F.when(F.col("tokens") > 0, rate).otherwise(0.0)
 
 
-def _totals(members: DataFrame, mixture: Mixture, rate: Column) -> np.ndarray:
-    taken = F.col("taken")
-    by_domain = [F.sum(taken * F.col("posteriors")[domain]) for domain in range(len(mixture.domains))]
-    by_source = [F.sum(F.when(F.col("group") == group, taken)) for group in range(len(mixture.sources) + 1)]
-    (totals,) = members.withColumn("taken", rate * F.col("tokens")).agg(*by_domain, *by_source).collect()
-    return np.array([total or 0.0 for total in totals])
+def _tokens_taken(members: DataFrame, domains: Sequence[str], rate: Column) -> DataFrame:
+    """For each ``source``, the tokens ``taken`` at ``rate``, and how they divide ``by_domain``."""
+    by_domain = F.array(*(F.sum(F.col("taken") * F.col("posteriors")[place]) for place in range(len(domains))))
+    sources = members.withColumn("taken", rate * F.col("tokens")).groupBy("source")
+    return sources.agg(F.sum("taken").alias("taken"), by_domain.cast("array<double>").alias("by_domain"))
+
+
+def _sums(sources: DataFrame, domains: Sequence[str], *figures: Column) -> tuple[list[float], np.ndarray]:
+    """The sums over all sources of ``figures``, and of the tokens ``by_domain``."""
+    summed = *figures, *(F.col("by_domain")[place] for place in range(len(domains)))
+    sums = [total or 0.0 for total in sources.agg(*map(F.sum, summed)).collect()[0]]
+    return sums[: len(figures)], np.array(sums[len(figures) :])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custodymart.llm.domains import fit_domains, with_memberships
 from custodymart.llm.mixing import fit_mixture, resample, tempered_source_weights, with_rates
+from custodymart.session import settings
 from tests.llm.support import documents, prose, with_clashing_columns
 
 DOMAINS = "a", "b", "c"
@@ -44,6 +45,30 @@ def test_expected_totals_meet_the_targets_despite_soft_memberships_and_a_hot_sou
     assert resample(rated).count() == copies.sum()
 
 
+def test_each_of_hundreds_of_sources_meets_its_own_target_without_a_broadcast(spark):
+    rng = np.random.default_rng(4)
+    sources = np.concatenate([np.zeros(3000, int), np.repeat(np.arange(1, 301), rng.integers(5, 40, 300))])
+    posteriors, tokens = rng.dirichlet([0.3, 0.3, 0.3], len(sources)), rng.integers(1, 300, len(sources))
+    columns = {"source": sources.astype(str), "tokens": tokens, "posteriors": posteriors.tolist()}
+    members = spark.createDataFrame(pa.table({"doc_id": np.arange(len(sources)), **columns}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixture = fit_mixture(members, DOMAINS, {"a": 4, "b": 3, "c": 3}, tempered_source_weights(members, 0.5), 0.5)
+        rates = np.array(with_rates(members, mixture).orderBy("doc_id").select("rate").collect()).ravel()
+
+    shares, weights = rates * tokens / (0.5 * tokens.sum()), np.sqrt(np.bincount(sources, tokens))
+    assert np.abs(np.bincount(sources, shares) - weights / weights.sum()).sum() <= 1e-3
+    assert shares @ posteriors == pytest.approx([0.4, 0.3, 0.3], abs=1e-3)
+
+
+def test_null_and_unnamed_sources_share_one_weight(spark):
+    rows = [(number, source, 100, [1.0, 0.0, 0.0]) for number, source in enumerate(["named", "other", "third", None])]
+    members = spark.createDataFrame(rows, MEMBERS)
+    rated = with_rates(members, fit_mixture(members, DOMAINS, {"a": 1}, {"named": 1, None: 1}))
+    assert [row.rate for row in rated.orderBy("doc_id").collect()] == pytest.approx([2, 2 / 3, 2 / 3, 2 / 3], abs=4e-3)
+    with pytest.raises(ValueError, match="negative"):
+        fit_mixture(members, DOMAINS, {"a": 1}, {"named": -1})
+
+
 def test_an_unreachable_target_is_approached_with_a_warning(spark, caplog):
     members = spark.createDataFrame([(1, "s", 900, [1.0, 0.0, 0.0]), (2, "s", 100, [0.0, 1.0, 0.0])], MEMBERS)
     mixture = fit_mixture(members, DOMAINS, {"a": 1, "b": 1, "c": 1}, max_rate=2.0)
@@ -58,7 +83,7 @@ def test_odd_rows_and_clashing_columns(spark):
     classifier = fit_domains(docs.withColumn("domain", F.lit("unlisted")), DOMAINS)
     members = with_memberships(docs, classifier)
     sources = tempered_source_weights(members, 1.0)
-    assert sources == {"s": 2, None: 300_002}
+    assert dict(sources.collect()) == {"s": 2, None: 300_002}
     mixture = fit_mixture(members, classifier.domains, dict.fromkeys(DOMAINS, 1), sources, budget=2.0)
     mixed = resample(with_rates(members, mixture))
     assert mixed.columns == [*docs.columns, "posteriors", "rate", "copies"]
