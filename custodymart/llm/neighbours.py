@@ -17,7 +17,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from custodymart.llm.batches import offsets_of, ragged, ranges, to_lists, to_matrix
@@ -39,10 +39,11 @@ Finder = Callable[[Graph, np.ndarray], np.ndarray]
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = SHARD_ROWS, links: int = LINKS, beam: int = BUILD_BEAM
+    vectors: DataFrame, shard_rows: int = SHARD_ROWS, links: int = LINKS, beam: int = BUILD_BEAM, min_shards: int = 1
 ) -> DataFrame:
-    """Index every usable vector, in shards of about ``shard_rows``. The table can be saved and searched later.
+    """Index every usable vector. The table can be saved and searched later.
 
+    A shard holds up to about ``shard_rows``, and there are at least ``min_shards``, which are built side by side.
     A node's ``neighbours`` are one flat array: ``2 * links`` for layer 0, then ``links`` for each further layer
     up to its ``level``. Equal vectors of a shard share a node, which lists their ``vec_ids``.
     """
@@ -52,8 +53,8 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         return _index_shard(shard, links, beam)
 
-    dealt, _ = _deal(vectors, "shard", shard_rows)
-    return checkpointed(dealt.groupBy("shard", "dims").applyInArrow(build, INDEX))
+    dealt, shards = _deal(vectors, "shard", shard_rows, min_shards)
+    return checkpointed(_in_tasks(dealt, shards, "shard", "dims").applyInArrow(build, INDEX))
 
 
 def search_index(
@@ -82,7 +83,13 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _deal(vectors: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
+def _in_tasks(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Group by ``keys`` in a stated number of tasks. Adaptive execution would merge them, as it sees only bytes."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(2 * groups, partitions), *keys).groupBy(*keys)
+
+
+def _deal(vectors: DataFrame, group: str, group_rows: int, min_groups: int = 1) -> tuple[DataFrame, int]:
     """The usable vectors, each with its ``dims`` and one of as few groups as the bounds allow."""
     vector = F.col("vector")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
@@ -90,7 +97,7 @@ def _deal(vectors: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, i
     usable = rows.where(F.isnotnull("id") & finite & F.exists(vector, lambda value: value != 0))
     unique = checkpointed(usable.groupBy("id").agg(F.min(vector).alias("vector")))
     n_rows, n_values = unique.agg(F.count("*"), F.sum(F.size(vector))).first()
-    groups = math.ceil(max(n_rows / group_rows, (n_values or 0) / MAX_GROUP_VALUES, 1))
+    groups = math.ceil(max(n_rows / group_rows, (n_values or 0) / MAX_GROUP_VALUES, min_groups, 1))
     own_group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
     return unique.withColumns({group: own_group, "dims": F.size(vector)}), groups
 
@@ -103,8 +110,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_queries: int, fi
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
     offered = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    meeting = "shard", "block", "dims"
-    meetings = offered.groupBy(*meeting).cogroup(asked.groupBy(*meeting))
+    meeting = (last_shard + 1) * blocks, "shard", "block", "dims"
+    meetings = _in_tasks(offered, *meeting).cogroup(_in_tasks(asked, *meeting))
     hits = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
     best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -20,6 +20,7 @@ from custodymart.session import checkpointed
 NEIGHBOURS = 20
 # The vectors whose id is a multiple of this are the queries.
 QUERY_EVERY = 20
+MIN_INDEX_SHARDS = 8
 
 FOLDS = 5
 TOXIC_FROM = 0.5
@@ -70,7 +71,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
-    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    index = build_index(embeddings, min_shards=MIN_INDEX_SHARDS)
+    return search_index(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_recall_over_several_shards_and_blocks_with_a_crowd_of_equal_vectors(str
     assert recall(search_index(index, queries, 20, beam=60, block_queries=25), exact) >= 0.95
 
 
+def test_a_small_table_is_spread_over_shards_and_yields_all_its_candidates(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(15, 4)).tolist()))
+    index = build_index(table, min_shards=8)
+    assert index.select("shard").distinct().count() > 4 and len(index.inputFiles()) > 1
+    found = search_index(index, table, 20)
+    assert found.count() == 15 * 14
+    assert_same_rows(found, search_exactly(build_index(table), table, 20).collect())
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [9.0, 9.0]), (3, [2.0, -1.0]), (4, [1.0, 1.0, 1.0])]
