@@ -50,7 +50,9 @@ def scan_licenses(
     read = _read_words(docs, templates, phrases)
     rivals = Window.partitionBy("doc", "block", "family")
     merit = F.struct("containment", "overlap")
-    winners = _join(read, templates, threshold).withColumn("wins", merit == F.max(merit).over(rivals)).where("wins")
+    # Copies of a row are merged first, which leaves a window with at most one row per template.
+    matches = _join(read, templates, threshold).distinct()
+    winners = matches.withColumn("wins", merit == F.max(merit).over(rivals)).where("wins")
     found = winners.groupBy("doc").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
 
     def listed(labels: Column) -> Column:
