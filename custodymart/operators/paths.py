@@ -3,6 +3,9 @@
 Repeating the equation would take as many steps as paths take to fade, which is very many on a cycle that barely
 leaks. GMRES (Saad and Schultz, 1986) instead takes the best combination of all its steps so far. Its vectors are
 columns of a table with one row per node, and only their inner products are collected.
+
+Every step stores that table, so a step follows several edges at once: the equation, put into itself a few times,
+has the same solution and needs far fewer steps.
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ from pyspark.sql import functions as F
 
 from custodymart.operators.joins import lookup_join
 from custodymart.operators.ordered import DEFAULT_HOT_GROUP_ROWS, HOT_GROUP_SETTING
+from custodymart.operators.relational import stack
 from custodymart.session import checkpointed
 
+# The edges that one step follows.
+HOPS = 4
 # The steps between restarts, and so the numbers kept per node. It doubles whenever a cycle achieves little.
 CYCLE_STEPS = 50
 # The part of a residual, relative to the value, that rounding alone can cause.
@@ -34,13 +40,14 @@ def path_weights(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -
     steps, last_norm = CYCLE_STEPS, math.inf
     try:
         while True:
-            state = checkpointed(_with_product(guess, edges, F.col("value")))
-            residual = 1 + F.col("product") - F.col("value")
+            ones = guess.select("node", "slices", F.lit(1.0).alias("entry"))
+            state = checkpointed(_with_product(guess, edges, F.col("value"), ones))
+            residual = F.col("product") - F.col("value")
             worst, norm, size = state.agg(
                 F.max(F.abs(residual) - ROUNDING * F.col("value")), F.sqrt(F.sum(residual * residual)), F.count("*")
             ).first()
             if not size or worst <= tolerance:
-                return nodes.join(state.select("node", (1 + F.col("product")).alias("value")), "node")
+                return nodes.join(state.select("node", F.col("product").alias("value")), "node")
             if not norm < last_norm / 2:
                 if steps >= size:
                     raise ArithmeticError("The paths of this graph do not fade out")
@@ -61,15 +68,21 @@ def _partition(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame
     slices = edges.groupBy("neighbour").agg(F.ceil(F.count("*") / hot_rows).alias("slices"))
     nodes = checkpointed(nodes.join(slices.toDF("node", "slices"), "node", "left"))
     sliced = lookup_join(edges, slices, ["neighbour"]).withColumn("slice", F.pmod(F.xxhash64("node"), "slices") + 1)
-    placed = sliced.drop("slices").repartition(int(conf.get("spark.sql.shuffle.partitions")), "neighbour", "slice")
+    # An edge carries the slices of its own node, so that a sum can be passed on without looking them up.
+    onward = lookup_join(sliced.drop("slices"), nodes, ["node"], "inner")
+    placed = onward.repartition(int(conf.get("spark.sql.shuffle.partitions")), "neighbour", "slice")
     return nodes.withColumn("value", F.lit(1.0)), placed.sortWithinPartitions("neighbour", "slice").persist()
 
 
-def _with_product(state: DataFrame, edges: DataFrame, vector: Column) -> DataFrame:
-    """Add ``product``: for each node, the weighted sum of ``vector`` over its neighbours."""
-    offered = state.select("node", F.explode(F.sequence(F.lit(1), "slices")), vector).toDF("neighbour", "slice", "sent")
-    received = F.sum(F.col("weight") * F.col("sent")).alias("product")
-    sums = edges.join(offered, ["neighbour", "slice"]).groupBy("node").agg(received)
+def _with_product(state: DataFrame, edges: DataFrame, vector: Column, *added: DataFrame) -> DataFrame:
+    """Add ``product``: ``vector`` after ``HOPS`` weighted sums over neighbours, to each of which ``added`` adds."""
+    reached = state.select("node", "slices", vector.alias("entry"))
+    each_slice, weighted = F.explode(F.sequence(F.lit(1), "slices")), F.col("weight") * F.col("sent")
+    for _ in range(HOPS):
+        offered = reached.select("node", each_slice, "entry").toDF("neighbour", "slice", "sent")
+        received = edges.join(offered, ["neighbour", "slice"]).select("node", "slices", weighted.alias("entry"))
+        reached = stack([received, *added]).groupBy("node", "slices").agg(F.sum("entry").alias("entry"))
+    sums = reached.select("node", F.col("entry").alias("product"))
     return state.join(sums, "node", "left").withColumn("product", F.coalesce("product", F.lit(0.0)))
 
 
