@@ -17,7 +17,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from custodymart.llm.batches import offsets_of, ragged, ranges, to_lists, to_matrix
@@ -53,8 +53,8 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         return _index_shard(shard, links, beam)
 
-    dealt, shards = _deal(vectors, "shard", shard_rows, min_shards)
-    return checkpointed(_in_tasks(dealt, shards, "shard", "dims").applyInArrow(build, INDEX))
+    dealt, _ = _deal(vectors, "shard", shard_rows, min_shards)
+    return checkpointed(_in_tasks(dealt, F.col("shard"), "shard", "dims").applyInArrow(build, INDEX))
 
 
 def search_index(
@@ -83,10 +83,15 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _in_tasks(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
-    """Group by ``keys`` in a stated number of tasks. Adaptive execution would merge them, as it sees only bytes."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(2 * groups, partitions), *keys).groupBy(*keys)
+def _in_tasks(rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+    """Group by ``keys``, and deal the groups to the tasks in turn, by their ``number``.
+
+    Hashing would give some tasks several groups while others idle, and adaptive execution would merge tasks,
+    as it sees only their bytes.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, F.col("task")).groupBy("task", *keys)
 
 
 def _deal(vectors: DataFrame, group: str, group_rows: int, min_groups: int = 1) -> tuple[DataFrame, int]:
@@ -110,7 +115,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_queries: int, fi
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
     offered = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    meeting = (last_shard + 1) * blocks, "shard", "block", "dims"
+    meeting = F.col("shard").cast("long") * blocks + F.col("block"), "shard", "block", "dims"
     meetings = _in_tasks(offered, *meeting).cogroup(_in_tasks(asked, *meeting))
     hits = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
     best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

@@ -7,6 +7,7 @@ from custodymart.llm.hnsw import NO_NODE, build_graph, search_graph
 from custodymart.llm.neighbours import build_index, recall, search_exactly, search_index
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.spark import plan_of
 
 
 def embeddings(spark, rows):
@@ -54,6 +55,14 @@ def test_a_small_table_is_spread_over_shards_and_yields_all_its_candidates(spark
     assert_same_rows(found, search_exactly(build_index(table), table, 20).collect())
 
 
+def test_no_two_shards_share_a_task_while_another_is_free(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(200, 4)).tolist()))
+    index = build_index(table, min_shards=8)
+    assert len(index.inputFiles()) == 8
+    # One exchange for the index, one for the queries, and one to merge the shards' results.
+    assert plan_of(search_index(index, table, 5, block_queries=80)).count("Exchange") == 3
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [9.0, 9.0]), (3, [2.0, -1.0]), (4, [1.0, 1.0, 1.0])]
