@@ -8,16 +8,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from custodymart.session import BATCH_BYTES_SETTING as BATCH_BYTES_SETTING
+from custodymart.session import prefer_small_batches as prefer_small_batches
+
 # Working arrays take some tens of bytes for each byte of text, so a task works on this much at a time.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 3 << 20
-
 
 class Words(NamedTuple):
     """The words of some texts, in order, as ``codes`` into their ``distinct`` values."""
@@ -28,15 +28,6 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python a few megabytes at a time, unless it has a setting of its own.
-
-    An executor holds several copies of a batch outside its heap, which adds up at Spark's default size.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def merged_batches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they hold ``min_bytes``, or run out."""
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from custodymart.functions.text import strip
 from custodymart.operators.relational import spread
+from custodymart.session import prefer_small_batches
 from custodymart.sources import markup
 
 # The page reader travels with the task, so executors need not have this package installed.
@@ -26,6 +27,7 @@ def records_per_page(pages: DataFrame, card: str, fields: Mapping[str, str], kee
     ``fields`` maps names to class selectors. A field is the untrimmed text of the card's first matching
     descendant, or null. Comments, scripts and a null ``html`` hold no cards.
     """
+    prefer_small_batches(pages.sparkSession)
     pages = pages.select(*keep, "html")
     record = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType([*pages.schema[:-1], StructField("records", ArrayType(record))])
