@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from custodymart import filesystem
 from custodymart.functions import ColumnOrName, named
 from custodymart.operators.relational import spread, stack
-from custodymart.session import scratch_folder
+from custodymart.session import prefer_small_batches, scratch_folder
 from custodymart.sources import decoders
 from custodymart.sources.cells import MISSING_TOKENS, with_types
 from custodymart.sources.schemas import SCHEMAS, Schema
@@ -112,6 +112,7 @@ def decode_files(
 
     A small input is first shared out among the cores, unless it is to be decoded ``in_place``.
     """
+    prefer_small_batches(files.sparkSession)
     declared = {dataset: schema.columns for dataset, schema in schemas.items()}
     files = files.select(*SCHEMAS["landed_files"].columns)
     decoded = (files if in_place else spread(files)).mapInArrow(

@@ -4,7 +4,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from custodymart.sources import markup, pages
+from custodymart.sources import decoders, markup, pages
+from custodymart.sources.files import decode_files
+from custodymart.sources.schemas import SCHEMAS
 
 MEGABYTE = 1 << 20
 
@@ -32,3 +34,17 @@ def test_a_large_batch_of_pages_is_read_in_slices_that_lose_nothing():
     slices = list(markup.extract_batches(iter([batch]), ".card", {"text": ""}))
     assert max(map(len, slices)) <= 500
     assert pa.Table.from_batches(slices).to_pylist() == [{"page": text, "records": [{"text": text}]} for text in texts]
+
+
+def test_delivered_files_reach_python_a_few_megabytes_at_a_time(bulky, monkeypatch):
+    schema = decoders.DECODED
+
+    def batch_sizes(batches, **_):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"row_count": batch.nbytes}] * batch.num_rows, schema)
+
+    monkeypatch.setattr(decoders, "decode_batches", batch_sizes)
+    blank = {name: F.lit(None).cast(kind) for name, kind in SCHEMAS["landed_files"].columns.items()}
+    files = bulky.withColumns(blank | {"content": F.col("text").cast("binary")})
+    sizes = decode_files(files, in_place=True).decoded.select("row_count").collect()
+    assert len(sizes) == 120 and max(size for (size,) in sizes) < 4 * MEGABYTE
