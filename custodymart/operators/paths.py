@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custodymart.operators.joins import lookup_join
 from custodymart.operators.ordered import DEFAULT_HOT_GROUP_ROWS, HOT_GROUP_SETTING
 from custodymart.operators.relational import stack
-from custodymart.session import checkpointed
+from custodymart.session import checkpointed, settings
 
 # The edges that one step follows.
 HOPS = 4
@@ -28,6 +28,12 @@ CYCLE_STEPS = 50
 # The part of a residual, relative to the value, that rounding alone can cause.
 ROUNDING = 1e-14
 
+# The nodes or edges that one task takes in a step, once every core has some.
+ROWS_PER_TASK = 200_000
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# The edges lie sorted and free of skew, so a step runs as one job, with no pause to plan again or to broadcast.
+STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def path_weights(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Add ``value`` to ``nodes``, solving ``value[node] = 1 + sum(weight * value[neighbour])`` over ``edges``.
@@ -36,42 +42,56 @@ def path_weights(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10) -
     random walk both have this form. Weights must not be negative, and paths must fade out. It stops when no
     node's equation is off by more than ``tolerance``, which bounds the relative error of every value.
     """
-    guess, edges = _partition(nodes.select("node"), checkpointed(edges.select("node", "neighbour", "weight")))
-    steps, last_norm = CYCLE_STEPS, math.inf
-    try:
-        while True:
-            ones = guess.select("node", "slices", F.lit(1.0).alias("entry"))
-            state = checkpointed(_with_product(guess, edges, F.col("value"), ones))
-            residual = F.col("product") - F.col("value")
-            worst, norm, size = state.agg(
-                F.max(F.abs(residual) - ROUNDING * F.col("value")), F.sqrt(F.sum(residual * residual)), F.count("*")
-            ).first()
-            if not size or worst <= tolerance:
-                return nodes.join(state.select("node", F.col("product").alias("value")), "node")
-            if not norm < last_norm / 2:
-                if steps >= size:
-                    raise ArithmeticError("The paths of this graph do not fade out")
-                steps *= 2
-            start = state.withColumn("basis", F.array(residual / norm)).drop("product")
-            guess, last_norm = _improve(start, edges, norm, steps, tolerance), norm
-    finally:
-        edges.unpersist()
-
-
-def _partition(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shuffle the edges once for all steps. Those to a hub are cut into ``slices``, each of which gets its value.
-
-    The cached partitions come straight from a stored table, from which a lost one is rebuilt.
+    spark = nodes.sparkSession
+    guess, edges = _slice_hubs(nodes.select("node"), checkpointed(edges.select("node", "neighbour", "weight")))
+    tasks = _task_count(spark, max(guess.count(), edges.count()))
+    with settings(spark, {**STEP_SETTINGS, PARTITIONS_SETTING: str(tasks)}):
+        # The edges are shuffled once for all steps, straight from a stored table from which a lost part is rebuilt.
+        edges = edges.repartition(tasks, "neighbour", "slice").sortWithinPartitions("neighbour", "slice").persist()
+        try:
+            return nodes.join(_solve(guess, edges, tolerance), "node")
+        finally:
+            edges.unpersist()
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """As many tasks as the graph needs. The session's number suits the far larger table that it was counted from.
+
+    A shuffle has a block for each pair of tasks, and a solution takes hundreds of shuffles.
     """
-    conf = nodes.sparkSession.conf
-    hot_rows = int(conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    at_least = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING)))
+    return max(at_least, math.ceil(rows / ROWS_PER_TASK))
+
+
+def _solve(guess: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    """Improve ``guess`` cycle by cycle until every equation holds, and return each ``node`` with its ``value``."""
+    steps, last_norm = CYCLE_STEPS, math.inf
+    while True:
+        ones = guess.select("node", "slices", F.lit(1.0).alias("entry"))
+        state = checkpointed(_with_product(guess, edges, F.col("value"), ones))
+        residual = F.col("product") - F.col("value")
+        worst, norm, size = state.agg(
+            F.max(F.abs(residual) - ROUNDING * F.col("value")), F.sqrt(F.sum(residual * residual)), F.count("*")
+        ).first()
+        if not size or worst <= tolerance:
+            return state.select("node", F.col("product").alias("value"))
+        if not norm < last_norm / 2:
+            if steps >= size:
+                raise ArithmeticError("The paths of this graph do not fade out")
+            steps *= 2
+        start = state.withColumn("basis", F.array(residual / norm)).drop("product")
+        guess, last_norm = _improve(start, edges, norm, steps, tolerance), norm
+
+
+def _slice_hubs(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store a first guess and the edges. Those to a hub are cut into ``slices``, each of which gets its value."""
+    hot_rows = int(nodes.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     slices = edges.groupBy("neighbour").agg(F.ceil(F.count("*") / hot_rows).alias("slices"))
     nodes = checkpointed(nodes.join(slices.toDF("node", "slices"), "node", "left"))
     sliced = lookup_join(edges, slices, ["neighbour"]).withColumn("slice", F.pmod(F.xxhash64("node"), "slices") + 1)
     # An edge carries the slices of its own node, so that a sum can be passed on without looking them up.
     onward = lookup_join(sliced.drop("slices"), nodes, ["node"], "inner")
-    placed = onward.repartition(int(conf.get("spark.sql.shuffle.partitions")), "neighbour", "slice")
-    return nodes.withColumn("value", F.lit(1.0)), placed.sortWithinPartitions("neighbour", "slice").persist()
+    return nodes.withColumn("value", F.lit(1.0)), checkpointed(onward)
 
 
 def _with_product(state: DataFrame, edges: DataFrame, vector: Column, *added: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from custodymart.operators.nearest import nearest_join
 from custodymart.operators.paths import path_weights
 from custodymart.operators.polygons import covering_shapes
 from custodymart.operators.quantiles import exact_percentiles
+from custodymart.session import settings
 from tests.support.compare import assert_same_rows
 
 
@@ -120,6 +121,22 @@ def test_path_weights_get_there_through_restarts(spark, monkeypatch):
     assert_same_rows(path_weights(*graph(spark, 7, edges)), enumerate(exact_path_weights(7, edges)))
 
 
+def test_a_small_graph_is_not_solved_in_all_the_partitions_of_the_session(spark):
+    context, edges = spark.sparkContext, [(0, 1, 0.5), (1, 0, 0.25)]
+    own = {"spark.sql.shuffle.partitions": str(10 * context.defaultParallelism), "spark.sql.adaptive.enabled": "true"}
+    with settings(spark, own):
+        context.setLocalProperty("spark.jobGroup.id", "small graph")
+        try:
+            assert_same_rows(path_weights(*graph(spark, 2, edges)), enumerate(exact_path_weights(2, edges)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert {name: spark.conf.get(name) for name in own} == own
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small graph"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+
+
 def test_paths_that_never_fade_are_refused(spark):
     with pytest.raises(ArithmeticError):
         path_weights(*graph(spark, 4, [(n, (n + 1) % 4, 1.0) for n in range(4)]))
