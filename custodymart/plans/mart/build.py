@@ -50,6 +50,9 @@ DERIVED_TABLES = {
 TABLES = (*LOADED_TABLES, *DERIVED_TABLES)
 REQUIRED_TABLES = frozenset().union(*DERIVED_TABLES.values())
 
+# Most of a mart's bytes are opaque text ids, which Spark's default, Snappy, hardly shrinks.
+COMPRESSION = "zstd"
+
 
 class MartBuildError(RuntimeError):
     """A derived table lacks a source. The published mart is left as it was."""
@@ -134,8 +137,9 @@ class Build:
         self.version.publish()
 
     def _store(self, name: str, rows: Source) -> None:
-        finished_earlier = self.version.folder_of(name) is not None
-        self.tables[name] = self.version.read(name) if finished_earlier else self.version.write(name, rows())
+        version = self.version
+        finished_earlier = version.folder_of(name) is not None
+        self.tables[name] = version.read(name) if finished_earlier else version.write(name, rows(), COMPRESSION)
 
 
 class Mart:

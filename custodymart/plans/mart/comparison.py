@@ -8,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from custodymart.functions import is_finite, is_true, named
 from custodymart.functions.measures import total
@@ -24,6 +25,10 @@ PROFILES = ("dim_detention_facilities", "dim_hold_rooms")
 RELATIVE_TOLERANCE = 1e-9
 ONE_SIDED = "one_sided"
 
+# The size of the Bloom filter of unmatched rows, in 64-bit words, and the bits that a row sets in its word.
+FILTER_WORDS = 1 << 20
+FILTER_BITS = 4
+
 
 def compare_marts(old: Mart, new: Mart, out_dir: str | None = None) -> DataFrame:
     """Per table, how many rows are the same, changed, removed and added. Neither mart is changed.
@@ -64,9 +69,32 @@ def _stacked(sides: dict[str, DataFrame]) -> DataFrame:
     return tagged_union({side: rows.withColumns(as_text) for side, rows in sides.items()}, "_side")
 
 
+def _possibly_unmatched(rows: DataFrame, surplus: Column) -> DataFrame:
+    """Leave out most of the rows that both sides have equally often, shuffling only a 128-bit fingerprint of each.
+
+    The fingerprints with a ``surplus`` go into a Bloom filter of bounded size. It lets every copy of their rows
+    through, and a few matched rows too, more of them if very many rows differ.
+    """
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        # Spark's hash skips nulls, and inside a nested value nothing else would say where they stand.
+        return rows
+    values = [F.col(f"`{name}`") for name in rows.columns[1:]]
+    halves = {name: F.xxhash64(F.lit(name), *values, *map(F.isnull, values)) for name in ("_high", "_low")}
+    word = F.pmod("_high", F.lit(FILTER_WORDS))
+    places = (f"int(shiftright(_low, {6 * number}) & 63)" for number in range(FILTER_BITS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    rows = rows.withColumns(halves)
+    unmatched = rows.groupBy(*halves).agg(surplus).where("_copies != 0")
+    words = unmatched.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi").drop(*halves)
+
+
 def _by_content(rows: DataFrame) -> DataFrame:
     """Equal rows cancel one for one. Counting them shrinks a much-repeated row before the shuffle."""
     surplus = F.sum(F.when(F.col("_side") == "new", 1).otherwise(-1)).alias("_copies")
+    rows = _possibly_unmatched(rows, surplus)
     counted = rows.groupBy(*(f"`{name}`" for name in rows.columns[1:])).agg(surplus).where("_copies != 0")
     is_added = F.col("_copies") > 0
     return counted.withColumns(

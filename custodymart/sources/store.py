@@ -49,10 +49,10 @@ class Version:
         yield folder
         filesystem.touch(self.spark, f"{folder}/{WRITTEN_MARKER}")
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as Parquet and return the stored table."""
+    def write(self, table: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Store ``rows`` as Parquet, by default with the session's compression, and return the stored table."""
         with self.new_table(table) as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

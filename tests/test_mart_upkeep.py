@@ -1,19 +1,22 @@
 """Building from a manifest, and comparing, reproducing and reclaiming builds."""
 
 import json
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from custodymart import cli
-from custodymart.plans.mart import jobs
+from custodymart.plans.mart import comparison, jobs
 from custodymart.plans.mart.build import REQUIRED_TABLES, Mart, sources_in
 from custodymart.plans.mart.comparison import compare_marts
 from custodymart.sources.store import open_folder
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.files import workbook
+from tests.support.spark import plan_of
 
 
 def publish(mart: Mart, **tables) -> Mart:
@@ -87,6 +90,37 @@ def test_a_comparison_pairs_rows_and_names_what_only_one_mart_has(spark, tmp_pat
     assert_same_rows(stored.read("one_sided"), one_sided)
 
 
+def test_a_comparison_does_not_shuffle_the_content_of_matched_rows(spark):
+    old, new = (spark.range(start, start + 20_000).select(F.repeat(F.hex("id"), 200).alias("text")) for start in (0, 1))
+    differing = comparison._by_content(comparison._stacked({"old": old, "new": new}))
+    assert_same_rows(differing, [("0" * 200, 1, "old", "removed"), ("4E20" * 200, 1, "new", "added")])
+    shuffled = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", plan_of(differing, "formatted"))
+    assert 0 < sum(float(size) * {"B": 1, "KiB": 2**10, "MiB": 2**20}[unit] for size, unit in shuffled) < 2_000_000
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_a_comparison_sees_moved_nulls_and_repeats_however_full_its_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(comparison, "FILTER_WORDS", filter_words)
+    shared = [(str(number), None, 1.0) for number in range(300)]
+    removed = [("a", None, None), ("ab", "c", None), ("", None, None), shared[0]]
+    added = [(None, "a", None), ("a", "bc", None), (None, None, None), *((text, None, 2.0) for text, *_ in shared)]
+    sides = {"old": [*shared, *removed, ("zero", None, 0.0)], "new": [*shared, *added, ("zero", None, -0.0)]}
+    sides = {side: spark.createDataFrame(rows, "a string, `b.c` string, x double") for side, rows in sides.items()}
+    expected = [*((*row, 1, "old", "removed") for row in removed), *((*row, 1, "new", "added") for row in added)]
+    assert_same_rows(comparison._by_content(comparison._stacked(sides)), expected)
+
+
+def test_a_comparison_sees_a_null_that_moved_inside_an_array(spark):
+    old, new = (spark.createDataFrame([(values,)], "x array<int>") for values in ([1, None], [None, 1]))
+    differing = comparison._by_content(comparison._stacked({"old": old, "new": new}))
+    assert_same_rows(differing, [([1, None], 1, "old", "removed"), ([None, 1], 1, "new", "added")])
+
+
+def test_a_mart_stores_opaque_ids_in_much_less_than_their_length(spark, tmp_path):
+    ids = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("unique_identifier"))
+    assert publish(Mart(spark, str(tmp_path)), raw_arrests=ids).storage().first().bytes < 0.7 * 32 * 50_000
+
+
 def test_reclaiming_removes_only_the_replaced_builds_of_its_own_run(spark, tmp_path):
     publish(Mart(spark, str(tmp_path)), raw_arrests=spark.range(1))
     (notes := tmp_path / "notes.txt").write_text("mine")
